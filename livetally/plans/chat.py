@@ -183,3 +183,151 @@ def top_users_window(log: DataFrame, k: int = BOARD_SIZE, window_seconds: int =
 def seen_keys(log: DataFrame, topics=(CHAT_TOPIC, "dy_gift")) -> DataFrame:
     """Distinct record keys (as exact text) among records of ``topics``: key."""
     return on_topics(log, list(topics)).select(key_text("key").alias("key")).distinct()
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# The same results stated in SQL over the stored tables, as an independent check of the
+# plans above. Chat payloads never carry a '}' after their object, so the object is the
+# text up to the last '}'.
+
+_INT_OK = """CASE json_type(obj, '$.{f}')
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(obj, '$.{f}') AS INTEGER) IS NOT NULL
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(obj, '$.{f}') AS INTEGER) IS NOT NULL
+      WHEN 'VARCHAR' THEN regexp_full_match(json_extract_string(obj, '$.{f}'), '-?[0-9]+')
+                      AND TRY_CAST(json_extract_string(obj, '$.{f}') AS INTEGER) IS NOT NULL
+      WHEN 'NULL' THEN true
+      ELSE json_type(obj, '$.{f}') IS NULL END"""
+
+_INT_VALUE = "COALESCE(TRY_CAST(json_extract_string(obj, '$.{f}') AS INTEGER), 0)"
+
+_MILLIS_OK = """(regexp_full_match(json_extract_string(obj, '$.{f}'), '-?[0-9]+')
+        AND json_type(obj, '$.{f}') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+        AND TRY_CAST(json_extract_string(obj, '$.{f}') AS BIGINT) BETWEEN -62135596800000 AND 253402300799999)"""
+
+_MILLIS_VALUE = """CASE WHEN {ok} THEN make_timestamptz(TRY_CAST(json_extract_string(obj, '$.{f}') AS BIGINT) * 1000) END"""
+
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+_DATE_ISO_OK = (f"(json_type(obj, '$.date') = 'VARCHAR' AND regexp_full_match(json_extract_string(obj, '$.date'), '{_ISO}') "
+                "AND TRY_CAST(json_extract_string(obj, '$.date') AS TIMESTAMPTZ) IS NOT NULL)")
+
+
+def _payload_sql(topic: str, fields: dict, name: str) -> str:
+    """A CTE ``name`` of distinct records of ``topic`` with ``ok`` and typed fields."""
+    checks, values = [], []
+    for f, kind in fields.items():
+        if kind == "int":
+            checks.append(_INT_OK.format(f=f))
+            values.append(f"{_INT_VALUE.format(f=f)} AS \"{f}\"")
+        elif kind == "text":
+            values.append(f"json_extract_string(obj, '$.{f}') AS \"{f}\"")
+        elif kind == "millis":
+            ok = _MILLIS_OK.format(f=f)
+            checks.append(f"(json_type(obj, '$.{f}') IS NULL OR json_type(obj, '$.{f}') = 'NULL' OR {ok})")
+            values.append(f"{_MILLIS_VALUE.format(ok=ok, f=f)} AS \"{f}\"")
+        elif kind == "date":
+            ok = _MILLIS_OK.format(f=f)
+            checks.append(f"(json_type(obj, '$.{f}') IS NULL OR json_type(obj, '$.{f}') = 'NULL' OR {ok} OR {_DATE_ISO_OK})")
+            values.append(f"COALESCE({_MILLIS_VALUE.format(ok=ok, f=f)}, "
+                          f"CASE WHEN {_DATE_ISO_OK} THEN TRY_CAST(json_extract_string(obj, '$.{f}') AS TIMESTAMPTZ) END) AS \"{f}\"")
+    allowed = ", ".join(f"'{f}'" for f in fields)
+    ok_expr = " AND ".join(["obj IS NOT NULL", "json_type(obj) = 'OBJECT'",
+                            f"list_has_all([{allowed}], json_keys(obj))", *checks])
+    return f"""{name}_rec AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM topic_log WHERE topic = '{topic}'
+), {name}_obj AS (
+  SELECT *, regexp_extract(decode(value), '(?s)^[ \\t\\r\\n]*(\\{{.*\\}})', 1) AS raw FROM {name}_rec
+), {name}_valid AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN raw END AS obj FROM {name}_obj
+), {name} AS (
+  SELECT "partition", "offset", "timestamp", decode(key) AS room_key, decode(value) AS value_text,
+         COALESCE({ok_expr}, false) AS ok,
+         {", ".join(values)}
+  FROM {name}_valid
+)"""
+
+
+CHAT_MESSAGES_CTE = _payload_sql(CHAT_TOPIC, CHAT_SPEC, "chat")
+
+_WORDS_CTE = CHAT_MESSAGES_CTE + r""", chat_words AS (
+  SELECT "partition", "offset", "timestamp",
+         list_filter(regexp_extract_all(lower(content), '[\p{L}\p{N}]+'), lambda w: length(w) > 2) AS ws
+  FROM chat WHERE ok
+), words AS (
+  SELECT "partition", "offset", "timestamp", unnest(range(len(ws))) AS position, unnest(ws) AS word
+  FROM chat_words
+)"""
+
+_ROOMS_CTE = """rooms AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", decode(key) AS room FROM topic_log WHERE topic = 'dy_danmu'
+)"""
+
+_SENDERS_CTE = CHAT_MESSAGES_CTE + """, senders AS (
+  SELECT "timestamp", snick AS nickname FROM chat WHERE ok
+)"""
+
+
+def _sliding_sql(source: str, key: str) -> str:
+    return f"""panes AS (
+  SELECT CAST(floor(epoch_us("timestamp") / 5000000) AS BIGINT) AS pane, {key}, COUNT(*) AS c
+  FROM {source} GROUP BY ALL
+), sliding AS (
+  SELECT make_timestamptz((pane + i) * 5000000) AS window_end, {key}, SUM(c)::BIGINT AS n
+  FROM panes, range(1, 13) AS t(i) GROUP BY ALL
+)"""
+
+
+def _top_sql(source: str, key: str) -> str:
+    return f"""SELECT CAST(row_number() OVER (ORDER BY n DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank, {key}, n
+FROM {source} QUALIFY rank <= 10"""
+
+
+def _top_window_sql(key: str) -> str:
+    return f"""SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, {key} ASC NULLS LAST)
+         AS INTEGER) AS rank, {key}, n
+FROM sliding QUALIFY rank <= 10"""
+
+
+CHAT_DECODE_SQL = f"""WITH {CHAT_MESSAGES_CTE}
+SELECT "partition", "offset", "timestamp", room_key, uid, snick, content, date, rid FROM chat WHERE ok"""
+
+CHAT_DECODE_REJECTS_SQL = f"""WITH {CHAT_MESSAGES_CTE}
+SELECT "partition", "offset", "timestamp", value_text AS value FROM chat WHERE NOT ok"""
+
+CHAT_TOKENS_SQL = f"""WITH {_WORDS_CTE}
+SELECT "partition", "offset", "timestamp", CAST(position AS INTEGER) AS position, word FROM words"""
+
+WORD_COUNTS_SQL = f"""WITH {_WORDS_CTE}
+SELECT word, COUNT(*) AS n FROM words GROUP BY word"""
+
+TOP_WORDS_SQL = f"""WITH {_WORDS_CTE}, counts AS (SELECT word, COUNT(*) AS n FROM words GROUP BY word)
+{_top_sql("counts", "word")}"""
+
+SLIDING_WORD_COUNTS_SQL = f"""WITH {_WORDS_CTE}, {_sliding_sql("words", "word")}
+SELECT window_end, word, n FROM sliding"""
+
+TOP_WORDS_WINDOW_SQL = f"""WITH {_WORDS_CTE}, {_sliding_sql("words", "word")}
+{_top_window_sql("word")}"""
+
+ROOM_MESSAGE_COUNTS_SQL = f"""WITH {_ROOMS_CTE}
+SELECT room, COUNT(*) AS n FROM rooms GROUP BY room"""
+
+TOP_ROOMS_SQL = f"""WITH {_ROOMS_CTE}, counts AS (SELECT room, COUNT(*) AS n FROM rooms GROUP BY room)
+{_top_sql("counts", "room")}"""
+
+SLIDING_ROOM_COUNTS_SQL = f"""WITH {_ROOMS_CTE}, {_sliding_sql("rooms", "room")}
+SELECT window_end, room, n FROM sliding"""
+
+TOP_ROOMS_WINDOW_SQL = f"""WITH {_ROOMS_CTE}, {_sliding_sql("rooms", "room")}
+{_top_window_sql("room")}"""
+
+SENDER_MESSAGE_COUNTS_SQL = f"""WITH {_SENDERS_CTE}
+SELECT nickname, COUNT(*) AS n FROM senders GROUP BY nickname"""
+
+TOP_USERS_SQL = f"""WITH {_SENDERS_CTE}, counts AS (SELECT nickname, COUNT(*) AS n FROM senders GROUP BY nickname)
+{_top_sql("counts", "nickname")}"""
+
+TOP_USERS_WINDOW_SQL = f"""WITH {_SENDERS_CTE}, {_sliding_sql("senders", "nickname")}
+{_top_window_sql("nickname")}"""
+
+SEEN_KEYS_SQL = """SELECT DISTINCT decode(key) AS key FROM topic_log WHERE topic IN ('dy_danmu', 'dy_gift')"""
