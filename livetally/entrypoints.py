@@ -8,10 +8,16 @@ session's ``spark.checkpoint.dir`` in a fresh sub-folder per run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.plans import boards, chat, gifts
-from livetally.sources.tables import read_table
+from livetally.plans import boards, chat, gifts, stations, warehouse
+from livetally.plans.records import merge_records, read_records
+from livetally.schemas import BOARD_TOPIC, USER
+from livetally.session import new_scratch_dir
+from livetally.sinks.topic import as_messages, publish_folder
+from livetally.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,3 +153,100 @@ def board_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def json_array_expand(spark: SparkSession, folder: str) -> DataFrame:
     snaps = board_snapshots(spark, folder)
     return boards.json_array_expand(snaps.where(snaps.board.isin(boards.PAIR_BOARDS)))
+
+
+# --- log records ------------------------------------------------------------------------
+
+def log_record_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole log into a new record table, then merge it again (a no-op)."""
+    target = new_scratch_dir(spark, "records")
+    merge_records(spark, _log(spark, folder), target)
+    merge_records(spark, _log(spark, folder), target)
+    return read_records(spark, target)
+
+
+def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the board snapshots as keyed messages to an offline topic folder; read it back."""
+    out = new_scratch_dir(spark, "topic")
+    snaps = board_snapshots(spark, folder)
+    publish_folder(spark, as_messages(snaps, "board", "value"), out, BOARD_TOPIC)
+    return read_records(spark, out)
+
+
+# --- vehicle readings -------------------------------------------------------------------
+
+def _readings(spark: SparkSession, folder: str):
+    return stations.parse_readings(read_table(spark, folder, "station_log"))
+
+
+def station_readings_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings(spark, folder)[0]
+
+
+def station_readings_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings(spark, folder)[1]
+
+
+def station_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_speed(_readings(spark, folder)[0])
+
+
+def station_speed_daily_reset(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_speed(_readings(spark, folder)[0], reset_clock=stations.DAILY_RESET)
+
+
+# --- warehouse --------------------------------------------------------------------------
+
+def run_database(spark: SparkSession, name: str) -> str:
+    """A new, empty catalog database for one run, stored under the scratch root."""
+    db = f"{name}_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{new_scratch_dir(spark, 'warehouse')}'")
+    return db
+
+
+def _catalog_users(spark: SparkSession, folder: str, db: str) -> DataFrame:
+    """Register the stored site_users as catalog table ``db.site_users`` and read it from there."""
+    spark.catalog.createTable(f"{db}.site_users", path=table_path(folder, "site_users"),
+                              source="parquet", schema=USER)
+    return spark.table(f"{db}.site_users")
+
+
+def _schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools as the database would return them; offline, the stored table stands in."""
+    return warehouse.typed_schools(read_table(spark, folder, "schools"))
+
+
+def user_lines_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines = warehouse.with_min_partitions(read_table(spark, folder, "user_lines"), 3)
+    return warehouse.parse_user_lines(lines)[0]
+
+
+def user_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    lines = warehouse.with_min_partitions(read_table(spark, folder, "user_lines"), 3)
+    return warehouse.parse_user_lines(lines)[1]
+
+
+def school_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _schools(spark, folder)
+
+
+def user_school_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    db = run_database(spark, "warehouse")
+    rows = warehouse.user_school_rows(_catalog_users(spark, folder, db), _schools(spark, folder))
+    return warehouse.create_partitioned_table(rows, f"{db}.user_school", "province")
+
+
+def user_school_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+    db = run_database(spark, "warehouse")
+    rows = (warehouse.user_school_rows(_catalog_users(spark, folder, db), _schools(spark, folder))
+            .select(*warehouse.USER_SCHOOL_EXPORT_COLUMNS))
+    warehouse.overwrite_table(rows, f"{db}.user_school")
+    export = new_scratch_dir(spark, "user_school_parquet")
+    warehouse.export_parquet(spark.table(f"{db}.user_school"), export)
+    return warehouse.register_external_parquet(spark, f"{db}.user_school_parquet", export, rows.schema)
+
+
+def school_bucketed_write(spark: SparkSession, folder: str) -> DataFrame:
+    db = run_database(spark, "warehouse")
+    return warehouse.save_bucketed(_schools(spark, folder), f"{db}.school_bucketed", 42,
+                                   ["province", "schoolName"], ["number"])

@@ -20,6 +20,7 @@ from livetally.sources.log import distinct_records, key_text, on_topics, value_t
 BOARD_SIZE = 10
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 5
+RAW_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 DECODED_COLUMNS = ["partition", "offset", "timestamp", "room_key", "uid", "snick", "content", "date", "rid"]
 
 
@@ -38,13 +39,13 @@ def decode_chat(records: DataFrame, *, allow_unknown: bool = False) -> DataFrame
 def chat_messages(log: DataFrame, *columns: str, allow_unknown: bool = False) -> DataFrame:
     """Decodable chat messages, each record once, with the chosen decoded columns.
 
-    Decoding is a narrow map step, so it runs before the dedup shuffle, and only the
-    requested columns travel through it.
+    Records are deduplicated on their raw columns first and decoded after the shuffle:
+    decoding then runs at shuffle parallelism whatever the input split count, and every
+    chat board reads the same exchange, which Spark reuses when boards run together.
     """
     cols = list(columns) or DECODED_COLUMNS
-    decoded = decode_chat(chat_records(log), allow_unknown=allow_unknown).where("decoded")
-    return distinct_records(decoded, *dict.fromkeys(["partition", "offset", *cols]))\
-        .select(*cols)
+    recs = distinct_records(chat_records(log), *RAW_COLUMNS)
+    return decode_chat(recs, allow_unknown=allow_unknown).where("decoded").select(*cols)
 
 
 def chat_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
@@ -54,8 +55,9 @@ def chat_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
 
 def chat_decode_rejects(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Chat records that fail decoding, each once: partition, offset, timestamp, value text."""
-    decoded = decode_chat(chat_records(log), allow_unknown=allow_unknown).where(~F.col("decoded"))
-    return distinct_records(decoded, "partition", "offset", "timestamp", "value")
+    recs = distinct_records(chat_records(log), *RAW_COLUMNS)
+    return (decode_chat(recs, allow_unknown=allow_unknown).where(~F.col("decoded"))
+            .select("partition", "offset", "timestamp", "value"))
 
 
 def chat_tokens(log: DataFrame) -> DataFrame:
@@ -212,7 +214,7 @@ _DATE_ISO_OK = (f"(json_type(obj, '$.date') = 'VARCHAR' AND regexp_full_match(js
                 "AND TRY_CAST(json_extract_string(obj, '$.date') AS TIMESTAMPTZ) IS NOT NULL)")
 
 
-def _payload_sql(topic: str, fields: dict, name: str) -> str:
+def payload_sql(topic: str, fields: dict, name: str) -> str:
     """A CTE ``name`` of distinct records of ``topic`` with ``ok`` and typed fields."""
     checks, values = [], []
     for f, kind in fields.items():
@@ -247,7 +249,7 @@ def _payload_sql(topic: str, fields: dict, name: str) -> str:
 )"""
 
 
-CHAT_MESSAGES_CTE = _payload_sql(CHAT_TOPIC, CHAT_SPEC, "chat")
+CHAT_MESSAGES_CTE = payload_sql(CHAT_TOPIC, CHAT_SPEC, "chat")
 
 _WORDS_CTE = CHAT_MESSAGES_CTE + r""", chat_words AS (
   SELECT "partition", "offset", "timestamp",

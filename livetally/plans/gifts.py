@@ -14,6 +14,7 @@ from livetally.functions.decode import GIFT_SPEC, decode_json
 from livetally.operators.counts import count_by
 from livetally.operators.joins import bounded_broadcast
 from livetally.operators.ranking import top_n_per_group
+from livetally.plans.chat import payload_sql
 from livetally.schemas import GIFT_TOPIC
 from livetally.sources.log import distinct_records, key_text, on_topics, value_text
 
@@ -35,16 +36,21 @@ def decode_gifts(records: DataFrame, *, allow_unknown: bool = False) -> DataFram
     return decode_json(df, "value", GIFT_SPEC, allow_unknown=allow_unknown)
 
 
+def _gift_rows(log: DataFrame, allow_unknown: bool = False) -> DataFrame:
+    """Every gift record once, decoded after the dedup shuffle (see chat_messages)."""
+    recs = distinct_records(gift_records(log), "partition", "offset", "timestamp", "key", "value")
+    return decode_gifts(recs, allow_unknown=allow_unknown)
+
+
 def gift_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Typed gift events, each record once (giftName is the payload's own name)."""
-    decoded = decode_gifts(gift_records(log), allow_unknown=allow_unknown).where("decoded")
-    return distinct_records(decoded, *GIFT_COLUMNS)
+    return _gift_rows(log, allow_unknown).where("decoded").select(*GIFT_COLUMNS)
 
 
 def gift_decode_rejects(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Gift records that fail decoding, each once: partition, offset, timestamp, value text."""
-    decoded = decode_gifts(gift_records(log), allow_unknown=allow_unknown).where(~F.col("decoded"))
-    return distinct_records(decoded, "partition", "offset", "timestamp", "value")
+    return (_gift_rows(log, allow_unknown).where(~F.col("decoded"))
+            .select("partition", "offset", "timestamp", "value"))
 
 
 def gift_dictionary_load(stored: DataFrame, cache_key: str = DICTIONARY_KEY) -> DataFrame:
@@ -76,11 +82,8 @@ def name_gifts(events: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def named_gift_events(log: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
     """Decodable gift events, each record once, named from the dictionary."""
-    cols = list(columns)
-    needed = list(dict.fromkeys(["partition", "offset", "gid", *[c for c in cols if c != "gift_name"]]))
-    decoded = decode_gifts(gift_records(log)).where("decoded")
-    events = distinct_records(decoded, *needed)
-    return name_gifts(events, dictionary).select(*cols)
+    events = _gift_rows(log).where("decoded")
+    return name_gifts(events, dictionary).select(*columns)
 
 
 def gift_enrich(log: DataFrame, stored_dictionary: DataFrame) -> DataFrame:
@@ -128,3 +131,54 @@ def gift_totals(log: DataFrame, stored_dictionary: DataFrame) -> DataFrame:
     """Total events of every gift name: gift_name, n."""
     events = named_gift_events(log, gift_dictionary_load(stored_dictionary), "gift_name")
     return count_by(events, ["gift_name"])
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------------
+
+GIFT_EVENTS_CTE = payload_sql(GIFT_TOPIC, GIFT_SPEC, "gift")
+
+GIFT_DICTIONARY_CTE = f"""dict_row AS (
+  SELECT payload FROM gift_dictionary WHERE redis_key = '{DICTIONARY_KEY}' ORDER BY saved_at DESC LIMIT 1
+), dict_keys AS (
+  SELECT DISTINCT unnest(json_keys(payload)) AS gid, payload FROM dict_row WHERE json_valid(payload)
+), dict AS (
+  SELECT gid, json_extract_string(payload, '$."' || gid || '"') AS gift_name FROM dict_keys
+)"""
+
+_NAMED_CTE = f"""{GIFT_EVENTS_CTE}, {GIFT_DICTIONARY_CTE}, named AS (
+  SELECT g.*, COALESCE(d.gift_name, '{UNKNOWN_GIFT}') AS gift_name
+  FROM gift g LEFT JOIN dict d ON CAST(g.gid AS VARCHAR) = d.gid WHERE g.ok
+)"""
+
+GIFT_DECODE_SQL = f"""WITH {GIFT_EVENTS_CTE}
+SELECT "partition", "offset", "timestamp", room_key, uid, gid, "nickName", "giftName", rid, bid, sid, "time", "giftType"
+FROM gift WHERE ok"""
+
+GIFT_DECODE_REJECTS_SQL = f"""WITH {GIFT_EVENTS_CTE}
+SELECT "partition", "offset", "timestamp", value_text AS value FROM gift WHERE NOT ok"""
+
+GIFT_DICTIONARY_LOAD_SQL = f"""WITH {GIFT_DICTIONARY_CTE}
+SELECT gid, gift_name FROM dict"""
+
+GIFT_ENRICH_SQL = f"""WITH {_NAMED_CTE}
+SELECT "partition", "offset", "timestamp", uid, gid, "nickName", gift_name, rid, "giftType", "time" FROM named"""
+
+ROOM_GIFT_COUNTS_SQL = f"""WITH {_NAMED_CTE}
+SELECT rid, gift_name, COUNT(*) AS n FROM named GROUP BY rid, gift_name"""
+
+GIFTS_BY_ROOM_SQL = f"""WITH {_NAMED_CTE}, counts AS (SELECT rid, gift_name, COUNT(*) AS n FROM named GROUP BY rid, gift_name)
+SELECT rid, list({{'giftName': gift_name, 'number': n}} ORDER BY n DESC, gift_name ASC) AS gifts
+FROM counts GROUP BY rid"""
+
+SENDER_GIFT_COUNTS_SQL = f"""WITH {_NAMED_CTE}
+SELECT gift_name, "nickName" AS sender, COUNT(*) AS n FROM named GROUP BY gift_name, "nickName\""""
+
+TOP_SENDERS_BY_GIFT_SQL = f"""WITH {_NAMED_CTE}, counts AS (
+  SELECT gift_name, "nickName" AS sender, COUNT(*) AS n FROM named GROUP BY gift_name, "nickName"
+)
+SELECT gift_name, CAST(row_number() OVER (PARTITION BY gift_name ORDER BY n DESC, sender ASC NULLS LAST) AS INTEGER) AS rank,
+       sender, n
+FROM counts QUALIFY rank <= {SENDERS_PER_GIFT}"""
+
+GIFT_TOTALS_SQL = f"""WITH {_NAMED_CTE}
+SELECT gift_name, COUNT(*) AS n FROM named GROUP BY gift_name"""

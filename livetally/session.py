@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "livetally",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     conf.update(extra_conf or {})
     for k, v in conf.items():
