@@ -12,12 +12,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
 from livetally.plans import boards, chat, gifts, stations, warehouse
 from livetally.plans.records import merge_records, read_records
-from livetally.schemas import BOARD_TOPIC, USER
+from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, USER
 from livetally.session import new_scratch_dir
 from livetally.sinks.topic import as_messages, publish_folder
+from livetally.sources.log import read_log_stream
 from livetally.sources.tables import read_table, table_path
+from livetally.streaming import jobs as sjobs
+from livetally.streaming.boards import run_until_done
+from livetally.streaming.sinks import read_appended, read_current
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +256,140 @@ def school_bucketed_write(spark: SparkSession, folder: str) -> DataFrame:
     db = run_database(spark, "warehouse")
     return warehouse.save_bucketed(_schools(spark, folder), f"{db}.school_bucketed", 42,
                                    ["province", "schoolName"], ["number"])
+
+
+# --- streaming jobs, run over the stored log until it is consumed -----------------------
+
+FINITE = {"availableNow": True}
+LOG_FILES = "topic_log*.parquet"
+
+
+def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_log_stream(spark, folder, file_glob=LOG_FILES)
+
+
+def _finish(queries) -> None:
+    run_until_done(list(queries) if isinstance(queries, list) else [queries])
+
+
+def live_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "boards"), new_scratch_dir(spark, "boards-checkpoint")
+    _finish(sjobs.start_live_boards(spark, _log_stream(spark, folder), _dictionary(spark, folder),
+                                    out=out, checkpoint=cp, trigger=FINITE))
+    return sjobs.read_boards(spark, out)
+
+
+def _stream_top(spark: SparkSession, folder: str, items_fn, key: str, schema) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "top"), new_scratch_dir(spark, "top-checkpoint")
+    _finish(sjobs.start_top(items_fn(_log_stream(spark, folder)), key, out=out, checkpoint=cp, trigger=FINITE))
+    return read_current(spark, out).select(*schema)
+
+
+def stream_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_top(spark, folder, sjobs.word_items, "word", ["rank", "word", "n"])
+
+
+def stream_top_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_top(spark, folder, sjobs.room_items, "room", ["rank", "room", "n"])
+
+
+def stream_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_top(spark, folder, sjobs.sender_items, "nickname", ["rank", "nickname", "n"])
+
+
+def stream_top_senders_by_gift(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "senders"), new_scratch_dir(spark, "senders-checkpoint")
+    dictionary = sjobs.dictionary_snapshot(spark, _dictionary(spark, folder), f"{cp}/dictionary")
+    items = sjobs.gift_items(_log_stream(spark, folder), dictionary).withColumnRenamed("nickName", "sender")
+    _finish(sjobs.start_top(items, "sender", group="gift_name", k=gifts.SENDERS_PER_GIFT, out=out,
+                            checkpoint=cp, trigger=FINITE))
+    return read_current(spark, out).select("gift_name", "rank", "sender", "n")
+
+
+def _stream_window(spark: SparkSession, folder: str, items_fn, key: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "window"), new_scratch_dir(spark, "window-checkpoint")
+    _finish(sjobs.start_top_window(items_fn(_log_stream(spark, folder)), key, out=out, checkpoint=cp,
+                                   trigger=FINITE))
+    schema = StructType([StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
+                         StructField(key, StringType()), StructField("n", LongType())])
+    return read_appended(spark, out, schema)
+
+
+def stream_top_words_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_window(spark, folder, sjobs.word_items, "word")
+
+
+def stream_top_rooms_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_window(spark, folder, sjobs.room_items, "room")
+
+
+def stream_top_users_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_window(spark, folder, sjobs.sender_items, "nickname")
+
+
+def stream_sliding_room_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "sliding"), new_scratch_dir(spark, "sliding-checkpoint")
+    _finish(sjobs.start_sliding_counts(sjobs.room_items(_log_stream(spark, folder)), "room", out=out,
+                                       checkpoint=cp, trigger=FINITE))
+    schema = StructType([StructField("window_end", TimestampType()), StructField("room", StringType()),
+                         StructField("n", LongType())])
+    return read_appended(spark, out, schema)
+
+
+def stream_gifts_by_room(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "room-gifts"), new_scratch_dir(spark, "room-gifts-checkpoint")
+    dictionary = sjobs.dictionary_snapshot(spark, _dictionary(spark, folder), f"{cp}/dictionary")
+    _finish(sjobs.start_gifts_by_room(_log_stream(spark, folder), dictionary, out=out, checkpoint=cp,
+                                      trigger=FINITE))
+    return read_current(spark, out).select("rid", "gifts")
+
+
+def stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "gift-totals"), new_scratch_dir(spark, "gift-totals-checkpoint")
+    dictionary = sjobs.dictionary_snapshot(spark, _dictionary(spark, folder), f"{cp}/dictionary")
+    _finish(sjobs.start_gift_totals(_log_stream(spark, folder), dictionary, out=out, checkpoint=cp,
+                                    trigger=FINITE))
+    return read_current(spark, out).select("gift_name", "n")
+
+
+def stream_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "keys"), new_scratch_dir(spark, "keys-checkpoint")
+    _finish(sjobs.start_seen_keys(_log_stream(spark, folder), out=out, checkpoint=cp, trigger=FINITE))
+    return read_appended(spark, out, StructType([StructField("key", StringType())]))
+
+
+def stream_chat_staging(spark: SparkSession, folder: str) -> DataFrame:
+    staging, quarantine = new_scratch_dir(spark, "staging"), new_scratch_dir(spark, "quarantine")
+    cp = new_scratch_dir(spark, "staging-checkpoint")
+    _finish(sjobs.start_chat_staging(_log_stream(spark, folder), staging=staging, quarantine=quarantine,
+                                     checkpoint=cp, trigger=FINITE))
+    return read_appended(spark, staging, CHAT_DECODED)
+
+
+def stream_log_record_merge(spark: SparkSession, folder: str) -> DataFrame:
+    target, cp = new_scratch_dir(spark, "records"), new_scratch_dir(spark, "records-checkpoint")
+    _finish(sjobs.start_record_merge(_log_stream(spark, folder), target=target, checkpoint=cp, trigger=FINITE))
+    return read_records(spark, target)
+
+
+def offset_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "audit"), new_scratch_dir(spark, "audit-checkpoint")
+    _finish(sjobs.start_offset_audit(_log_stream(spark, folder), out=out, checkpoint=cp, trigger=FINITE))
+    return read_appended(spark, out, OFFSET_RANGE)
+
+
+def offset_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, ranges = new_scratch_dir(spark, "replay"), new_scratch_dir(spark, "replay-ranges")
+    cp = new_scratch_dir(spark, "replay-checkpoint")
+    _finish(sjobs.start_offset_replay(_log_stream(spark, folder), read_table(spark, folder, "replay_offsets"),
+                                      out=out, ranges=ranges, checkpoint=cp, trigger=FINITE))
+    return read_appended(spark, out, ENVELOPE)
+
+
+def topic_inspect_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "inspect"), new_scratch_dir(spark, "inspect-checkpoint")
+    view = f"log_records_{uuid.uuid4().hex[:8]}"
+    _finish(sjobs.start_topic_inspect(spark, _log_stream(spark, folder), out=out, checkpoint=cp, view=view,
+                                      trigger=FINITE))
+    schema = StructType([StructField(c, StringType()) for c in ["key", "value", "topic", "partition", "offset"]])
+    return read_appended(spark, out, schema)

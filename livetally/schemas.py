@@ -93,3 +93,13 @@ BOARD_SNAPSHOT = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("window_end", T.TimestampType()),
 ])
+
+OFFSET_RANGE = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("from_offset", T.LongType()),
+    T.StructField("until_offset", T.LongType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("batch_records", T.LongType()),
+])
