@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from livetally.plans import boards, chat, gifts, stations, warehouse
 from livetally.plans.records import merge_records, read_records
-from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, USER
+from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
 from livetally.session import new_scratch_dir
 from livetally.sinks.topic import as_messages, publish_folder
 from livetally.sources.log import read_log_stream
@@ -24,6 +24,7 @@ from livetally.sources.tables import read_table, table_path
 from livetally.streaming import jobs as sjobs
 from livetally.streaming.boards import run_until_done
 from livetally.streaming.sinks import read_appended, read_current
+from livetally.streaming.stations import start_station_speed
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,3 +394,12 @@ def topic_inspect_job(spark: SparkSession, folder: str) -> DataFrame:
                                       trigger=FINITE))
     schema = StructType([StructField(c, StringType()) for c in ["key", "value", "topic", "partition", "offset"]])
     return read_appended(spark, out, schema)
+
+
+def station_speed_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, quarantine = new_scratch_dir(spark, "speeds"), new_scratch_dir(spark, "speed-rejects")
+    cp = new_scratch_dir(spark, "speeds-checkpoint")
+    raw = (spark.readStream.schema(STATION_RAW).option("pathGlobFilter", "station_log*.parquet")
+           .parquet(folder))
+    _finish(start_station_speed(raw, out=out, quarantine=quarantine, checkpoint=cp, trigger=FINITE))
+    return read_appended(spark, out, SPEED)
