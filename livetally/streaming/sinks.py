@@ -37,12 +37,17 @@ def write_current(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored value (optionally written before batch ``before``), with batch_id."""
+    """The newest stored value, with its batch_id; None if there is none.
+
+    With ``before`` (a batch about to write), only the other slot is read, so the value
+    of batch ``before - 1`` is returned and the slot being rewritten is never scanned.
+    """
     try:
+        if before is not None:
+            df = spark.read.parquet(f"{path}/slot={(before - 1) % 2}")
+            return df.where(F.col("batch_id") < before)
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
     newest = df.agg(F.max("batch_id").alias("newest"))
     return df.join(F.broadcast(newest), F.col("batch_id") == F.col("newest")).drop("newest", "slot")
