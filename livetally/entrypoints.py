@@ -105,6 +105,10 @@ def top_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     return chat.top_users_approx(_log(spark, folder))
 
 
+def sliding_sender_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return chat.sliding_sender_counts(_log(spark, folder))
+
+
 def top_users_window(spark: SparkSession, folder: str) -> DataFrame:
     return chat.top_users_window(_log(spark, folder))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from livetally.operators.ranking import top_n_per_group
 from livetally.plans import chat, gifts
 
 JSON_NULLS = {"ignoreNullFields": "false"}
@@ -53,15 +54,34 @@ def ranked_board(ranked: DataFrame, board: str, key_col: str) -> DataFrame:
     return _board_row(ranked, board, pairs_value(ranked, key_col, F.col("rank")))
 
 
-def newest_window_board(ranked: DataFrame, board: str, key_col: str, cutoff: DataFrame) -> DataFrame:
-    """The board of the newest window ending at or before ``cutoff.max_ts``.
+def newest_window_counts(items: DataFrame, key: str, cutoff: DataFrame,
+                         window_seconds: int = chat.WINDOW_SECONDS,
+                         slide_seconds: int = chat.SLIDE_SECONDS) -> DataFrame:
+    """Counts of the newest window with items that ends at or before ``cutoff.max_ts``.
 
-    ``ranked`` has window_end, rank, key, n; ``cutoff`` is a one-row aggregate.
+    The window end follows from two aggregates instead of computing every window: with
+    e_max the last slide boundary at or before the cutoff and t the newest item before
+    e_max, the end is min(e_max, the last slide boundary at or before t + window).
+    Only the items of that one window are then counted. ``items`` has timestamp and key.
+    Columns: window_end, key, n.
     """
-    eligible = ranked.join(F.broadcast(cutoff), F.col("window_end") <= F.col("max_ts"))
-    newest = eligible.agg(F.max("window_end").alias("newest"))
-    rows = eligible.join(F.broadcast(newest), F.col("window_end") == F.col("newest"))
-    return _board_row(rows, board, pairs_value(rows, key_col, F.col("rank")), F.max("window_end"))
+    slide, width = slide_seconds * 1_000_000, window_seconds * 1_000_000
+    us = F.unix_micros("timestamp")
+    bound = cutoff.select((F.floor(F.unix_micros("max_ts") / slide) * slide).cast("long").alias("e_max"))
+    last = (items.join(F.broadcast(bound), us < F.col("e_max"))
+            .agg(F.max(us).alias("t"), F.max("e_max").alias("e_max")))
+    end = last.where(F.col("t").isNotNull()).select(
+        F.least("e_max", (F.floor((F.col("t") + width) / slide) * slide).cast("long")).alias("end_us"))
+    inside = items.join(F.broadcast(end), (us >= F.col("end_us") - width) & (us < F.col("end_us")))
+    return (inside.groupBy("end_us", key).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.timestamp_micros("end_us").alias("window_end"), key, "n"))
+
+
+def newest_window_board(items: DataFrame, board: str, key: str, cutoff: DataFrame, k: int) -> DataFrame:
+    """The board of the newest window ending at or before ``cutoff.max_ts``."""
+    counts = newest_window_counts(items, key, cutoff)
+    ranked = top_n_per_group(counts, "window_end", key, "n", k)
+    return _board_row(ranked, board, pairs_value(ranked, key, F.col("rank")), F.max("window_end"))
 
 
 def gift_totals_board(totals: DataFrame) -> DataFrame:
@@ -103,11 +123,11 @@ def board_snapshots(log: DataFrame, stored_dictionary: DataFrame, k: int = chat.
     """All nine boards as rows: board, value (JSON text), window_end (windowed boards only)."""
     cutoff = chat.chat_records(log).agg(F.max("timestamp").alias("max_ts"))
     boards = [
-        newest_window_board(chat.top_words_window(log, k), WORDS_WINDOW, "word", cutoff),
+        newest_window_board(chat.word_items(log), WORDS_WINDOW, "word", cutoff, k),
         ranked_board(chat.top_words(log, k), WORDS, "word"),
-        newest_window_board(chat.top_rooms_window(log, k), ROOMS_WINDOW, "room", cutoff),
+        newest_window_board(chat.room_items(log), ROOMS_WINDOW, "room", cutoff, k),
         ranked_board(chat.top_rooms(log, k), ROOMS, "room"),
-        newest_window_board(chat.top_users_window(log, k), USERS_WINDOW, "nickname", cutoff),
+        newest_window_board(chat.sender_items(log), USERS_WINDOW, "nickname", cutoff, k),
         ranked_board(chat.top_users(log, k), USERS, "nickname"),
         gifts_by_room_board(gifts.gifts_by_room(log, stored_dictionary)),
         gifts_by_gift_board(gifts.top_senders_by_gift(log, stored_dictionary, senders)),

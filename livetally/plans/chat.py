@@ -81,6 +81,21 @@ def _words(log: DataFrame, with_time: bool = False) -> DataFrame:
     return msgs.select(*keep, F.explode(word_array(F.col("content"))).alias("word"))
 
 
+def word_items(log: DataFrame) -> DataFrame:
+    """One row per kept word occurrence: timestamp, word."""
+    return _words(log, with_time=True)
+
+
+def room_items(log: DataFrame) -> DataFrame:
+    """One row per chat record: timestamp, room."""
+    return _rooms(log, with_time=True)
+
+
+def sender_items(log: DataFrame) -> DataFrame:
+    """One row per decodable chat message: timestamp, nickname."""
+    return _senders(log, with_time=True)
+
+
 def word_counts(log: DataFrame) -> DataFrame:
     """All-time occurrences of every word: word, n."""
     return count_by(_words(log), ["word"])

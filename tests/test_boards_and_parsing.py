@@ -66,8 +66,16 @@ def test_board_snapshot_shapes_and_expansion(spark):
     assert all(len(e["gifts"]) <= 20 for e in by_gift)
     totals = json.loads(snaps[boards.GIFT_TOTALS].value)
     assert sum(e["_2"] for e in totals) == gifts.gift_decode(log).count()
-    for name in (boards.WORDS_WINDOW, boards.ROOMS_WINDOW, boards.USERS_WINDOW):
-        assert snaps[name].window_end is not None
+    max_ts = chat.chat_records(log).agg(F.max("timestamp")).first()[0]
+    for name, fn, key in ((boards.WORDS_WINDOW, chat.top_words_window, "word"),
+                          (boards.ROOMS_WINDOW, chat.top_rooms_window, "room"),
+                          (boards.USERS_WINDOW, chat.top_users_window, "nickname")):
+        ranked = fn(log).where(F.col("window_end") <= F.lit(max_ts))
+        newest = ranked.agg(F.max("window_end")).first()[0]
+        want = [{"_1": r[key], "_2": r.n} for r in ranked.where(F.col("window_end") == F.lit(newest))
+                .orderBy("rank").collect()]
+        assert snaps[name].window_end == newest
+        assert json.loads(snaps[name].value) == want, name
     assert snaps[boards.WORDS].window_end is None
     # expanding the word board gives back the top words, pos = rank - 1
     expanded = boards.json_array_expand(boards.board_snapshots(log, stored)
