@@ -14,7 +14,10 @@ are allowed. Field kinds:
 
 Null, empty or blank payloads, JSON ``null``, arrays, single-quoted and cut-off JSON are
 rejected. Everything runs inside whole-stage code generation: one ``from_json`` pass with
-every field read as text, plus ``json_object_keys`` for the member names.
+every field read as text, plus ``json_object_keys`` for the member names. Both are
+produced once per row by a one-row generator (``inline``); as plain projections the
+optimizer would inline ``from_json`` into every predicate that reads a field and parse
+each payload several times.
 """
 
 from __future__ import annotations
@@ -86,7 +89,7 @@ def decode_json(df: DataFrame, text_col: str, spec: Mapping[str, str], *,
     parsed = F.from_json(F.col(text_col), _text_schema(fields), JSON_OPTIONS)
     keys = F.json_object_keys(F.col(text_col))
     tmp_p, tmp_k = "__payload", "__members"
-    out = df.withColumn(tmp_p, parsed).withColumn(tmp_k, keys)
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(tmp_p), keys.alias(tmp_k)))))
     ok = (F.col(tmp_p).isNotNull() & F.col(f"{tmp_p}.{CORRUPT}").isNull() & F.col(tmp_k).isNotNull())
     if not allow_unknown:
         known = F.array(*[F.lit(f) for f in fields])

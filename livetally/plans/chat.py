@@ -20,7 +20,6 @@ from livetally.sources.log import distinct_records, key_text, on_topics, value_t
 BOARD_SIZE = 10
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 5
-RAW_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 DECODED_COLUMNS = ["partition", "offset", "timestamp", "room_key", "uid", "snick", "content", "date", "rid"]
 
 
@@ -39,13 +38,13 @@ def decode_chat(records: DataFrame, *, allow_unknown: bool = False) -> DataFrame
 def chat_messages(log: DataFrame, *columns: str, allow_unknown: bool = False) -> DataFrame:
     """Decodable chat messages, each record once, with the chosen decoded columns.
 
-    Records are deduplicated on their raw columns first and decoded after the shuffle:
-    decoding then runs at shuffle parallelism whatever the input split count, and every
-    chat board reads the same exchange, which Spark reuses when boards run together.
+    Decoding is a narrow map step that runs once per row before the dedup shuffle, so
+    only the requested decoded columns travel through it (a nickname board shuffles
+    nicknames, not payloads).
     """
     cols = list(columns) or DECODED_COLUMNS
-    recs = distinct_records(chat_records(log), *RAW_COLUMNS)
-    return decode_chat(recs, allow_unknown=allow_unknown).where("decoded").select(*cols)
+    decoded = decode_chat(chat_records(log), allow_unknown=allow_unknown).where("decoded")
+    return distinct_records(decoded, *dict.fromkeys(["partition", "offset", *cols])).select(*cols)
 
 
 def chat_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
@@ -55,9 +54,8 @@ def chat_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
 
 def chat_decode_rejects(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Chat records that fail decoding, each once: partition, offset, timestamp, value text."""
-    recs = distinct_records(chat_records(log), *RAW_COLUMNS)
-    return (decode_chat(recs, allow_unknown=allow_unknown).where(~F.col("decoded"))
-            .select("partition", "offset", "timestamp", "value"))
+    decoded = decode_chat(chat_records(log), allow_unknown=allow_unknown).where(~F.col("decoded"))
+    return distinct_records(decoded, "partition", "offset", "timestamp", "value")
 
 
 def chat_tokens(log: DataFrame) -> DataFrame:

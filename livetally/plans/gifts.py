@@ -36,21 +36,16 @@ def decode_gifts(records: DataFrame, *, allow_unknown: bool = False) -> DataFram
     return decode_json(df, "value", GIFT_SPEC, allow_unknown=allow_unknown)
 
 
-def _gift_rows(log: DataFrame, allow_unknown: bool = False) -> DataFrame:
-    """Every gift record once, decoded after the dedup shuffle (see chat_messages)."""
-    recs = distinct_records(gift_records(log), "partition", "offset", "timestamp", "key", "value")
-    return decode_gifts(recs, allow_unknown=allow_unknown)
-
-
 def gift_decode(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Typed gift events, each record once (giftName is the payload's own name)."""
-    return _gift_rows(log, allow_unknown).where("decoded").select(*GIFT_COLUMNS)
+    decoded = decode_gifts(gift_records(log), allow_unknown=allow_unknown).where("decoded")
+    return distinct_records(decoded, *GIFT_COLUMNS)
 
 
 def gift_decode_rejects(log: DataFrame, *, allow_unknown: bool = False) -> DataFrame:
     """Gift records that fail decoding, each once: partition, offset, timestamp, value text."""
-    return (_gift_rows(log, allow_unknown).where(~F.col("decoded"))
-            .select("partition", "offset", "timestamp", "value"))
+    decoded = decode_gifts(gift_records(log), allow_unknown=allow_unknown).where(~F.col("decoded"))
+    return distinct_records(decoded, "partition", "offset", "timestamp", "value")
 
 
 def gift_dictionary_load(stored: DataFrame, cache_key: str = DICTIONARY_KEY) -> DataFrame:
@@ -81,9 +76,14 @@ def name_gifts(events: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def named_gift_events(log: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
-    """Decodable gift events, each record once, named from the dictionary."""
-    events = _gift_rows(log).where("decoded")
-    return name_gifts(events, dictionary).select(*columns)
+    """Decodable gift events, each record once, named from the dictionary.
+
+    Only the decoded columns needed downstream pass the dedup shuffle; naming follows it.
+    """
+    cols = list(columns)
+    needed = list(dict.fromkeys(["partition", "offset", "gid", *[c for c in cols if c != "gift_name"]]))
+    decoded = decode_gifts(gift_records(log)).where("decoded")
+    return name_gifts(distinct_records(decoded, *needed), dictionary).select(*cols)
 
 
 def gift_enrich(log: DataFrame, stored_dictionary: DataFrame) -> DataFrame:

@@ -83,9 +83,10 @@ def _stateful(offset_us: int):
         if new_state is not None:
             period, last_us, last_pos, positions = new_state
             state.update((period, last_us, last_pos, json.dumps(positions)))
-        out = pd.DataFrame(rows, columns=["read_us", "position_m", "distance_km", "hours", "speed_kmh"])
-        out.insert(0, "vehicle", key[0])
-        yield out
+        if rows:
+            out = pd.DataFrame(rows, columns=["read_us", "position_m", "distance_km", "hours", "speed_kmh"])
+            out.insert(0, "vehicle", key[0])
+            yield out
     return advance
 
 
