@@ -6,8 +6,11 @@ space (U+3000 included) only separate words; a Chinese run stays whole.
 
 The dictionary tokenizer additionally segments Chinese (Han script) text by forward
 longest match against a word list. The runs and their Han / non-Han stretches are still
-cut by JVM regular expressions; only the longest-match scan of Han stretches runs in an
-Arrow-batched pandas UDF, with the word list shipped once per executor as a broadcast.
+cut by JVM regular expressions. A word list within the broadcast bound is shipped once
+per executor and scanned in an Arrow-batched pandas UDF; a larger one is never collected:
+candidate substrings are joined to it (a shuffle join; adaptive execution splits hot
+words), the longest match at each position is gathered per message, and the greedy
+left-to-right scan runs as an ``aggregate`` higher-order function in the JVM.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ SCRIPT_STRETCH = r"\p{IsHan}+|\P{IsHan}+"
 HAN_START = r"^\p{IsHan}"
 # Words must be longer than this many code points.
 MIN_EXCLUSIVE_LENGTH = 2
-# The largest word list shipped to executors; beyond it the job stops with an error.
-MAX_DICTIONARY_BYTES = 256 * 1024 * 1024
+# The largest word list shipped whole to executors; beyond it the join path runs.
+MAX_DICTIONARY_BYTES = 64 * 1024 * 1024
 
 
 def word_runs(text: Column) -> Column:
@@ -93,16 +96,21 @@ def longest_match(stretch: str, words: frozenset, max_len: int) -> list[str]:
     return out
 
 
-def segment_column(spark: SparkSession, dictionary: DataFrame, col: str = "word"):
-    """A Column function ``f(stretches, is_han) -> tokens`` bound to a broadcast word list.
+def _word_list_stats(words: DataFrame):
+    return words.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("word")).alias("bytes"),
+                     F.max(F.char_length("word")).alias("longest")).first()
 
-    The word list is bounded: its total size is checked before it is shipped.
+
+def segment_column(spark: SparkSession, dictionary: DataFrame, col: str = "word",
+                   max_bytes: int = MAX_DICTIONARY_BYTES):
+    """A Column function ``f(text) -> kept tokens`` bound to a broadcast word list.
+
+    The word list is shipped only after its total size is checked against ``max_bytes``.
     """
     words = dictionary_words(dictionary, col)
-    stats = words.agg(F.count("*").alias("n"), F.sum(F.octet_length("word")).alias("bytes"),
-                      F.max(F.char_length("word")).alias("longest")).first()
-    if (stats["bytes"] or 0) > MAX_DICTIONARY_BYTES:
-        raise ValueError(f"word list of {stats['bytes']} bytes exceeds {MAX_DICTIONARY_BYTES}")
+    stats = _word_list_stats(words)
+    if (stats["bytes"] or 0) > max_bytes:
+        raise ValueError(f"word list of {stats['bytes']} bytes exceeds {max_bytes}; use segmented_tokens")
     entries = frozenset(r["word"] for r in words.toLocalIterator())
     shared = spark.sparkContext.broadcast((entries, int(stats["longest"] or 0)))
 
@@ -129,3 +137,60 @@ def segment_column(spark: SparkSession, dictionary: DataFrame, col: str = "word"
         return keep_long(segment(parts, flags))
 
     return apply
+
+
+def _greedy_scan(part: Column, sidx: Column, matches: Column) -> Column:
+    """Forward longest-match tokens of one Han stretch from its match map.
+
+    ``matches`` maps "stretch:position" (1-based) to the longest word length there.
+    """
+    n = F.char_length(part)
+    init = F.struct(F.lit(1).alias("pos"), F.lit(0).alias("pend"),
+                    F.array().cast("array<string>").alias("toks"))
+
+    def step(acc, i):
+        hit = F.try_element_at(matches, F.concat(sidx.cast("string"), F.lit(":"), i.cast("string")))
+        pending = F.when(acc["pend"] > 0, F.array(part.substr(acc["pend"], i - acc["pend"]))) \
+            .otherwise(F.array().cast("array<string>"))
+        on_hit = F.struct((i + hit).alias("pos"), F.lit(0).alias("pend"),
+                          F.concat(acc["toks"], pending, F.array(part.substr(i, hit))).alias("toks"))
+        on_miss = F.struct((i + 1).alias("pos"), F.when(acc["pend"] > 0, acc["pend"]).otherwise(i).alias("pend"),
+                           acc["toks"].alias("toks"))
+        return F.when(i < acc["pos"], acc).when(hit.isNotNull(), on_hit).otherwise(on_miss)
+
+    def finish(acc):
+        tail = F.when(acc["pend"] > 0, F.array(part.substr(acc["pend"], n - acc["pend"] + 1))) \
+            .otherwise(F.array().cast("array<string>"))
+        return F.concat(acc["toks"], tail)
+
+    return F.aggregate(F.sequence(F.lit(1), n), init, step, finish)
+
+
+def segmented_tokens(msgs: DataFrame, dictionary: DataFrame, text_col: str, keys: list[str], *,
+                     col: str = "word", max_bytes: int = MAX_DICTIONARY_BYTES) -> DataFrame:
+    """Kept tokens of every message: ``keys`` plus ``tokens`` (array, in text order).
+
+    Uses the broadcast word list when it is within ``max_bytes``; otherwise segments
+    with joins only, so the word list may be as large as the cluster allows.
+    """
+    words = dictionary_words(dictionary, col)
+    stats = _word_list_stats(words)
+    if (stats["bytes"] or 0) <= max_bytes:
+        seg = segment_column(msgs.sparkSession, dictionary, col, max_bytes)
+        return msgs.select(*keys, seg(F.col(text_col)).alias("tokens"))
+    longest = int(stats["longest"] or 1)
+    parts = msgs.select(*keys, script_stretches(F.col(text_col)).alias("parts"))
+    han = (parts.select(*keys, F.posexplode("parts").alias("sidx", "part"))
+           .where(F.col("part").rlike(HAN_START)))
+    starts = han.select(*keys, "sidx", "part", F.explode(F.sequence(F.lit(1), F.char_length("part"))).alias("i"))
+    span = F.least(F.lit(longest), F.char_length("part") - F.col("i") + 1)
+    cands = starts.select(*keys, "sidx", "i", F.explode(F.sequence(F.lit(1), span)).alias("l"), "part") \
+        .select(*keys, "sidx", "i", "l", F.col("part").substr(F.col("i"), F.col("l")).alias("piece"))
+    hits = (cands.join(words, cands.piece == words.word)
+            .groupBy(*keys, "sidx", "i").agg(F.max("l").alias("l")))
+    per_msg = hits.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
+        F.concat(F.col("sidx").cast("string"), F.lit(":"), F.col("i").cast("string")), F.col("l")))).alias("m"))
+    joined = parts.join(per_msg, keys, "left")
+    tokens = F.flatten(F.transform("parts", lambda p, idx: F.when(
+        p.rlike(HAN_START), _greedy_scan(p, idx, F.col("m"))).otherwise(F.array(p))))
+    return joined.select(*keys, keep_long(tokens).alias("tokens"))

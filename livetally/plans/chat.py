@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livetally.functions.decode import CHAT_SPEC, decode_json
-from livetally.functions.tokens import explode_words, segment_column, word_array
+from livetally.functions.tokens import MAX_DICTIONARY_BYTES, explode_words, segmented_tokens, word_array
 from livetally.operators.counts import count_by, sliding_counts
 from livetally.operators.ranking import approx_top_k, top_k, top_n_per_group
 from livetally.schemas import CHAT_TOPIC
@@ -64,12 +64,13 @@ def chat_tokens(log: DataFrame) -> DataFrame:
     return explode_words(msgs, "content", keep=["partition", "offset", "timestamp"])
 
 
-def chat_tokens_dictionary(log: DataFrame, words: DataFrame, word_col: str = "word") -> DataFrame:
+def chat_tokens_dictionary(log: DataFrame, words: DataFrame, word_col: str = "word",
+                           max_broadcast_bytes: int = MAX_DICTIONARY_BYTES) -> DataFrame:
     """Words with Chinese stretches segmented by longest match: partition, offset, position, word."""
-    segment = segment_column(log.sparkSession, words, word_col)
     msgs = chat_messages(log, "partition", "offset", "content")
-    return msgs.select("partition", "offset",
-                       F.posexplode(segment(F.col("content"))).alias("position", "word"))
+    tokens = segmented_tokens(msgs, words, "content", ["partition", "offset"], col=word_col,
+                              max_bytes=max_broadcast_bytes)
+    return tokens.select("partition", "offset", F.posexplode("tokens").alias("position", "word"))
 
 
 def _words(log: DataFrame, with_time: bool = False) -> DataFrame:

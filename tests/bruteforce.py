@@ -149,3 +149,33 @@ def top(counter: Counter, k: int) -> list[tuple]:
     """(key, n) by n desc, key asc by code point, null last; cut at k."""
     items = sorted(counter.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
     return items[:k]
+
+
+HAN_STRETCH = regex.compile(r"\p{Han}+|\P{Han}+")
+
+
+def dictionary_words(content: str | None, vocab: set, longest: int) -> list[str]:
+    """Runs split into Han / non-Han stretches; Han stretches by forward longest match."""
+    if not content:
+        return []
+    out = []
+    for run in WORD_RE.findall(content.lower()):
+        for part in HAN_STRETCH.findall(run):
+            if not regex.match(r"\p{Han}", part):
+                out.append(part)
+                continue
+            i, pending = 0, None
+            while i < len(part):
+                hit = next((n for n in range(min(longest, len(part) - i), 0, -1) if part[i:i + n] in vocab), 0)
+                if hit:
+                    if pending is not None:
+                        out.append(part[pending:i])
+                        pending = None
+                    out.append(part[i:i + hit])
+                    i += hit
+                else:
+                    pending = i if pending is None else pending
+                    i += 1
+            if pending is not None:
+                out.append(part[pending:])
+    return [w for w in out if len(w) > 2]

@@ -202,3 +202,37 @@ def test_topic_publish_round_trip(spark):
     assert len({(r.partition, r.offset) for r in got}) == 9
     assert {r.topic for r in got} == {"dy_boards"}
     assert all(json.loads(r.value.decode()) for r in got)
+
+
+def test_join_segmentation_equals_broadcast_segmentation(spark):
+    from livetally.functions.tokens import segmented_tokens
+    # made-up messages around a small word list
+    dictionary = spark.createDataFrame([("主播",), ("火箭",), ("超级火箭",), ("超级",)], "word string")
+    msgs = spark.createDataFrame([(1, "主播送了超级火箭 GO 666 Nice nice"), (2, None), (3, "abc中文def"),
+                                  (4, "送送送主播主播火箭超级火箭火"), (5, "")], "id int, content string")
+    small = {r.id: r.tokens for r in segmented_tokens(msgs, dictionary, "content", ["id"]).collect()}
+    joined = {r.id: r.tokens for r in segmented_tokens(msgs, dictionary, "content", ["id"], max_bytes=0).collect()}
+    assert small[1] == ["超级火箭", "666", "nice", "nice"]
+    assert {k: v or [] for k, v in small.items()} == {k: v or [] for k, v in joined.items()}
+
+
+def test_dictionary_tokens_paths_agree_on_stored_log(spark):
+    log = _log(spark, "sf0.001")
+    words = read_table(spark, data_dir("sf0.001"), "segment_words")
+    a = chat.chat_tokens_dictionary(log, words)
+    b = chat.chat_tokens_dictionary(log, words, max_broadcast_bytes=0)
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
+def test_dictionary_tokens_match_bruteforce(spark):
+    folder = data_dir("odd")
+    entries = [w.strip() for w in read_table(spark, folder, "segment_words").toPandas()["word"].tolist()]
+    vocab = {w for w in entries if w}
+    longest = max(len(w) for w in vocab)
+    want = Counter()
+    for r, d in bf.chat_messages(f"{folder}/topic_log.parquet"):
+        for pos, w in enumerate(bf.dictionary_words(d["content"], vocab, longest)):
+            want[(r["partition"], r["offset"], pos, w)] += 1
+    got = Counter(map(tuple, chat.chat_tokens_dictionary(_log(spark), read_table(spark, folder, "segment_words"))
+                      .collect()))
+    assert got == want
