@@ -79,16 +79,17 @@ def station_speed(readings: DataFrame, *, reset_clock: str | None = None,
         raise ValueError("bucket length must divide a day")
     offset = clock_seconds(reset_clock) if reset_clock is not None else 0
     since = _epoch_seconds(F.col("read_at")) - offset
-    keyed = (readings.select("vehicle", "read_at", "position_m")
-             .withColumn("bucket", _floor_div(since, bucket_seconds))
-             .withColumn("period", _floor_div(since, DAY_SECONDS) if reset_clock is not None else F.lit(0).cast("long"))
-             .repartition("vehicle", "bucket")
-             .distinct())
+    base = (readings.select("vehicle", "read_at", "position_m")
+            .withColumn("bucket", _floor_div(since, bucket_seconds))
+            .withColumn("period", _floor_div(since, DAY_SECONDS) if reset_clock is not None else F.lit(0).cast("long")))
+    keyed = base.repartition("vehicle", "bucket").distinct()
     order = Window.partitionBy("vehicle", "bucket").orderBy("read_at", "position_m")
     inner = keyed.select("vehicle", "bucket", "period", "read_at", "position_m",
                          F.lag("read_at").over(order).alias("in_at"),
                          F.lag("position_m").over(order).alias("in_pos"))
-    last = (keyed.groupBy("vehicle", "bucket", "period")
+    # a bucket's last reading; copies do not change a maximum, so this aggregates straight
+    # from the scan, partially on the map side, and shuffles one row per task and bucket
+    last = (base.groupBy("vehicle", "bucket", "period")
             .agg(F.max(F.struct("read_at", "position_m")).alias("last")))
     shift = Window.partitionBy("vehicle", "period").orderBy("bucket")
     carried = last.select("vehicle", "bucket", F.lag("last").over(shift).alias("carry"))
