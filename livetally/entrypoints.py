@@ -266,6 +266,7 @@ def school_bucketed_write(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming jobs, run over the stored log until it is consumed -----------------------
 
 FINITE = {"availableNow": True}
+WATERMARK_DELAY = "0 seconds"
 LOG_FILES = "topic_log*.parquet"
 
 
@@ -313,8 +314,8 @@ def stream_top_senders_by_gift(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_window(spark: SparkSession, folder: str, items_fn, key: str) -> DataFrame:
     out, cp = new_scratch_dir(spark, "window"), new_scratch_dir(spark, "window-checkpoint")
-    _finish(sjobs.start_top_window(items_fn(_log_stream(spark, folder)), key, out=out, checkpoint=cp,
-                                   trigger=FINITE))
+    _finish(sjobs.start_top_window(items_fn(_log_stream(spark, folder), delay=WATERMARK_DELAY), key, out=out,
+                                   checkpoint=cp, trigger=FINITE))
     schema = StructType([StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
                          StructField(key, StringType()), StructField("n", LongType())])
     return read_appended(spark, out, schema)
@@ -334,8 +335,8 @@ def stream_top_users_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sliding_room_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = new_scratch_dir(spark, "sliding"), new_scratch_dir(spark, "sliding-checkpoint")
-    _finish(sjobs.start_sliding_counts(sjobs.room_items(_log_stream(spark, folder)), "room", out=out,
-                                       checkpoint=cp, trigger=FINITE))
+    _finish(sjobs.start_sliding_counts(sjobs.room_items(_log_stream(spark, folder), delay=WATERMARK_DELAY), "room",
+                                       out=out, checkpoint=cp, trigger=FINITE))
     schema = StructType([StructField("window_end", TimestampType()), StructField("room", StringType()),
                          StructField("n", LongType())])
     return read_appended(spark, out, schema)

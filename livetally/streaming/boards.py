@@ -29,8 +29,23 @@ WINDOW = "60 seconds"
 REFRESH = "5 seconds"
 
 
-def distinct_stream(log: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once on a stream (state keyed by the record id)."""
+def distinct_stream(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once on a stream.
+
+    * ``delay``: for windowed consumers. The stream gets the event-time watermark
+      (newest timestamp minus ``delay``) and copies are matched on the record id and its
+      timestamp, so ids leave the state once the watermark passes; rows older than the
+      watermark are dropped, as the windows would drop them anyway.
+    * ``horizon``: for all-time consumers. Copies are matched while the watermark is
+      within ``horizon`` of the first copy's timestamp, then the id leaves the state; late
+      records still count. Exact as long as copies of a record arrive within the horizon.
+    * neither: every record id stays in the state (exact for any spacing of copies; the
+      state grows with the log, so use a RocksDB state store).
+    """
+    if delay is not None:
+        return log.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
+    if horizon is not None:
+        return log.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
     return log.dropDuplicates(RECORD_KEY)
 
 
@@ -71,10 +86,12 @@ def start_all_time_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
 
 def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
                      publish: Callable[[DataFrame, int], None], ts_col: str = "timestamp",
-                     delay: str = "0 seconds", trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
-    """Rank every closed sliding window: ``publish(ranked, batch_id)`` gets window_end, rank, key, n."""
-    counts = (items.withWatermark(ts_col, delay)
+                     trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Rank every closed sliding window: ``publish(ranked, batch_id)`` gets window_end, rank, key, n.
+
+    ``items`` must carry an event-time watermark on ``ts_col`` (see ``distinct_stream``).
+    """
+    counts = (items
               .groupBy(F.window(ts_col, WINDOW, SLIDE).alias("w"), key)
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.end").alias("window_end"), key, "n"))
@@ -90,10 +107,12 @@ def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
 
 
 def start_window_counts(items: DataFrame, key: str, *, checkpoint: str, out: str,
-                        ts_col: str = "timestamp", delay: str = "0 seconds",
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Append every closed window's counts (window_end, key, n) to the table at ``out``."""
-    counts = (items.withWatermark(ts_col, delay)
+                        ts_col: str = "timestamp", trigger: dict | None = None) -> StreamingQuery:
+    """Append every closed window's counts (window_end, key, n) to the table at ``out``.
+
+    ``items`` must carry an event-time watermark on ``ts_col`` (see ``distinct_stream``).
+    """
+    counts = (items
               .groupBy(F.window(ts_col, WINDOW, SLIDE).alias("w"), key)
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.end").alias("window_end"), key, "n"))

@@ -30,23 +30,27 @@ REPLAY_TRIGGER = {"processingTime": "20 seconds"}
 
 # --- stream items -----------------------------------------------------------------------
 
-def chat_stream(log: DataFrame) -> DataFrame:
-    """Decodable chat messages of the stream, each record once."""
-    recs = distinct_stream(on_topics(log, CHAT_TOPIC))
+def chat_stream(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Decodable chat messages of the stream, each record once (see ``distinct_stream``)."""
+    recs = distinct_stream(on_topics(log, CHAT_TOPIC), delay=delay, horizon=horizon)
     return chat.decode_chat(recs).where("decoded")
 
 
-def word_items(log: DataFrame) -> DataFrame:
-    return chat_stream(log).select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
+def word_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """One row per kept word: timestamp, word."""
+    msgs = chat_stream(log, delay=delay, horizon=horizon)
+    return msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
 
 
-def room_items(log: DataFrame) -> DataFrame:
-    recs = distinct_stream(on_topics(log, CHAT_TOPIC))
+def room_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """One row per chat record: timestamp, room (the record key)."""
+    recs = distinct_stream(on_topics(log, CHAT_TOPIC), delay=delay, horizon=horizon)
     return recs.select("timestamp", key_text("key").alias("room"))
 
 
-def sender_items(log: DataFrame) -> DataFrame:
-    return chat_stream(log).select("timestamp", F.col("snick").alias("nickname"))
+def sender_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """One row per decodable chat message: timestamp, nickname."""
+    return chat_stream(log, delay=delay, horizon=horizon).select("timestamp", F.col("snick").alias("nickname"))
 
 
 def dictionary_snapshot(spark: SparkSession, stored_dictionary: DataFrame, path: str) -> DataFrame:
@@ -55,9 +59,9 @@ def dictionary_snapshot(spark: SparkSession, stored_dictionary: DataFrame, path:
     return spark.read.parquet(path)
 
 
-def gift_items(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+def gift_items(log: DataFrame, dictionary: DataFrame, *, horizon: str | None = None) -> DataFrame:
     """Decodable gift events of the stream, each record once, named from ``dictionary``."""
-    recs = distinct_stream(on_topics(log, GIFT_TOPIC))
+    recs = distinct_stream(on_topics(log, GIFT_TOPIC), horizon=horizon)
     events = gifts.decode_gifts(recs).where("decoded")
     return gifts.name_gifts(events, bounded_broadcast(dictionary))
 
@@ -87,11 +91,14 @@ def newest_window(ranked: DataFrame) -> DataFrame:
 def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: DataFrame, *,
                       out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
                       senders: int = gifts.SENDERS_PER_GIFT,
-                      delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
+                      delay: str = "0 seconds", dedupe_horizon: str | None = None,
+                      trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the nine boards current in the snapshot table at ``out``.
 
     One streaming query per board, each with its own state under ``checkpoint``; every
     refresh overwrites that board's row, and an empty result keeps the previous value.
+    Windowed boards close windows ``delay`` behind the newest record; all-time boards
+    forget record ids ``dedupe_horizon`` after them if it is given (``distinct_stream``).
     """
     dictionary = dictionary_snapshot(spark, stored_dictionary, f"{checkpoint}/dictionary")
 
@@ -108,22 +115,23 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
             write_board(row, out, board, b)
         return publish
 
-    g_items = gift_items(log, dictionary)
+    g_items = gift_items(log, dictionary, horizon=dedupe_horizon)
+    h = dedupe_horizon
     room_gifts = g_items.groupBy("rid", "gift_name").agg(F.count(F.lit(1)).alias("n"))
     totals = g_items.groupBy("gift_name").agg(F.count(F.lit(1)).alias("n"))
     cp = checkpoint
     return [
-        start_window_top(word_items(log), "word", k=k, checkpoint=f"{cp}/words_window", delay=delay,
+        start_window_top(word_items(log, delay=delay), "word", k=k, checkpoint=f"{cp}/words_window",
                          trigger=trigger, publish=window_pairs(boards.WORDS_WINDOW, "word")),
-        start_all_time_top(word_items(log), "word", k=k, checkpoint=f"{cp}/words", trigger=trigger,
+        start_all_time_top(word_items(log, horizon=h), "word", k=k, checkpoint=f"{cp}/words", trigger=trigger,
                            publish=pairs(boards.WORDS, "word")),
-        start_window_top(room_items(log), "room", k=k, checkpoint=f"{cp}/rooms_window", delay=delay,
+        start_window_top(room_items(log, delay=delay), "room", k=k, checkpoint=f"{cp}/rooms_window",
                          trigger=trigger, publish=window_pairs(boards.ROOMS_WINDOW, "room")),
-        start_all_time_top(room_items(log), "room", k=k, checkpoint=f"{cp}/rooms", trigger=trigger,
+        start_all_time_top(room_items(log, horizon=h), "room", k=k, checkpoint=f"{cp}/rooms", trigger=trigger,
                            publish=pairs(boards.ROOMS, "room")),
-        start_window_top(sender_items(log), "nickname", k=k, checkpoint=f"{cp}/users_window", delay=delay,
+        start_window_top(sender_items(log, delay=delay), "nickname", k=k, checkpoint=f"{cp}/users_window",
                          trigger=trigger, publish=window_pairs(boards.USERS_WINDOW, "nickname")),
-        start_all_time_top(sender_items(log), "nickname", k=k, checkpoint=f"{cp}/users", trigger=trigger,
+        start_all_time_top(sender_items(log, horizon=h), "nickname", k=k, checkpoint=f"{cp}/users", trigger=trigger,
                            publish=pairs(boards.USERS, "nickname")),
         start_complete(room_gifts, checkpoint=f"{cp}/gifts_by_room", trigger=trigger,
                        publish=lambda b, i: write_board(
@@ -147,15 +155,16 @@ def start_top(items: DataFrame, key: str, *, out: str, checkpoint: str, k: int =
 
 
 def start_top_window(items: DataFrame, key: str, *, out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
-                     delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Top k of every closed window, appended to ``out`` once per window."""
-    return start_window_top(items, key, k=k, checkpoint=checkpoint, delay=delay, trigger=trigger,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Top k of every closed window of watermarked ``items``, appended to ``out`` once per window."""
+    return start_window_top(items, key, k=k, checkpoint=checkpoint, trigger=trigger,
                             publish=lambda ranked, b: append_batch(ranked, out, b))
 
 
 def start_sliding_counts(items: DataFrame, key: str, *, out: str, checkpoint: str,
-                         delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    return start_window_counts(items, key, checkpoint=checkpoint, out=out, delay=delay, trigger=trigger)
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Closed-window counts of watermarked ``items``, appended to ``out`` once per window."""
+    return start_window_counts(items, key, checkpoint=checkpoint, out=out, trigger=trigger)
 
 
 def start_gifts_by_room(log: DataFrame, dictionary: DataFrame, *, out: str, checkpoint: str,

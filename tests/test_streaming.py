@@ -103,7 +103,7 @@ def test_gift_streams_equal_batch(spark, log_parts, scratch):
 def test_window_stream_never_exceeds_batch(spark, log_parts, scratch):
     log = read_log(spark, f"{data_dir('odd')}/topic_log.parquet")
     out, cp = f"{scratch}/win", f"{scratch}/wcp"
-    run_until_done([sjobs.start_sliding_counts(sjobs.room_items(_stream(spark, log_parts, 1)), "room",
+    run_until_done([sjobs.start_sliding_counts(sjobs.room_items(_stream(spark, log_parts, 1), delay="0 seconds"), "room",
                                                out=out, checkpoint=cp, trigger=FINITE)])
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("window_end", T.TimestampType()),
@@ -210,3 +210,15 @@ def test_station_stream_equals_batch_when_in_order(spark, tmp_path, scratch):
         return Counter((r.vehicle, r.read_at, r.position_m, round(r.distance_km, 9), round(r.hours, 9),
                         None if r.speed_kmh is None else round(r.speed_kmh, 6)) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_all_time_board_with_bounded_dedupe_state(spark, tmp_path, scratch):
+    # copies here arrive soon after the first copy, so a one-hour horizon finds them all
+    src = f"{data_dir('sf0.001')}/topic_log.parquet"
+    folder = str(tmp_path / "ordered")
+    split_log(src, folder, 4)
+    q = sjobs.start_top(sjobs.room_items(_stream(spark, folder, 1), horizon="1 hour"), "room",
+                        out=f"{scratch}/out", checkpoint=f"{scratch}/cp", trigger=FINITE)
+    run_until_done([q])
+    got = read_current(spark, f"{scratch}/out").select("rank", "room", "n")
+    assert _rows(got) == _rows(chat.top_rooms(read_log(spark, src)))
