@@ -103,3 +103,24 @@ OFFSET_RANGE = T.StructType([
     T.StructField("records", T.LongType()),
     T.StructField("batch_records", T.LongType()),
 ])
+
+# Deduplicated, decoded records staged once for the live boards.
+STAGED_CHAT = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("room_key", T.StringType()),
+    T.StructField("snick", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("decoded", T.BooleanType()),
+])
+
+STAGED_GIFT = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("gid", T.IntegerType()),
+    T.StructField("nickName", T.StringType()),
+    T.StructField("rid", T.IntegerType()),
+    T.StructField("decoded", T.BooleanType()),
+])

@@ -16,10 +16,11 @@ from livetally.functions.tokens import word_array
 from livetally.operators.joins import bounded_broadcast
 from livetally.plans import boards, chat, gifts
 from livetally.plans.records import merge_records
-from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC
+from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC, STAGED_CHAT, STAGED_GIFT
 from livetally.sources.log import key_text, on_topics
 from livetally.streaming.boards import (distinct_stream, start_all_time_top, start_complete,
                                         start_window_counts, start_window_top)
+from livetally.session import ensure_folder
 from livetally.streaming.sinks import append_batch, write_current
 
 PREVIEW_ROWS = 10
@@ -88,19 +89,38 @@ def newest_window(ranked: DataFrame) -> DataFrame:
     return ranked.join(F.broadcast(newest), F.col("window_end") == F.col("newest")).drop("newest")
 
 
-def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: DataFrame, *,
-                      out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
-                      senders: int = gifts.SENDERS_PER_GIFT,
-                      delay: str = "0 seconds", dedupe_horizon: str | None = None,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Keep the nine boards current in the snapshot table at ``out``.
+STAGED_CHAT_COLUMNS = ["partition", "offset", "timestamp", "room_key", "snick", "content", "decoded"]
+STAGED_GIFT_COLUMNS = ["partition", "offset", "timestamp", "gid", "nickName", "rid", "decoded"]
+
 
-    One streaming query per board, each with its own state under ``checkpoint``; every
-    refresh overwrites that board's row, and an empty result keeps the previous value.
-    Windowed boards close windows ``delay`` behind the newest record; all-time boards
-    forget record ids ``dedupe_horizon`` after them if it is given (``distinct_stream``).
+def start_log_staging(log: DataFrame, *, chat_path: str, gift_path: str, checkpoint: str,
+                      horizon: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Deduplicate and decode each chat and gift record once, into two Parquet file sinks.
+
+    Chat rows keep undecodable records (flag ``decoded``) because rooms count them. File
+    sinks commit through their metadata log, so streams reading these folders see every
+    staged row exactly once, across restarts of either side.
     """
-    dictionary = dictionary_snapshot(spark, stored_dictionary, f"{checkpoint}/dictionary")
+    chat_rows = chat.decode_chat(distinct_stream(on_topics(log, CHAT_TOPIC), horizon=horizon))
+    gift_rows = gifts.decode_gifts(distinct_stream(on_topics(log, GIFT_TOPIC), horizon=horizon))
+    trig = trigger or {"processingTime": "5 seconds"}
+    return [
+        (rows.select(*cols).writeStream.format("parquet").outputMode("append").option("path", path)
+         .option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trig).start())
+        for name, rows, cols, path in (("chat", chat_rows, STAGED_CHAT_COLUMNS, chat_path),
+                                       ("gift", gift_rows, STAGED_GIFT_COLUMNS, gift_path))]
+
+
+def staged_streams(spark: SparkSession, chat_path: str, gift_path: str) -> tuple[DataFrame, DataFrame]:
+    """Streams over the staged chat and gift tables written by ``start_log_staging``."""
+    return (spark.readStream.schema(STAGED_CHAT).parquet(chat_path),
+            spark.readStream.schema(STAGED_GIFT).parquet(gift_path))
+
+
+def start_boards(staged_chat: DataFrame, staged_gift: DataFrame, dictionary: DataFrame, *, out: str,
+                 checkpoint: str, k: int = chat.BOARD_SIZE, senders: int = gifts.SENDERS_PER_GIFT,
+                 delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
+    """The nine board queries over staged (deduplicated, decoded) chat and gift streams."""
 
     def pairs(board: str, key: str):
         return lambda ranked, b: write_board(boards.ranked_board(ranked, board, key), out, board, b)
@@ -115,23 +135,30 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
             write_board(row, out, board, b)
         return publish
 
-    g_items = gift_items(log, dictionary, horizon=dedupe_horizon)
-    h = dedupe_horizon
+    msgs = staged_chat.where("decoded")
+    words = msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
+    rooms = staged_chat.select("timestamp", F.col("room_key").alias("room"))
+    users = msgs.select("timestamp", F.col("snick").alias("nickname"))
+
+    def late(df: DataFrame) -> DataFrame:
+        return df.withWatermark("timestamp", delay)
+
+    g_items = gifts.name_gifts(staged_gift.where("decoded"), bounded_broadcast(dictionary))
     room_gifts = g_items.groupBy("rid", "gift_name").agg(F.count(F.lit(1)).alias("n"))
     totals = g_items.groupBy("gift_name").agg(F.count(F.lit(1)).alias("n"))
     cp = checkpoint
     return [
-        start_window_top(word_items(log, delay=delay), "word", k=k, checkpoint=f"{cp}/words_window",
-                         trigger=trigger, publish=window_pairs(boards.WORDS_WINDOW, "word")),
-        start_all_time_top(word_items(log, horizon=h), "word", k=k, checkpoint=f"{cp}/words", trigger=trigger,
+        start_window_top(late(words), "word", k=k, checkpoint=f"{cp}/words_window", trigger=trigger,
+                         publish=window_pairs(boards.WORDS_WINDOW, "word")),
+        start_all_time_top(words, "word", k=k, checkpoint=f"{cp}/words", trigger=trigger,
                            publish=pairs(boards.WORDS, "word")),
-        start_window_top(room_items(log, delay=delay), "room", k=k, checkpoint=f"{cp}/rooms_window",
-                         trigger=trigger, publish=window_pairs(boards.ROOMS_WINDOW, "room")),
-        start_all_time_top(room_items(log, horizon=h), "room", k=k, checkpoint=f"{cp}/rooms", trigger=trigger,
+        start_window_top(late(rooms), "room", k=k, checkpoint=f"{cp}/rooms_window", trigger=trigger,
+                         publish=window_pairs(boards.ROOMS_WINDOW, "room")),
+        start_all_time_top(rooms, "room", k=k, checkpoint=f"{cp}/rooms", trigger=trigger,
                            publish=pairs(boards.ROOMS, "room")),
-        start_window_top(sender_items(log, delay=delay), "nickname", k=k, checkpoint=f"{cp}/users_window",
-                         trigger=trigger, publish=window_pairs(boards.USERS_WINDOW, "nickname")),
-        start_all_time_top(sender_items(log, horizon=h), "nickname", k=k, checkpoint=f"{cp}/users", trigger=trigger,
+        start_window_top(late(users), "nickname", k=k, checkpoint=f"{cp}/users_window", trigger=trigger,
+                         publish=window_pairs(boards.USERS_WINDOW, "nickname")),
+        start_all_time_top(users, "nickname", k=k, checkpoint=f"{cp}/users", trigger=trigger,
                            publish=pairs(boards.USERS, "nickname")),
         start_complete(room_gifts, checkpoint=f"{cp}/gifts_by_room", trigger=trigger,
                        publish=lambda b, i: write_board(
@@ -145,6 +172,34 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
     ]
 
 
+def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: DataFrame, *,
+                      out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
+                      senders: int = gifts.SENDERS_PER_GIFT,
+                      delay: str = "0 seconds", dedupe_horizon: str | None = None,
+                      trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the nine boards current in the snapshot table at ``out``.
+
+    Two staging queries read the log, drop copies and decode every record once; nine board
+    queries read the staged tables, each with its own state under ``checkpoint``. Every
+    refresh overwrites a board's row, and an empty result keeps the previous value.
+    Windows close ``delay`` behind the newest record; record ids leave the dedup state
+    ``dedupe_horizon`` after them if it is given (see ``distinct_stream``). With a finite
+    trigger (``availableNow``) staging completes before the boards start.
+    """
+    dictionary = dictionary_snapshot(spark, stored_dictionary, f"{checkpoint}/dictionary")
+    chat_path, gift_path = f"{checkpoint}/staged_chat", f"{checkpoint}/staged_gift"
+    for path in (chat_path, gift_path):
+        ensure_folder(spark, path)
+    staging = start_log_staging(log, chat_path=chat_path, gift_path=gift_path, checkpoint=f"{checkpoint}/staging",
+                                horizon=dedupe_horizon, trigger=trigger)
+    if trigger and trigger.get("availableNow"):
+        for q in staging:
+            q.awaitTermination()
+    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path)
+    return staging + start_boards(staged_chat, staged_gift, dictionary, out=out, checkpoint=checkpoint, k=k,
+                                  senders=senders, delay=delay, trigger=trigger)
+
+
 # --- single-board streams -----------------------------------------------------------------
 
 def start_top(items: DataFrame, key: str, *, out: str, checkpoint: str, k: int = chat.BOARD_SIZE,

@@ -222,3 +222,36 @@ def test_all_time_board_with_bounded_dedupe_state(spark, tmp_path, scratch):
     run_until_done([q])
     got = read_current(spark, f"{scratch}/out").select("rank", "room", "n")
     assert _rows(got) == _rows(chat.top_rooms(read_log(spark, src)))
+
+
+def test_live_boards_keep_running_and_resume(spark, tmp_path, scratch):
+    import json
+    import os
+    import time
+    src = f"{data_dir('sf0.001')}/topic_log.parquet"
+    folder = str(tmp_path / "live")
+    paths = split_log(src, folder, 3)
+    os.rename(paths[2], paths[2] + ".later")
+    stored = read_table(spark, data_dir("sf0.001"), "gift_dictionary")
+    out, cp = f"{scratch}/boards", f"{scratch}/cp"
+    # a continuously running job over the first two files, stopped after it caught up
+    qs = sjobs.start_live_boards(spark, _stream(spark, folder, 1), stored, out=out, checkpoint=cp,
+                                 trigger={"processingTime": "1 second"})
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        if all(not q.status["isDataAvailable"] and q.lastProgress is not None for q in qs):
+            time.sleep(3)
+            if all(not q.status["isDataAvailable"] for q in qs):
+                break
+        time.sleep(1)
+    for q in qs:
+        q.stop()
+    # more traffic arrives; the restarted job resumes from its checkpoints
+    os.rename(paths[2] + ".later", paths[2])
+    run_until_done(sjobs.start_live_boards(spark, _stream(spark, folder, 1), stored, out=out, checkpoint=cp,
+                                           trigger=FINITE))
+    live = {r.board: json.loads(r.value) for r in sjobs.read_boards(spark, out).collect()}
+    batch = {r.board: json.loads(r.value) for r in boards.board_snapshots(read_log(spark, src), stored).collect()}
+    for name in [boards.WORDS, boards.ROOMS, boards.USERS, boards.GIFTS_BY_ROOM, boards.GIFTS_BY_GIFT,
+                 boards.GIFT_TOTALS]:
+        assert live[name] == batch[name], name
