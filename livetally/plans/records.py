@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +48,23 @@ def merge_records(spark: SparkSession, source: DataFrame, target_path: str) -> N
     new = distinct_records(source.select(*ENVELOPE_COLUMNS))
     existing = read_records(spark, target_path)
     if existing is not None:
+        # the input is read once: kept (memory, then disk) for the ranges and the insert
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
         ranges = _offset_ranges(new)
         if ranges is not None:
             if not ranges:
+                new.unpersist()
                 return
             cond = reduce(lambda a, b: a | b, [
                 (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
                 & F.col("offset").between(r["lo"], r["hi"]) for r in ranges])
             existing = existing.where(cond)
-        new = new.join(existing.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    (new.sortWithinPartitions("topic", "partition", "offset")
+        inserts = new.join(existing.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    else:
+        inserts = new
+    (inserts.sortWithinPartitions("topic", "partition", "offset")
      .write.mode("append").partitionBy("topic").parquet(target_path))
+    new.unpersist()
 
 
 LOG_RECORD_MERGE_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM topic_log"""
