@@ -158,7 +158,8 @@ def gift_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- boards ---------------------------------------------------------------------------
 
 def board_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return boards.board_snapshots(_log(spark, folder), _dictionary(spark, folder))
+    return boards.board_snapshots(_log(spark, folder), _dictionary(spark, folder),
+                                  staging_path=new_scratch_dir(spark, "board-staging"))
 
 
 def json_array_expand(spark: SparkSession, folder: str) -> DataFrame:

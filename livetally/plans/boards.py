@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from livetally.operators.ranking import top_n_per_group
+from livetally.functions.tokens import word_array
+from livetally.operators.counts import count_by
+from livetally.operators.ranking import top_k, top_n_per_group
 from livetally.plans import chat, gifts
+from livetally.schemas import STAGED_CHAT, STAGED_GIFT
+from livetally.sources.log import distinct_records
 
 JSON_NULLS = {"ignoreNullFields": "false"}
 
@@ -118,27 +122,63 @@ def gifts_by_gift_board(top_senders: DataFrame) -> DataFrame:
     return _board_row(per_gift, GIFTS_BY_GIFT, value)
 
 
-def board_snapshots(log: DataFrame, stored_dictionary: DataFrame, k: int = chat.BOARD_SIZE,
-                    senders: int = gifts.SENDERS_PER_GIFT) -> DataFrame:
-    """All nine boards as rows: board, value (JSON text), window_end (windowed boards only)."""
-    cutoff = chat.chat_records(log).agg(F.max("timestamp").alias("max_ts"))
-    boards = [
-        newest_window_board(chat.word_items(log), WORDS_WINDOW, "word", cutoff, k),
-        ranked_board(chat.top_words(log, k), WORDS, "word"),
-        newest_window_board(chat.room_items(log), ROOMS_WINDOW, "room", cutoff, k),
-        ranked_board(chat.top_rooms(log, k), ROOMS, "room"),
-        newest_window_board(chat.sender_items(log), USERS_WINDOW, "nickname", cutoff, k),
-        ranked_board(chat.top_users(log, k), USERS, "nickname"),
-        gifts_by_room_board(gifts.gifts_by_room(log, stored_dictionary)),
-        gifts_by_gift_board(gifts.top_senders_by_gift(log, stored_dictionary, senders)),
-        gift_totals_board(gifts.gift_totals(log, stored_dictionary)),
+def staged_records(log: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Chat and gift records, each once, decoded once: (chat rows, gift rows).
+
+    Chat rows keep undecodable records (flag ``decoded``) because rooms count them. With
+    ``path`` the rows are written there as Parquet and read back, so the boards built on
+    them share one JSON pass and one dedup shuffle and each reads only its own columns;
+    the written table also cuts the lineage, so a lost executor costs a re-read, not a
+    re-decode of the log.
+    """
+    chat_rows = distinct_records(chat.decode_chat(chat.chat_records(log)), *STAGED_CHAT.fieldNames())
+    gift_rows = distinct_records(gifts.decode_gifts(gifts.gift_records(log)), *STAGED_GIFT.fieldNames())
+    if path is None:
+        return chat_rows, gift_rows
+    spark = log.sparkSession
+    chat_rows.write.mode("errorifexists").parquet(f"{path}/chat")
+    gift_rows.write.mode("errorifexists").parquet(f"{path}/gift")
+    return (spark.read.schema(STAGED_CHAT).parquet(f"{path}/chat"),
+            spark.read.schema(STAGED_GIFT).parquet(f"{path}/gift"))
+
+
+def boards_from_records(chat_rows: DataFrame, gift_rows: DataFrame, dictionary: DataFrame,
+                        k: int = chat.BOARD_SIZE, senders: int = gifts.SENDERS_PER_GIFT) -> DataFrame:
+    """All nine boards from staged chat and gift rows and the loaded dictionary."""
+    msgs = chat_rows.where("decoded")
+    words = msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
+    rooms = chat_rows.select("timestamp", F.col("room_key").alias("room"))
+    users = msgs.select("timestamp", F.col("snick").alias("nickname"))
+    cutoff = chat_rows.agg(F.max("timestamp").alias("max_ts"))
+    named = gifts.name_gifts(gift_rows.where("decoded"), dictionary)
+    senders_n = count_by(named.withColumnRenamed("nickName", "sender"), ["gift_name", "sender"])
+    parts = [
+        newest_window_board(words, WORDS_WINDOW, "word", cutoff, k),
+        ranked_board(top_k(count_by(words, ["word"]), "word", "n", k), WORDS, "word"),
+        newest_window_board(rooms, ROOMS_WINDOW, "room", cutoff, k),
+        ranked_board(top_k(count_by(rooms, ["room"]), "room", "n", k), ROOMS, "room"),
+        newest_window_board(users, USERS_WINDOW, "nickname", cutoff, k),
+        ranked_board(top_k(count_by(users, ["nickname"]), "nickname", "n", k), USERS, "nickname"),
+        gifts_by_room_board(gifts.nest_room_gifts(count_by(named, ["rid", "gift_name"]))),
+        gifts_by_gift_board(top_n_per_group(senders_n, "gift_name", "sender", "n", senders)),
+        gift_totals_board(count_by(named, ["gift_name"])),
     ]
-    out = boards[0]
-    for b in boards[1:]:
+    out = parts[0]
+    for b in parts[1:]:
         out = out.unionByName(b)
     return out
 
 
+def board_snapshots(log: DataFrame, stored_dictionary: DataFrame, k: int = chat.BOARD_SIZE,
+                    senders: int = gifts.SENDERS_PER_GIFT, staging_path: str | None = None) -> DataFrame:
+    """All nine boards as rows: board, value (JSON text), window_end (windowed boards only).
+
+    ``staging_path`` (a new folder) stages the decoded records once for all boards.
+    """
+    chat_rows, gift_rows = staged_records(log, staging_path)
+    return boards_from_records(chat_rows, gift_rows, gifts.gift_dictionary_load(stored_dictionary), k, senders)
+
+
 def json_array_expand(boards: DataFrame, board_col: str = "board", value_col: str = "value") -> DataFrame:
     """Expand ``[{"_1": item, "_2": n}]`` values back into rows: board, pos, item, n.
 
