@@ -14,7 +14,7 @@ from livetally.functions.decode import CHAT_SPEC, decode_json
 from livetally.functions.tokens import MAX_DICTIONARY_BYTES, explode_words, segmented_tokens, word_array
 from livetally.operators.counts import count_by, sliding_counts
 from livetally.operators.ranking import approx_top_k, top_k, top_n_per_group
-from livetally.schemas import CHAT_TOPIC
+from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC
 from livetally.sources.log import distinct_records, key_text, on_topics, value_text
 
 BOARD_SIZE = 10
@@ -196,7 +196,7 @@ def top_users_window(log: DataFrame, k: int = BOARD_SIZE, window_seconds: int =
                            "window_end", "nickname", "n", k)
 
 
-def seen_keys(log: DataFrame, topics=(CHAT_TOPIC, "dy_gift")) -> DataFrame:
+def seen_keys(log: DataFrame, topics=(CHAT_TOPIC, GIFT_TOPIC)) -> DataFrame:
     """Distinct record keys (as exact text) among records of ``topics``: key."""
     return on_topics(log, list(topics)).select(key_text("key").alias("key")).distinct()
 

@@ -8,6 +8,7 @@ envelope columns; live, the same columns come from a Kafka source.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,21 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Seque
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
+def start_offsets_json(start_offsets: DataFrame, max_partitions: int = 100_000) -> str:
+    """Kafka ``startingOffsets`` JSON from a (topic, partition, offset) table.
+
+    The table has one row per log partition, so it is small by construction; its size
+    is still checked before it is brought to the driver.
+    """
+    rows = start_offsets.select("topic", "partition", "offset").distinct().limit(max_partitions + 1).collect()
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} start offsets")
+    spec: dict[str, dict[str, int]] = {}
+    for r in rows:
+        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["offset"])
+    return json.dumps(spec, sort_keys=True)
+
+
 def on_topics(log: DataFrame, topics: str | Sequence[str]) -> DataFrame:
     """Keep the records of the given topic or topics; the filter reaches the Parquet scan."""
     if isinstance(topics, str):

@@ -236,3 +236,11 @@ def test_dictionary_tokens_match_bruteforce(spark):
     got = Counter(map(tuple, chat.chat_tokens_dictionary(_log(spark), read_table(spark, folder, "segment_words"))
                       .collect()))
     assert got == want
+
+
+def test_start_offsets_json(spark):
+    from livetally.sources.log import start_offsets_json
+    # made-up start offsets, one repeated row
+    df = spark.createDataFrame([("dy_danmu", 0, 5), ("dy_danmu", 1, 7), ("dy_gift", 0, 1), ("dy_gift", 0, 1)],
+                               "topic string, partition int, offset long")
+    assert json.loads(start_offsets_json(df)) == {"dy_danmu": {"0": 5, "1": 7}, "dy_gift": {"0": 1}}
