@@ -244,3 +244,13 @@ def test_start_offsets_json(spark):
     df = spark.createDataFrame([("dy_danmu", 0, 5), ("dy_danmu", 1, 7), ("dy_gift", 0, 1), ("dy_gift", 0, 1)],
                                "topic string, partition int, offset long")
     assert json.loads(start_offsets_json(df)) == {"dy_danmu": {"0": 5, "1": 7}, "dy_gift": {"0": 1}}
+
+
+def test_jdbc_options_partition_the_read():
+    # made-up connection settings
+    opts = warehouse.jdbc_options("jdbc:example://db/app", "school", partition_column="id", lower_bound=1,
+                                  upper_bound=30000, num_partitions=16)
+    assert opts["partitionColumn"] == "id" and opts["numPartitions"] == "16"
+    assert opts["lowerBound"] == "1" and opts["upperBound"] == "30000" and int(opts["fetchsize"]) >= 1000
+    with pytest.raises(ValueError):
+        warehouse.jdbc_options("jdbc:example://db/app", "school", partition_column="id")
