@@ -255,3 +255,32 @@ def test_live_boards_keep_running_and_resume(spark, tmp_path, scratch):
     for name in [boards.WORDS, boards.ROOMS, boards.USERS, boards.GIFTS_BY_ROOM, boards.GIFTS_BY_GIFT,
                  boards.GIFT_TOTALS]:
         assert live[name] == batch[name], name
+
+
+def test_station_stream_resumes_after_stop(spark, tmp_path, scratch):
+    import pandas as pd
+    import pyarrow as pa
+    src = pq.read_table(f"{data_dir('sf0.001')}/station_log.parquet").to_pandas()
+    ok = src[src["read_at"].str.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+             & src["position"].str.match(r"^[+-]?\d+(\.\d+)?$").fillna(False)]
+    ordered = ok.assign(p=ok["position"].astype(float)).sort_values(["read_at", "p"]).drop(columns="p")
+    ordered = ordered.assign(arrived=pd.to_datetime(ordered["read_at"], utc=True).astype("datetime64[us, UTC]"))
+    half = len(ordered) // 2
+    folder = tmp_path / "stations"
+    folder.mkdir()
+    from livetally.schemas import STATION_RAW
+
+    def run():
+        raw = spark.readStream.schema(STATION_RAW).parquet(str(folder))
+        run_until_done(start_station_speed(raw, out=f"{scratch}/sp", quarantine=f"{scratch}/rej",
+                                           checkpoint=f"{scratch}/cp", trigger=FINITE))
+
+    pq.write_table(pa.Table.from_pandas(ordered.iloc[:half], preserve_index=False), str(folder / "part-0.parquet"))
+    run()
+    pq.write_table(pa.Table.from_pandas(ordered.iloc[half:], preserve_index=False), str(folder / "part-1.parquet"))
+    run()
+    got = read_appended(spark, f"{scratch}/sp", SPEED)
+    batch_raw = spark.read.schema(STATION_RAW).parquet(str(folder))
+    want = stations.station_speed(stations.parse_readings(batch_raw)[0], reset_clock=stations.DAILY_RESET)
+    assert Counter((r.vehicle, r.read_at, r.position_m) for r in got.collect()) == \
+        Counter((r.vehicle, r.read_at, r.position_m) for r in want.collect())
