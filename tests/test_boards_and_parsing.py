@@ -254,3 +254,27 @@ def test_jdbc_options_partition_the_read():
     assert opts["lowerBound"] == "1" and opts["upperBound"] == "30000" and int(opts["fetchsize"]) >= 1000
     with pytest.raises(ValueError):
         warehouse.jdbc_options("jdbc:example://db/app", "school", partition_column="id")
+
+
+def test_text_export_read_in_parallel(spark, tmp_path):
+    # made-up export file
+    path = tmp_path / "users.txt"
+    path.write_text("1,a,2020-01-01\nbad\n2,b,2020-01-02\n\n3,c,2020-01-03\n", encoding="utf-8")
+    lines = warehouse.read_text_lines(spark, str(path), min_partitions=3)
+    assert lines.rdd.getNumPartitions() >= 3
+    ok, bad = warehouse.parse_user_lines(lines)
+    assert sorted(r.userId for r in ok.collect()) == [1, 2, 3]
+    assert sorted(r.line for r in bad.collect()) == ["", "bad"]
+
+
+def test_empty_table_then_insert_overwrite(spark):
+    from livetally.entrypoints import run_database
+    from livetally.schemas import USER
+    db = run_database(spark, "t")
+    warehouse.create_empty_table(spark, f"{db}.users", USER)
+    # made-up rows, given in another column order
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "name string, id long")
+    got = warehouse.insert_overwrite(rows, f"{db}.users")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "x"), (2, "y")]
+    again = warehouse.insert_overwrite(rows.limit(1), f"{db}.users")
+    assert again.count() == 1
