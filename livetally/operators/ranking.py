@@ -31,17 +31,19 @@ def top_k(counts: DataFrame, key_col: str, n_col: str = "n", k: int = 10,
     return best.select(F.row_number().over(w).alias(rank_col), key_col, n_col)
 
 
-def top_n_per_group(counts: DataFrame, group_col: str, key_col: str, n_col: str = "n", n: int = 20,
+def top_n_per_group(counts: DataFrame, group_col: str | list[str], key_col: str, n_col: str = "n", n: int = 20,
                     rank_col: str = "rank") -> DataFrame:
     """Per group, the n first rows by (n desc, key asc, nulls last), with a 1-based rank.
 
-    The rank filter becomes a WindowGroupLimit, applied inside each task before the shuffle
-    on the group, so a group with millions of keys ships at most n rows per task.
+    ``group_col`` is one column or a list. The rank filter becomes a WindowGroupLimit,
+    applied inside each task before the shuffle on the group, so a group with millions of
+    keys ships at most n rows per task.
     """
-    w = Window.partitionBy(group_col).orderBy(*_order(n_col, key_col))
+    groups = [group_col] if isinstance(group_col, str) else list(group_col)
+    w = Window.partitionBy(*groups).orderBy(*_order(n_col, key_col))
     return (counts.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= n)
-            .select(group_col, rank_col, key_col, n_col))
+            .select(*groups, rank_col, key_col, n_col))
 
 
 def _summary_schema(key_type: T.DataType) -> T.StructType:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from livetally.operators.ranking import top_k, top_n_per_group
 from livetally.sources.log import RECORD_KEY
-from livetally.streaming.sinks import append_batch, read_current, write_current
+from livetally.streaming.sinks import append_batch, read_current, read_slot, write_current
 
 SLIDE = "5 seconds"
 WINDOW = "60 seconds"
@@ -74,8 +74,7 @@ def start_all_time_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
         cand = changed.groupBy(*keys).agg(F.max("n").alias("n"))
         ranked = top_n_per_group(cand, group, key, "n", k) if group else top_k(cand, key, "n", k)
         write_current(ranked, state_path, batch_id)
-        stored = read_current(spark, state_path).where(F.col("batch_id") == batch_id).drop("batch_id")
-        publish(stored, batch_id)
+        publish(read_slot(spark, state_path, batch_id), batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{checkpoint}/query"))
@@ -86,18 +85,21 @@ def start_all_time_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
 
 def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
                      publish: Callable[[DataFrame, int], None], ts_col: str = "timestamp",
-                     trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Rank every closed sliding window: ``publish(ranked, batch_id)`` gets window_end, rank, key, n.
+                     group: str | None = None, trigger: dict | None = None,
+                     name: str | None = None) -> StreamingQuery:
+    """Rank every closed sliding window (per ``group`` if given).
 
-    ``items`` must carry an event-time watermark on ``ts_col`` (see ``distinct_stream``).
+    ``publish(ranked, batch_id)`` gets window_end, [group,] rank, key, n. ``items`` must
+    carry an event-time watermark on ``ts_col`` (see ``distinct_stream``).
     """
+    groups = [group] if group else []
     counts = (items
-              .groupBy(F.window(ts_col, WINDOW, SLIDE).alias("w"), key)
+              .groupBy(F.window(ts_col, WINDOW, SLIDE).alias("w"), *groups, key)
               .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.end").alias("window_end"), key, "n"))
+              .select(F.col("w.end").alias("window_end"), *groups, key, "n"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        publish(top_n_per_group(batch, "window_end", key, "n", k), batch_id)
+        publish(top_n_per_group(batch, ["window_end", *groups], key, "n", k), batch_id)
 
     writer = (counts.writeStream.outputMode("append").foreachBatch(rank)
               .option("checkpointLocation", f"{checkpoint}/query"))

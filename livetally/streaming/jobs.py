@@ -21,7 +21,7 @@ from livetally.sources.log import key_text, on_topics
 from livetally.streaming.boards import (distinct_stream, start_all_time_top, start_complete,
                                         start_window_counts, start_window_top)
 from livetally.session import ensure_folder
-from livetally.streaming.sinks import append_batch, write_current
+from livetally.streaming.sinks import append_batch, write_current, write_partitions
 
 PREVIEW_ROWS = 10
 INSPECT_TRIGGER = {"processingTime": "2 seconds"}
@@ -69,13 +69,13 @@ def gift_items(log: DataFrame, dictionary: DataFrame, *, horizon: str | None = N
 
 # --- board snapshot table -----------------------------------------------------------------
 
-def write_board(board_row: DataFrame, out: str, board: str, batch_id: int) -> None:
-    """Overwrite one board's snapshot with (value, window_end, batch_id); skip an empty board."""
-    row = board_row.select("value", "window_end", F.lit(batch_id).cast("long").alias("batch_id"))
-    row = row.persist()
-    if not row.isEmpty():
-        row.write.mode("overwrite").parquet(f"{out}/board={board}")
-    row.unpersist()
+def write_boards(rows: DataFrame, out: str, batch_id: int) -> None:
+    """Overwrite the snapshot rows (board, value, window_end) of the boards present.
+
+    A board without a row keeps its previous value.
+    """
+    write_partitions(rows.select("value", "window_end", F.lit(batch_id).cast("long").alias("batch_id"), "board"),
+                     out, "board")
 
 
 def read_boards(spark: SparkSession, out: str) -> DataFrame:
@@ -83,10 +83,19 @@ def read_boards(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("board", "value", "window_end", "batch_id")
 
 
-def newest_window(ranked: DataFrame) -> DataFrame:
-    """Rows of the newest window present in ``ranked`` (window_end, rank, key, n)."""
-    newest = ranked.agg(F.max("window_end").alias("newest"))
-    return ranked.join(F.broadcast(newest), F.col("window_end") == F.col("newest")).drop("newest")
+def newest_windows(ranked: DataFrame) -> DataFrame:
+    """Per board, the rows of its newest window present in ``ranked``."""
+    newest = ranked.groupBy("board").agg(F.max("window_end").alias("newest"))
+    return ranked.join(F.broadcast(newest), "board").where(F.col("window_end") == F.col("newest")).drop("newest")
+
+
+def pair_boards(ranked: DataFrame) -> DataFrame:
+    """Board rows ``[{"_1": item, "_2": n}]`` from ranked (board, rank, item, n[, window_end]) rows."""
+    we = F.max("window_end") if "window_end" in ranked.columns else F.lit(None).cast("timestamp")
+    return (ranked.groupBy("board")
+            .agg(boards.pairs_value(ranked, "item", F.col("rank")).alias("items"), we.alias("window_end"))
+            .where(F.size("items") > 0)
+            .select("board", F.to_json("items", boards.JSON_NULLS).alias("value"), "window_end"))
 
 
 STAGED_CHAT_COLUMNS = ["partition", "offset", "timestamp", "room_key", "snick", "content", "decoded"]
@@ -111,64 +120,59 @@ def start_log_staging(log: DataFrame, *, chat_path: str, gift_path: str, checkpo
                                        ("gift", gift_rows, STAGED_GIFT_COLUMNS, gift_path))]
 
 
-def staged_streams(spark: SparkSession, chat_path: str, gift_path: str) -> tuple[DataFrame, DataFrame]:
+def staged_streams(spark: SparkSession, chat_path: str, gift_path: str,
+                   files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Streams over the staged chat and gift tables written by ``start_log_staging``."""
-    return (spark.readStream.schema(STAGED_CHAT).parquet(chat_path),
-            spark.readStream.schema(STAGED_GIFT).parquet(gift_path))
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return (reader.schema(STAGED_CHAT).parquet(chat_path), reader.schema(STAGED_GIFT).parquet(gift_path))
+
+
+def board_items(staged_chat: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+    """Words, rooms and nicknames of staged chat as one stream: timestamp, board, item."""
+    words_board, rooms_board, users_board = names
+    msgs = staged_chat.where("decoded")
+    return (msgs.select("timestamp", F.lit(words_board).alias("board"),
+                        F.explode(word_array(F.col("content"))).alias("item"))
+            .unionByName(staged_chat.select("timestamp", F.lit(rooms_board).alias("board"),
+                                            F.col("room_key").alias("item")))
+            .unionByName(msgs.select("timestamp", F.lit(users_board).alias("board"),
+                                     F.col("snick").alias("item"))))
 
 
 def start_boards(staged_chat: DataFrame, staged_gift: DataFrame, dictionary: DataFrame, *, out: str,
                  checkpoint: str, k: int = chat.BOARD_SIZE, senders: int = gifts.SENDERS_PER_GIFT,
                  delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
-    """The nine board queries over staged (deduplicated, decoded) chat and gift streams."""
-
-    def pairs(board: str, key: str):
-        return lambda ranked, b: write_board(boards.ranked_board(ranked, board, key), out, board, b)
-
-    def window_pairs(board: str, key: str):
-        def publish(ranked: DataFrame, b: int) -> None:
-            newest = newest_window(ranked)
-            value = boards.pairs_value(newest, key, F.col("rank"))
-            row = newest.agg(value.alias("items"), F.max("window_end").alias("window_end")) \
-                .where(F.size("items") > 0) \
-                .select(F.to_json("items", boards.JSON_NULLS).alias("value"), "window_end")
-            write_board(row, out, board, b)
-        return publish
-
-    msgs = staged_chat.where("decoded")
-    words = msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
-    rooms = staged_chat.select("timestamp", F.col("room_key").alias("room"))
-    users = msgs.select("timestamp", F.col("snick").alias("nickname"))
-
-    def late(df: DataFrame) -> DataFrame:
-        return df.withWatermark("timestamp", delay)
+    """Four queries keep the nine boards over staged (deduplicated, decoded) streams.
 
+    One counts (board, item) pairs of the three all-time chat boards, one the same pairs
+    per sliding window, one gift events per room and name (both gift-count boards), and
+    one senders per gift name. Each writes all its boards in one partition overwrite.
+    """
+    all_time = board_items(staged_chat, (boards.WORDS, boards.ROOMS, boards.USERS))
+    windowed = board_items(staged_chat, (boards.WORDS_WINDOW, boards.ROOMS_WINDOW, boards.USERS_WINDOW)) \
+        .withWatermark("timestamp", delay)
     g_items = gifts.name_gifts(staged_gift.where("decoded"), bounded_broadcast(dictionary))
     room_gifts = g_items.groupBy("rid", "gift_name").agg(F.count(F.lit(1)).alias("n"))
-    totals = g_items.groupBy("gift_name").agg(F.count(F.lit(1)).alias("n"))
+
+    def gift_boards(counts: DataFrame, batch_id: int) -> None:
+        counts = counts.persist()
+        totals = counts.groupBy("gift_name").agg(F.sum("n").alias("n"))
+        rows = boards.gifts_by_room_board(gifts.nest_room_gifts(counts)).unionByName(boards.gift_totals_board(totals))
+        write_boards(rows, out, batch_id)
+        counts.unpersist()
+
     cp = checkpoint
     return [
-        start_window_top(late(words), "word", k=k, checkpoint=f"{cp}/words_window", trigger=trigger,
-                         publish=window_pairs(boards.WORDS_WINDOW, "word")),
-        start_all_time_top(words, "word", k=k, checkpoint=f"{cp}/words", trigger=trigger,
-                           publish=pairs(boards.WORDS, "word")),
-        start_window_top(late(rooms), "room", k=k, checkpoint=f"{cp}/rooms_window", trigger=trigger,
-                         publish=window_pairs(boards.ROOMS_WINDOW, "room")),
-        start_all_time_top(rooms, "room", k=k, checkpoint=f"{cp}/rooms", trigger=trigger,
-                           publish=pairs(boards.ROOMS, "room")),
-        start_window_top(late(users), "nickname", k=k, checkpoint=f"{cp}/users_window", trigger=trigger,
-                         publish=window_pairs(boards.USERS_WINDOW, "nickname")),
-        start_all_time_top(users, "nickname", k=k, checkpoint=f"{cp}/users", trigger=trigger,
-                           publish=pairs(boards.USERS, "nickname")),
-        start_complete(room_gifts, checkpoint=f"{cp}/gifts_by_room", trigger=trigger,
-                       publish=lambda b, i: write_board(
-                           boards.gifts_by_room_board(gifts.nest_room_gifts(b)), out, boards.GIFTS_BY_ROOM, i)),
+        start_all_time_top(all_time, "item", group="board", k=k, checkpoint=f"{cp}/chat", trigger=trigger,
+                           publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
+        start_window_top(windowed, "item", group="board", k=k, checkpoint=f"{cp}/chat_window", trigger=trigger,
+                         publish=lambda ranked, b: write_boards(pair_boards(newest_windows(ranked)), out, b)),
+        start_complete(room_gifts, checkpoint=f"{cp}/gifts", trigger=trigger, publish=gift_boards),
         start_all_time_top(g_items.withColumnRenamed("nickName", "sender"), "sender", k=senders,
                            group="gift_name", checkpoint=f"{cp}/gifts_by_gift", trigger=trigger,
-                           publish=lambda r, i: write_board(boards.gifts_by_gift_board(r), out,
-                                                            boards.GIFTS_BY_GIFT, i)),
-        start_complete(totals, checkpoint=f"{cp}/gift_totals", trigger=trigger,
-                       publish=lambda b, i: write_board(boards.gift_totals_board(b), out, boards.GIFT_TOTALS, i)),
+                           publish=lambda r, i: write_boards(boards.gifts_by_gift_board(r), out, i)),
     ]
 
 
@@ -176,7 +180,8 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
                       out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
                       senders: int = gifts.SENDERS_PER_GIFT,
                       delay: str = "0 seconds", dedupe_horizon: str | None = None,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
+                      trigger: dict | None = None, staged_files_per_trigger: int | None = None
+                      ) -> list[StreamingQuery]:
     """Keep the nine boards current in the snapshot table at ``out``.
 
     Two staging queries read the log, drop copies and decode every record once; nine board
@@ -195,7 +200,7 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
     if trigger and trigger.get("availableNow"):
         for q in staging:
             q.awaitTermination()
-    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path)
+    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path, staged_files_per_trigger)
     return staging + start_boards(staged_chat, staged_gift, dictionary, out=out, checkpoint=checkpoint, k=k,
                                   senders=senders, delay=delay, trigger=trigger)
 

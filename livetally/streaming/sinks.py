@@ -36,6 +36,21 @@ def write_current(df: DataFrame, path: str, batch_id: int) -> None:
         .write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}")
 
 
+def read_slot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The value written by batch ``batch_id`` (without its batch_id column)."""
+    return spark.read.parquet(f"{path}/slot={batch_id % 2}").drop("batch_id")
+
+
+def write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Overwrite only the partitions of ``path`` (by ``column``) that ``df`` has rows for.
+
+    Partitions without rows keep their earlier content; each write stages its files in a
+    folder of its own, so queries writing different partitions do not collide.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest stored value, with its batch_id; None if there is none.
 
