@@ -124,3 +124,13 @@ STAGED_GIFT = T.StructType([
     T.StructField("rid", T.IntegerType()),
     T.StructField("decoded", T.BooleanType()),
 ])
+
+GIFT_DICTIONARY = T.StructType([
+    T.StructField("redis_key", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("saved_at", T.TimestampType()),
+])
+
+SEGMENT_WORDS = T.StructType([T.StructField("word", T.StringType())])
+
+USER_LINES = T.StructType([T.StructField("line", T.StringType())])

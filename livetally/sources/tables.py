@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.schemas import ENVELOPE, SCHOOL, START_OFFSETS, STATION_RAW, USER
+from livetally.schemas import (ENVELOPE, GIFT_DICTIONARY, SCHOOL, SEGMENT_WORDS, START_OFFSETS, STATION_RAW, USER,
+                               USER_LINES)
 from livetally.sources.log import read_log
 
 LOG_TABLE = "topic_log"
@@ -14,6 +15,9 @@ _SCHEMAS = {
     "site_users": USER,
     "station_log": STATION_RAW,
     "replay_offsets": START_OFFSETS,
+    "gift_dictionary": GIFT_DICTIONARY,
+    "segment_words": SEGMENT_WORDS,
+    "user_lines": USER_LINES,
     LOG_TABLE: ENVELOPE,
 }
 

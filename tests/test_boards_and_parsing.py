@@ -278,3 +278,10 @@ def test_empty_table_then_insert_overwrite(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "x"), (2, "y")]
     again = warehouse.insert_overwrite(rows.limit(1), f"{db}.users")
     assert again.count() == 1
+
+
+def test_search_index_options():
+    from livetally.sources.search import search_index_options
+    # made-up cluster address
+    opts = search_index_options("es.example", "chat/messages", '{"query":{"match_all":{}}}')
+    assert opts["pushdown"] == "true" and opts["es.resource"] == "chat/messages" and opts["es.port"] == "9200"
