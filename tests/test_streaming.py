@@ -284,3 +284,32 @@ def test_station_stream_resumes_after_stop(spark, tmp_path, scratch):
     want = stations.station_speed(stations.parse_readings(batch_raw)[0], reset_clock=stations.DAILY_RESET)
     assert Counter((r.vehicle, r.read_at, r.position_m) for r in got.collect()) == \
         Counter((r.vehicle, r.read_at, r.position_m) for r in want.collect())
+
+
+def test_offset_audit_resumes_after_last_committed_batch(spark, tmp_path, scratch):
+    import os
+    src = f"{data_dir('sf0.001')}/topic_log.parquet"
+    folder = str(tmp_path / "ordered")
+    paths = split_log(src, folder, 4)
+    for p in paths[2:]:
+        os.rename(p, p + ".later")
+    from livetally.schemas import OFFSET_RANGE
+
+    def run():
+        run_until_done([sjobs.start_offset_audit(_stream(spark, folder, 1), out=f"{scratch}/audit",
+                                                 checkpoint=f"{scratch}/cp", trigger=FINITE)])
+
+    run()
+    for p in paths[2:]:
+        os.rename(p + ".later", p)
+    run()
+    audit = read_appended(spark, f"{scratch}/audit", OFFSET_RANGE).orderBy("batch_id").collect()
+    assert sorted({r.batch_id for r in audit}) == list(range(4))
+    per = {}
+    for r in audit:
+        per.setdefault((r.topic, r.partition), []).append(r)
+    for rows in per.values():
+        for a, b in zip(rows, rows[1:]):
+            assert a.until_offset <= b.from_offset
+    distinct = read_log(spark, src).select("topic", "partition", "offset").distinct().count()
+    assert sum(r.records for r in audit) == distinct
