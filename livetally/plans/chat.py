@@ -343,6 +343,9 @@ SELECT nickname, COUNT(*) AS n FROM senders GROUP BY nickname"""
 TOP_USERS_SQL = f"""WITH {_SENDERS_CTE}, counts AS (SELECT nickname, COUNT(*) AS n FROM senders GROUP BY nickname)
 {_top_sql("counts", "nickname")}"""
 
+SLIDING_SENDER_COUNTS_SQL = f"""WITH {_SENDERS_CTE}, {_sliding_sql("senders", "nickname")}
+SELECT window_end, nickname, n FROM sliding"""
+
 TOP_USERS_WINDOW_SQL = f"""WITH {_SENDERS_CTE}, {_sliding_sql("senders", "nickname")}
 {_top_window_sql("nickname")}"""
 

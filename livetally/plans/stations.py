@@ -133,3 +133,14 @@ def station_speed_sql(reset_clock: str | None = None) -> str:
 
 STATION_SPEED_SQL_PLAIN = station_speed_sql()
 STATION_SPEED_DAILY_RESET_SQL = station_speed_sql(DAILY_RESET)
+
+_READING_OK = """vehicle IS NOT NULL AND regexp_full_match(position, '[+-]?[0-9]+(\\.[0-9]+)?')
+    AND regexp_full_match(read_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(read_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
+
+STATION_READINGS_SQL = f"""SELECT vehicle, CAST(position AS DOUBLE) AS position_m,
+       CAST(strptime(read_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)::TIMESTAMPTZ AS read_at, arrived
+FROM station_log WHERE {_READING_OK}"""
+
+STATION_REJECTS_SQL = f"""SELECT vehicle, position, read_at, arrived FROM station_log
+WHERE NOT COALESCE({_READING_OK}, false)"""

@@ -372,3 +372,15 @@ def start_topic_inspect(spark: SparkSession, log: DataFrame, *, out: str, checkp
     writer = (texts.writeStream.outputMode("append").foreachBatch(show)
               .option("checkpointLocation", f"{checkpoint}/query"))
     return writer.trigger(**(trigger or INSPECT_TRIGGER)).start()
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------------------
+
+REPLAYED_RECORDS_SQL = """WITH starts AS (SELECT DISTINCT topic, "partition", "offset" AS start FROM replay_offsets)
+SELECT DISTINCT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp"
+FROM topic_log l LEFT JOIN starts s ON l.topic = s.topic AND l."partition" = s."partition"
+WHERE l.topic IN ('dy_danmu', 'dy_gift') AND (s.start IS NULL OR l."offset" >= s.start)"""
+
+INSPECTED_RECORDS_SQL = """SELECT DISTINCT decode(key) AS key, decode(value) AS value, topic,
+       CAST("partition" AS VARCHAR) AS "partition", CAST("offset" AS VARCHAR) AS "offset"
+FROM topic_log"""
