@@ -285,3 +285,20 @@ def test_search_index_options():
     # made-up cluster address
     opts = search_index_options("es.example", "chat/messages", '{"query":{"match_all":{}}}')
     assert opts["pushdown"] == "true" and opts["es.resource"] == "chat/messages" and opts["es.port"] == "9200"
+
+
+@pytest.mark.parametrize("board", ["rooms", "users"])
+def test_approx_rooms_and_users_within_bounds(spark, board):
+    path = f"{data_dir('odd')}/topic_log.parquet"
+    truth = bf.room_counts(path) if board == "rooms" else bf.sender_counts(path)
+    fn, key = (chat.top_rooms_approx, "room") if board == "rooms" else (chat.top_users_approx, "nickname")
+    eps = 0.01
+    total = sum(truth.values())
+    got = fn(_log(spark), eps=eps).collect()
+    assert len(got) == min(10, len(truth))
+    for r in got:
+        assert abs(r.n - truth[r[key]]) <= eps * total
+    tenth = sorted(truth.values(), reverse=True)[9]
+    returned = {r[key] for r in got}
+    assert all(item in returned for item, c in truth.items() if c > tenth + 2 * eps * total)
+    assert [(r[key], r.n) for r in fn(_log(spark), eps=0).collect()] == bf.top(truth, 10)
