@@ -302,3 +302,12 @@ def test_approx_rooms_and_users_within_bounds(spark, board):
     returned = {r[key] for r in got}
     assert all(item in returned for item, c in truth.items() if c > tenth + 2 * eps * total)
     assert [(r[key], r.n) for r in fn(_log(spark), eps=0).collect()] == bf.top(truth, 10)
+
+
+def test_command_line_lists_every_job(capsys):
+    from livetally.__main__ import job_names, main
+    names = job_names()
+    assert {"top_words", "live_boards_job", "station_speed_job", "board_snapshots"} <= set(names)
+    assert "run_database" not in names
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == names
