@@ -1,4 +1,4 @@
-"""Run one job over a folder of stored tables: ``spark-submit -m livetally <job> <folder>``.
+"""Run one job over a folder of stored tables: ``python -m livetally <job> <folder>``.
 
 The result is shown (``--show``) and/or written as Parquet (``--out``, a new folder).
 ``--list`` prints the job names.
