@@ -100,6 +100,7 @@ def test_longest_match_segmentation():
 
 
 def test_dictionary_tokens(spark):
+    # made-up word list and chat messages
     dictionary = spark.createDataFrame([(" 主播 ",), ("火箭",), ("超级火箭",), ("",), ("火箭",)], "word string")
     seg = segment_column(spark, dictionary)
     df = spark.createDataFrame([("主播送了超级火箭 GO 666 Nice nice",), (None,), ("abc中文def",)], "content string")
@@ -110,6 +111,7 @@ def test_dictionary_tokens(spark):
 
 
 def test_dictionary_tokens_without_dictionary_split_only_scripts(spark):
+    # a made-up chat message and an empty word list
     empty = spark.createDataFrame([], "word string")
     seg = segment_column(spark, empty)
     df = spark.createDataFrame([("abc中文字def 超级火箭",)], "content string")

@@ -92,6 +92,7 @@ def test_top_windows_are_cut_per_window(spark):
 
 
 def test_tokens_follow_rules(spark):
+    # made-up chat messages
     df = spark.createDataFrame([
         Row(partition=0, offset=1, content="主播送了超级火箭 GO 666 Nice nice"),
         Row(partition=0, offset=2, content=None),

@@ -1,4 +1,7 @@
-"""Idempotent micro-batch outputs: replays rewrite, empty boards keep their value."""
+"""Idempotent micro-batch outputs: replays rewrite, empty boards keep their value.
+
+All rows here are made up for the tests.
+"""
 
 from pyspark.sql import types as T
 
