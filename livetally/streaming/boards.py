@@ -85,12 +85,14 @@ def start_all_time_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
 
 def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
                      publish: Callable[[DataFrame, int], None], ts_col: str = "timestamp",
-                     group: str | None = None, trigger: dict | None = None,
+                     group: str | None = None, newest_only: bool = False, trigger: dict | None = None,
                      name: str | None = None) -> StreamingQuery:
     """Rank every closed sliding window (per ``group`` if given).
 
-    ``publish(ranked, batch_id)`` gets window_end, [group,] rank, key, n. ``items`` must
-    carry an event-time watermark on ``ts_col`` (see ``distinct_stream``).
+    ``publish(ranked, batch_id)`` gets window_end, [group,] rank, key, n. With
+    ``newest_only`` only the newest window closed in each micro-batch (per group) is
+    ranked, which is all a current board shows. ``items`` must carry an event-time
+    watermark on ``ts_col`` (see ``distinct_stream``).
     """
     groups = [group] if group else []
     counts = (items
@@ -99,6 +101,11 @@ def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
               .select(F.col("w.end").alias("window_end"), *groups, key, "n"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
+        if newest_only:
+            newest = batch.groupBy(*groups).agg(F.max("window_end").alias("newest"))
+            cond = F.col("window_end") == F.col("newest")
+            batch = (batch.join(F.broadcast(newest), groups).where(cond) if groups
+                     else batch.join(F.broadcast(newest), cond)).drop("newest")
         publish(top_n_per_group(batch, ["window_end", *groups], key, "n", k), batch_id)
 
     writer = (counts.writeStream.outputMode("append").foreachBatch(rank)

@@ -83,12 +83,6 @@ def read_boards(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("board", "value", "window_end", "batch_id")
 
 
-def newest_windows(ranked: DataFrame) -> DataFrame:
-    """Per board, the rows of its newest window present in ``ranked``."""
-    newest = ranked.groupBy("board").agg(F.max("window_end").alias("newest"))
-    return ranked.join(F.broadcast(newest), "board").where(F.col("window_end") == F.col("newest")).drop("newest")
-
-
 def pair_boards(ranked: DataFrame) -> DataFrame:
     """Board rows ``[{"_1": item, "_2": n}]`` from ranked (board, rank, item, n[, window_end]) rows."""
     we = F.max("window_end") if "window_end" in ranked.columns else F.lit(None).cast("timestamp")
@@ -168,7 +162,7 @@ def start_boards(staged_chat: DataFrame, staged_gift: DataFrame, dictionary: Dat
         start_all_time_top(all_time, "item", group="board", k=k, checkpoint=f"{cp}/chat", trigger=trigger,
                            publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
         start_window_top(windowed, "item", group="board", k=k, checkpoint=f"{cp}/chat_window", trigger=trigger,
-                         publish=lambda ranked, b: write_boards(pair_boards(newest_windows(ranked)), out, b)),
+                         newest_only=True, publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
         start_complete(room_gifts, checkpoint=f"{cp}/gifts", trigger=trigger, publish=gift_boards),
         start_all_time_top(g_items.withColumnRenamed("nickName", "sender"), "sender", k=senders,
                            group="gift_name", checkpoint=f"{cp}/gifts_by_gift", trigger=trigger,

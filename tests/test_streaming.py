@@ -313,3 +313,19 @@ def test_offset_audit_resumes_after_last_committed_batch(spark, tmp_path, scratc
             assert a.until_offset <= b.from_offset
     distinct = read_log(spark, src).select("topic", "partition", "offset").distinct().count()
     assert sum(r.records for r in audit) == distinct
+
+
+def test_live_window_boards_equal_batch_without_late_records(spark, tmp_path, scratch):
+    # one micro-batch: the watermark moves only between batches, so no record is late here
+    import json
+    src = f"{data_dir('sf0.001')}/topic_log.parquet"
+    folder = str(tmp_path / "one")
+    split_log(src, folder, 1)
+    stored = read_table(spark, data_dir("sf0.001"), "gift_dictionary")
+    run_until_done(sjobs.start_live_boards(spark, _stream(spark, folder), stored, out=f"{scratch}/b",
+                                           checkpoint=f"{scratch}/cp", trigger=FINITE))
+    live = {r.board: r for r in sjobs.read_boards(spark, f"{scratch}/b").collect()}
+    batch = {r.board: r for r in boards.board_snapshots(read_log(spark, src), stored).collect()}
+    for name in (boards.WORDS_WINDOW, boards.ROOMS_WINDOW, boards.USERS_WINDOW):
+        assert live[name].window_end == batch[name].window_end, name
+        assert json.loads(live[name].value) == json.loads(batch[name].value), name
