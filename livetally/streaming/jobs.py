@@ -178,9 +178,11 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
                       ) -> list[StreamingQuery]:
     """Keep the nine boards current in the snapshot table at ``out``.
 
-    Two staging queries read the log, drop copies and decode every record once; nine board
-    queries read the staged tables, each with its own state under ``checkpoint``. Every
-    refresh overwrites a board's row, and an empty result keeps the previous value.
+    Two staging queries read the log, drop copies and decode every record once; four board
+    queries (``start_boards``) read the staged tables, each with its own state under
+    ``checkpoint``. Every refresh overwrites the rows of the boards it has, and an empty
+    board keeps its previous value. ``staged_files_per_trigger`` caps how many staged
+    files a board refresh takes.
     Windows close ``delay`` behind the newest record; record ids leave the dedup state
     ``dedupe_horizon`` after them if it is given (see ``distinct_stream``). With a finite
     trigger (``availableNow``) staging completes before the boards start.
