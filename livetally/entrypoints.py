@@ -271,7 +271,21 @@ WATERMARK_DELAY = "0 seconds"
 LOG_FILES = "topic_log*.parquet"
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def _use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed to the
+    shared folder) unless the session already names a state store other than the default
+    in-memory one. Every job here starts from a fresh checkpoint, so the choice is free."""
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    _use_rocksdb_state(spark)
     return read_log_stream(spark, folder, file_glob=LOG_FILES)
 
 
@@ -405,6 +419,7 @@ def topic_inspect_job(spark: SparkSession, folder: str) -> DataFrame:
 def station_speed_job(spark: SparkSession, folder: str) -> DataFrame:
     out, quarantine = new_scratch_dir(spark, "speeds"), new_scratch_dir(spark, "speed-rejects")
     cp = new_scratch_dir(spark, "speeds-checkpoint")
+    _use_rocksdb_state(spark)
     raw = (spark.readStream.schema(STATION_RAW).option("pathGlobFilter", "station_log*.parquet")
            .parquet(folder))
     _finish(start_station_speed(raw, out=out, quarantine=quarantine, checkpoint=cp, trigger=FINITE))
