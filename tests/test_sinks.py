@@ -42,3 +42,18 @@ def test_empty_board_keeps_previous_value(spark, scratch):
     write_boards(spark.createDataFrame([("b", "[3]", None)], schema), out, 2)
     got = {r.board: (r.value, r.batch_id) for r in read_boards(spark, out).collect()}
     assert got == {"a": ("[1]", 0), "b": ("[3]", 2)}
+
+
+def test_streaming_jobs_keep_a_chosen_state_store(spark):
+    from livetally import entrypoints
+    key = entrypoints.STATE_STORE_CONF
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, entrypoints.DEFAULT_STATE_STORE)
+        entrypoints._use_rocksdb_state(spark)
+        assert spark.conf.get(key) == entrypoints.ROCKSDB_STATE_STORE
+        spark.conf.set(key, "example.CustomStateStoreProvider")
+        entrypoints._use_rocksdb_state(spark)
+        assert spark.conf.get(key) == "example.CustomStateStoreProvider"
+    finally:
+        spark.conf.set(key, before or entrypoints.DEFAULT_STATE_STORE)
