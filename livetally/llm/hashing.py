@@ -2,7 +2,7 @@
 
 A word's hash is a polynomial in its bytes modulo 2**64, mixed at the end. Numpy finds the
 words of a whole buffer and hashes them without a Python loop, so a task spends a few
-nanoseconds per byte. ASCII capitals count as small letters.
+nanoseconds per byte.
 """
 
 from __future__ import annotations
@@ -34,10 +34,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Splits UTF-8 text into words at ``separators`` (ASCII bytes) and hashes each word."""
+    """Splits UTF-8 text into words at ``separators`` (ASCII bytes) and hashes each word.
 
-    def __init__(self, separators: bytes):
-        self._values = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+    With ``fold_case`` the letters A-Z count as a-z.
+    """
+
+    def __init__(self, separators: bytes, fold_case: bool = True):
+        self._values = mix(np.arange(1, 257, dtype=np.uint64))
+        if fold_case:
+            self._values = self._values[_LOWER]
         self._values |= np.uint64(1)  # so no byte of a word counts as zero
         self._values[list(separators)] = 0
         self._cut = re.compile(b"[" + re.escape(separators) + b"]")
@@ -66,9 +71,9 @@ class WordHasher:
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
-def white_space_words() -> WordHasher:
+def white_space_words(fold_case: bool = True) -> WordHasher:
     """Words are runs of anything but space, tab, line and page breaks."""
-    return WordHasher(b"\t\n\v\f\r ")
+    return WordHasher(b"\t\n\v\f\r ", fold_case)
 
 
 def letter_digit_words() -> WordHasher:

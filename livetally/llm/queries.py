@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.llm import decontamination, language, line_dedup, mixing, near_duplicates
+from livetally.llm import (decontamination, language, language_model, line_dedup, mixing, near_duplicates, page_text,
+                           quality_rules, surrogates, weak_labels)
 from livetally.llm.rows import packed, read, small_enough, written
 from livetally.session import new_scratch_dir
 
@@ -57,3 +58,43 @@ def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                           F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
                           decontamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept; good, non-toxic labelled documents are the trusted ones."""
+    docs = read(spark, folder, "documents")
+    trusted = read(spark, folder, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("of")).distinct()
+    labelled = docs.select("doc_id", "text").join(small_enough(trusted), F.col("doc_id") == F.col("of"), "left")
+    ratio = quality_rules.learn_ratio(labelled.withColumn("trusted", F.col("of").isNotNull()), "trusted")
+    found = docs.select("doc_id", quality_rules.measures(F.col("text"), ratio).alias("m")).select("doc_id", "m.*")
+    failed = quality_rules.fails_rules(F.col("n_words"), F.col("n_repeat_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                        (~failed & (F.col("ratio") >= quality_rules.MIN_RATIO)).alias("kept"), "ratio")
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learnt from six of seven folds."""
+    docs = read(spark, folder, "documents")
+    learnt = F.coalesce(fold("doc_id", 7) != 2, F.lit(True))
+    scores = language_model.score_texts(docs.select("doc_id", "text", learnt.alias("learnt")), "learnt")
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by a scorer that learns from heuristic labellers alone."""
+    docs = read(spark, folder, "documents")
+    score = weak_labels.quality(F.col("text"), weak_labels.learn_quality(docs))
+    return docs.select("doc_id", score.alias("score")).select("doc_id", (F.col("score") >= weak_labels.MIN_QUALITY).alias("kept"), "score")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    texts = page_text.extract_text(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced; the setting ``spark.livetally.surrogateKey`` is the secret."""
+    secret = spark.conf.get("spark.livetally.surrogateKey", "livetally")
+    replaced = surrogates.replace_entities(read(spark, folder, "documents"), secret.encode())
+    return replaced.select("row.doc_id", "text", "n_replaced")

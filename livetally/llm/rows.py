@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest side, in rows of a few numbers each, that is sent whole to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
