@@ -132,7 +132,7 @@ def train(docs: DataFrame) -> np.ndarray:
 
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == round_no).select("text", "good")
         results = part.mapInPandas(learn, "weights array<double>, n double")
-        mean = results.groupBy(F.lit(0)).agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("weights")).first()
+        mean = results.groupBy(F.lit("all").alias("tasks")).agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("weights")).first()
         if mean:
             weights = mean.weights.toArray()
     return weights
