@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from livetally.plans import boards, chat, gifts, stations, warehouse
 from livetally.plans.records import merge_records, read_records
 from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
-from livetally.session import new_scratch_dir
+from livetally.session import new_scratch_dir, use_rocksdb_state
 from livetally.sinks.topic import as_messages, publish_folder
 from livetally.sources.log import read_log_stream
 from livetally.sources.tables import read_table, table_path
@@ -35,6 +35,13 @@ def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "gift_dictionary")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table ``name`` in the scratch folder and read back."""
+    path = new_scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # --- chat ---------------------------------------------------------------------------
 
 def chat_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +49,7 @@ def chat_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return chat.chat_decode_rejects(_log(spark, folder))
+    return _stored(chat.chat_decode_rejects(_log(spark, folder)), "chat-quarantine")
 
 
 def chat_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +100,10 @@ def top_rooms_window(spark: SparkSession, folder: str) -> DataFrame:
     return chat.top_rooms_window(_log(spark, folder))
 
 
+def room_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return chat.room_activity_sessions(_log(spark, folder))
+
+
 def sender_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.sender_message_counts(_log(spark, folder))
 
@@ -124,7 +135,7 @@ def gift_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gift_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return gifts.gift_decode_rejects(_log(spark, folder))
+    return _stored(gifts.gift_decode_rejects(_log(spark, folder)), "gift-quarantine")
 
 
 def gift_dictionary_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,21 +282,8 @@ WATERMARK_DELAY = "0 seconds"
 LOG_FILES = "topic_log*.parquet"
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
-
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed to the
-    shared folder) unless the session already names a state store other than the default
-    in-memory one. Every job here starts from a fresh checkpoint, so the choice is free."""
-    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-
-
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     return read_log_stream(spark, folder, file_glob=LOG_FILES)
 
 
@@ -348,6 +346,16 @@ def stream_top_users_window(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_window(spark, folder, sjobs.sender_items, "nickname")
 
 
+def stream_top_senders_window(spark: SparkSession, folder: str) -> DataFrame:
+    out, cp = new_scratch_dir(spark, "senders-window"), new_scratch_dir(spark, "senders-window-checkpoint")
+    names = sjobs.dictionary_snapshot(spark, _dictionary(spark, folder), f"{cp}/dictionary")
+    items = sjobs.gift_items(_log_stream(spark, folder), names, delay=WATERMARK_DELAY).withColumnRenamed("nickName", "sender")
+    _finish(sjobs.start_top_window(items, "sender", group="gift_name", k=gifts.SENDERS_PER_GIFT, out=out, checkpoint=cp, trigger=FINITE))
+    schema = StructType([StructField("window_end", TimestampType()), StructField("gift_name", StringType()),
+                         StructField("rank", IntegerType()), StructField("sender", StringType()), StructField("n", LongType())])
+    return read_appended(spark, out, schema)
+
+
 def stream_sliding_room_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = new_scratch_dir(spark, "sliding"), new_scratch_dir(spark, "sliding-checkpoint")
     _finish(sjobs.start_sliding_counts(sjobs.room_items(_log_stream(spark, folder), delay=WATERMARK_DELAY), "room",
@@ -419,7 +427,7 @@ def topic_inspect_job(spark: SparkSession, folder: str) -> DataFrame:
 def station_speed_job(spark: SparkSession, folder: str) -> DataFrame:
     out, quarantine = new_scratch_dir(spark, "speeds"), new_scratch_dir(spark, "speed-rejects")
     cp = new_scratch_dir(spark, "speeds-checkpoint")
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     raw = (spark.readStream.schema(STATION_RAW).option("pathGlobFilter", "station_log*.parquet")
            .parquet(folder))
     _finish(start_station_speed(raw, out=out, quarantine=quarantine, checkpoint=cp, trigger=FINITE))

@@ -51,11 +51,15 @@ def _summary_schema(key_type: T.DataType) -> T.StructType:
 
 
 def _reduce(counter: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep ``capacity`` items.
+
+    Items that tie with the cut stay at 0 while there is room, so equal counts leave no gap.
+    """
     if len(counter) <= capacity:
         return counter
-    cut = sorted(counter.values(), reverse=True)[capacity]
-    return Counter({k: v - cut for k, v in counter.items() if v > cut})
+    largest = counter.most_common(capacity + 1)
+    cut = largest[-1][1]
+    return Counter({k: v - cut for k, v in largest[:-1]})
 
 
 def frequent_items(items: DataFrame, key_col: str, eps: float) -> DataFrame:

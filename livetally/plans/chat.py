@@ -7,7 +7,7 @@ at-least-once archive count once; payload retries at new offsets count again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from livetally.functions.decode import CHAT_SPEC, decode_json
@@ -136,6 +136,36 @@ def room_message_counts(log: DataFrame) -> DataFrame:
     return count_by(_rooms(log), ["room"])
 
 
+def room_activity_sessions(log: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Bursts of chat per room: room, session_start, session_end, n.
+
+    A message belongs to the burst of the one before it if it follows by less than
+    ``gap_seconds``. Bursts are first found inside each hour, so a busy room is spread over many
+    tasks, and then joined across hours, where only one row per burst is left.
+    """
+    hourly = _rooms(log, with_time=True).select("room", F.date_trunc("hour", "timestamp").alias("hour"),
+                                                F.col("timestamp").alias("first"), F.col("timestamp").alias("last"), F.lit(1).alias("n"))
+    bursts = _joined_bursts(hourly, ["room", "hour"], gap_seconds)
+    return _joined_bursts(bursts, ["room"], gap_seconds).select(
+        "room", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "n")
+
+
+def _joined_bursts(bursts: DataFrame, within: list[str], gap_seconds: int) -> DataFrame:
+    """Bursts (first, last, n) joined where less than the gap lies between them."""
+    order = Window.partitionBy(*within).orderBy("first", "last")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) >= gap_seconds * 1_000_000
+    numbered = bursts.withColumn("opens", F.coalesce(quiet, F.lit(True)).cast("long")).withColumn("burst", F.sum("opens").over(order))
+    return numbered.groupBy(*within, "burst").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
+ROOM_ACTIVITY_SESSIONS_SQL = """WITH messages AS (
+  SELECT DISTINCT "partition", "offset", decode(key) AS room, "timestamp" AS t FROM topic_log WHERE topic = 'dy_danmu'),
+marked AS (
+  SELECT room, t, CASE WHEN t - lag(t) OVER (PARTITION BY room ORDER BY t) < INTERVAL 60 SECOND THEN 0 ELSE 1 END AS opens FROM messages),
+numbered AS (SELECT room, t, sum(opens) OVER (PARTITION BY room ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM marked)
+SELECT room, min(t) AS session_start, max(t) AS session_end, count(*) AS n FROM numbered GROUP BY room, burst"""
+
+
 def top_rooms(log: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The k rooms with the most chat records: rank, room, n."""
     return top_k(room_message_counts(log), "room", "n", k)

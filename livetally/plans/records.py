@@ -1,16 +1,14 @@
 """The record table: each log record exactly once, kept by insert-only merges.
 
 The table is a Parquet folder partitioned by topic and sorted by (partition, offset)
-inside each file, so a merge reads back only the files whose offset statistics overlap
-the offsets being merged. Without a lakehouse MERGE, an insert-only merge is an anti-join
+inside each file, so a merge reads back only the row groups whose offset statistics overlap
+the range of offsets being merged: one range, however many log partitions there are. Without a lakehouse MERGE, an insert-only merge is an anti-join
 against the target followed by an append; Spark's commit protocol makes each append
 all-or-nothing, and a repeated merge finds every key present and appends nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +17,6 @@ from pyspark.sql import functions as F
 from livetally.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from livetally.sources.log import RECORD_KEY, distinct_records
 
-# Up to this many (topic, partition) offset ranges are pushed into the target scan.
-MAX_PUSHED_RANGES = 10_000
-
 
 def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     """The record table at ``path`` with the envelope columns, or None if there is none yet."""
@@ -32,13 +27,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     return df.select(*ENVELOPE_COLUMNS)
 
 
-def _offset_ranges(batch: DataFrame):
-    """Per (topic, partition) the least and greatest offset of ``batch`` (bounded by partitions)."""
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    rows = ranges.limit(MAX_PUSHED_RANGES + 1).collect()
-    return None if len(rows) > MAX_PUSHED_RANGES else rows
-
-
 def merge_records(spark: SparkSession, source: DataFrame, target_path: str) -> None:
     """Insert the records of ``source`` whose (topic, partition, offset) the target lacks.
 
@@ -48,17 +36,13 @@ def merge_records(spark: SparkSession, source: DataFrame, target_path: str) -> N
     new = distinct_records(source.select(*ENVELOPE_COLUMNS))
     existing = read_records(spark, target_path)
     if existing is not None:
-        # the input is read once: kept (memory, then disk) for the ranges and the insert
+        # the input is read once: kept (memory, then disk) for its offset range and the insert
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        ranges = _offset_ranges(new)
-        if ranges is not None:
-            if not ranges:
-                new.unpersist()
-                return
-            cond = reduce(lambda a, b: a | b, [
-                (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                & F.col("offset").between(r["lo"], r["hi"]) for r in ranges])
-            existing = existing.where(cond)
+        low, high = new.agg(F.min("offset"), F.max("offset")).first()
+        if low is None:
+            new.unpersist()
+            return
+        existing = existing.where(F.col("offset").between(low, high))
         inserts = new.join(existing.select(*RECORD_KEY), RECORD_KEY, "left_anti")
     else:
         inserts = new

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, nothing else.
-POSITION_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+POSITION_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Reading time as yyyy-MM-dd HH:mm:ss (24-hour clock), read as UTC.
-READ_AT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+READ_AT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 RAW_COLUMNS = ["vehicle", "position", "read_at", "arrived"]
 DAILY_RESET = "11:32"
 BUCKET_SECONDS = 3600

@@ -20,7 +20,7 @@ from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC, STAGED_CHAT, STAGED_GIFT
 from livetally.sources.log import key_text, on_topics
 from livetally.streaming.boards import (distinct_stream, start_all_time_top, start_complete,
                                         start_window_counts, start_window_top)
-from livetally.session import ensure_folder
+from livetally.session import ensure_folder, use_rocksdb_state
 from livetally.streaming.sinks import append_batch, write_current, write_partitions
 
 PREVIEW_ROWS = 10
@@ -60,10 +60,17 @@ def dictionary_snapshot(spark: SparkSession, stored_dictionary: DataFrame, path:
     return spark.read.parquet(path)
 
 
-def gift_items(log: DataFrame, dictionary: DataFrame, *, horizon: str | None = None) -> DataFrame:
-    """Decodable gift events of the stream, each record once, named from ``dictionary``."""
-    recs = distinct_stream(on_topics(log, GIFT_TOPIC), horizon=horizon)
-    events = gifts.decode_gifts(recs).where("decoded")
+def gift_items(log: DataFrame, dictionary: DataFrame, *, delay: str | None = None,
+               horizon: str | None = None) -> DataFrame:
+    """Decodable gift events of the stream, each record once, named from ``dictionary``.
+
+    With ``delay`` the watermark follows the gift events themselves.
+    """
+    recs = on_topics(log, GIFT_TOPIC)
+    if delay is None:
+        events = gifts.decode_gifts(distinct_stream(recs, horizon=horizon)).where("decoded")
+    else:
+        events = distinct_stream(gifts.decode_gifts(recs).where("decoded").withColumn("topic", F.lit(GIFT_TOPIC)), delay=delay)
     return gifts.name_gifts(events, bounded_broadcast(dictionary))
 
 
@@ -114,13 +121,13 @@ def start_log_staging(log: DataFrame, *, chat_path: str, gift_path: str, checkpo
                                        ("gift", gift_rows, STAGED_GIFT_COLUMNS, gift_path))]
 
 
-def staged_streams(spark: SparkSession, chat_path: str, gift_path: str,
-                   files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Streams over the staged chat and gift tables written by ``start_log_staging``."""
-    reader = spark.readStream
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return (reader.schema(STAGED_CHAT).parquet(chat_path), reader.schema(STAGED_GIFT).parquet(gift_path))
+def staged_streams(spark: SparkSession, chat_path: str, gift_path: str) -> tuple[DataFrame, DataFrame]:
+    """Streams over the staged chat and gift tables written by ``start_log_staging``.
+
+    They take every staged batch whole: the files of one batch cover the same time, so a batch
+    spread over several refreshes would move the watermark past records still to come.
+    """
+    return (spark.readStream.schema(STAGED_CHAT).parquet(chat_path), spark.readStream.schema(STAGED_GIFT).parquet(gift_path))
 
 
 def board_items(staged_chat: DataFrame, names: tuple[str, str, str]) -> DataFrame:
@@ -174,19 +181,18 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
                       out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
                       senders: int = gifts.SENDERS_PER_GIFT,
                       delay: str = "0 seconds", dedupe_horizon: str | None = None,
-                      trigger: dict | None = None, staged_files_per_trigger: int | None = None
-                      ) -> list[StreamingQuery]:
+                      trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the nine boards current in the snapshot table at ``out``.
 
     Two staging queries read the log, drop copies and decode every record once; four board
     queries (``start_boards``) read the staged tables, each with its own state under
     ``checkpoint``. Every refresh overwrites the rows of the boards it has, and an empty
-    board keeps its previous value. ``staged_files_per_trigger`` caps how many staged
-    files a board refresh takes.
+    board keeps its previous value. To limit what a refresh takes, limit the log source.
     Windows close ``delay`` behind the newest record; record ids leave the dedup state
     ``dedupe_horizon`` after them if it is given (see ``distinct_stream``). With a finite
     trigger (``availableNow``) staging completes before the boards start.
     """
+    use_rocksdb_state(spark)
     dictionary = dictionary_snapshot(spark, stored_dictionary, f"{checkpoint}/dictionary")
     chat_path, gift_path = f"{checkpoint}/staged_chat", f"{checkpoint}/staged_gift"
     for path in (chat_path, gift_path):
@@ -196,7 +202,7 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
     if trigger and trigger.get("availableNow"):
         for q in staging:
             q.awaitTermination()
-    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path, staged_files_per_trigger)
+    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path)
     return staging + start_boards(staged_chat, staged_gift, dictionary, out=out, checkpoint=checkpoint, k=k,
                                   senders=senders, delay=delay, trigger=trigger)
 
@@ -211,9 +217,9 @@ def start_top(items: DataFrame, key: str, *, out: str, checkpoint: str, k: int =
 
 
 def start_top_window(items: DataFrame, key: str, *, out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Top k of every closed window of watermarked ``items``, appended to ``out`` once per window."""
-    return start_window_top(items, key, k=k, checkpoint=checkpoint, trigger=trigger,
+                     group: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Top k (per group) of every closed window of watermarked ``items``, appended to ``out`` once per window."""
+    return start_window_top(items, key, k=k, group=group, checkpoint=checkpoint, trigger=trigger,
                             publish=lambda ranked, b: append_batch(ranked, out, b))
 
 

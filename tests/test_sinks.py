@@ -45,15 +45,15 @@ def test_empty_board_keeps_previous_value(spark, scratch):
 
 
 def test_streaming_jobs_keep_a_chosen_state_store(spark):
-    from livetally import entrypoints
-    key = entrypoints.STATE_STORE_CONF
+    from livetally import session
+    key = session.STATE_STORE_CONF
     before = spark.conf.get(key, None)
     try:
-        spark.conf.set(key, entrypoints.DEFAULT_STATE_STORE)
-        entrypoints._use_rocksdb_state(spark)
-        assert spark.conf.get(key) == entrypoints.ROCKSDB_STATE_STORE
+        spark.conf.set(key, session.DEFAULT_STATE_STORE)
+        session.use_rocksdb_state(spark)
+        assert spark.conf.get(key) == session.ROCKSDB_STATE_STORE
         spark.conf.set(key, "example.CustomStateStoreProvider")
-        entrypoints._use_rocksdb_state(spark)
+        session.use_rocksdb_state(spark)
         assert spark.conf.get(key) == "example.CustomStateStoreProvider"
     finally:
-        spark.conf.set(key, before or entrypoints.DEFAULT_STATE_STORE)
+        spark.conf.set(key, before or session.DEFAULT_STATE_STORE)

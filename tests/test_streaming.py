@@ -29,6 +29,7 @@ def split_log(src: str, dest: str, parts: int) -> list[str]:
     for i in range(parts):
         path = f"{dest}/topic_log-{i:03d}.parquet"
         pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # file streams read in this order
         paths.append(path)
     return paths
 
