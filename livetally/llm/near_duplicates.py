@@ -118,7 +118,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     links = fingerprint_links(marked.select("fingerprint").distinct(), max_bits)
     roots = connected_components(links, folder)
     grouped = marked.join(roots, marked.fingerprint == roots.node, "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    first = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # written down, so that the join deals both sides anew and can split a very large group
+    first = written(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), f"{folder}/first")
     return grouped.join(first, "root").select("doc_id", "fingerprint", "component_id", "key", "root")
 
 
