@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ from livetally.llm.hashing import mix
 
 FEATURES = 1 << 14
 ROUNDS = 3
+# Parts in which the weights are averaged, so that several tasks share the work.
+SLICES = 32
 STEP = 0.5
 SCALE = 20.0
 BATCH_DOCS = 128
@@ -32,13 +34,16 @@ MIN_WORDS = 20
 MIN_QUALITY = 0.3
 
 # Frequent words of English, German, French and Spanish prose.
-FUNCTION_WORDS = frozenset("""
+FUNCTION_WORDS = frozenset(b"""
     a and are as at be by for from in is it of on that the this to was with
     auf das dem den der des die ein eine im ist mit nicht sich und von zu
     dans elle et la le les pas pour qui sur un une
     al como con del el en los las no para por que se su y
 """.split())
-_SYMBOLS = "#*$%&|<>"
+_SYMBOLS = b"#*$%&|<>"
+_MARKS = b".,;:!?" + _SYMBOLS
+_CAPITALS = bytes(range(65, 91))
+_CLOSING = re.compile(rb"[.,;:](?=\s|$)")
 
 
 def label(text: str | None) -> str:
@@ -48,16 +53,16 @@ def label(text: str | None) -> str:
     few different words, and function words in clauses of usual length. Only the last one can
     say good. Texts under ``MIN_WORDS`` words get no votes.
     """
-    words = (text or "").split()
-    if len(words) < MIN_WORDS:
+    data = (text or "").encode()
+    n = len(data.split())
+    if n < MIN_WORDS:
         return "??????"
-    n, size = len(words), sum(map(len, words))
-    plain = [w.strip(".,;:!?" + _SYMBOLS).lower() for w in words]
-    bad = (sum(map(text.count, _SYMBOLS)) > 0.03 * size, len(re.findall("[A-Z]", text)) > 0.4 * size,
-           sum(a == b for a, b in pairwise(plain)) > 0.2 * n, text.count("!") > 0.3 * n,
-           len(set(plain)) < 2 * n ** 0.5)
-    function = sum(w in FUNCTION_WORDS for w in plain) / n
-    closing = sum(w[-1] in ".,;:" for w in words) / n
+    size = len(data) - n
+    plain = data.lower().translate(None, _MARKS).split()
+    bad = (len(data) - len(data.translate(None, _SYMBOLS)) > 0.03 * size, len(data) - len(data.translate(None, _CAPITALS)) > 0.4 * size,
+           sum(map(eq, plain, plain[1:])) > 0.2 * n, data.count(b"!") > 0.3 * n, len(set(plain)) < 2 * n ** 0.5)
+    function = sum(map(FUNCTION_WORDS.__contains__, plain)) / n
+    closing = len(_CLOSING.findall(data)) / n
     usual = "-" if function < 0.02 else "+" if function > 0.1 and 0.05 < closing < 0.3 else "?"
     return "".join("-" if x else "?" for x in bad) + usual
 
@@ -128,13 +133,14 @@ def train(docs: DataFrame) -> np.ndarray:
                     now += STEP * slope / np.sqrt(slopes)
                     n += len(part)
             if n:
-                yield pd.DataFrame({"weights": [now], "n": [float(n)]})
+                parts = np.array_split(now, SLICES)
+                yield pd.DataFrame({"slice": range(SLICES), "weights": parts, "n": float(n)})
 
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == round_no).select("text", "good")
-        results = part.mapInPandas(learn, "weights array<double>, n double")
-        mean = results.groupBy(F.lit("all").alias("tasks")).agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("weights")).first()
+        results = part.mapInPandas(learn, "slice int, weights array<double>, n double")
+        mean = results.groupBy("slice").agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("weights")).orderBy("slice").collect()
         if mean:
-            weights = mean.weights.toArray()
+            weights = np.concatenate([row.weights.toArray() for row in mean])
     return weights
 
 
