@@ -75,7 +75,7 @@ def with_drops(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = Fal
     """Columns ``row`` (the whole row of ``docs``) and ``drops``, null if the document keeps all lines."""
     bitmaps = written(repeated_lines(docs, min_docs, keep_first), new_scratch_dir(docs.sparkSession, "line-bitmaps"))
     # Many documents lose a line, so the bitmaps grow with them and are never sent whole.
-    return packed(docs).join(bitmaps, "key", "left").select("row", "drops")
+    return packed(docs).join(bitmaps.hint("shuffle_hash"), "key", "left").select("row", "drops")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
