@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from livetally.plans import boards, chat, gifts, stations, warehouse
+from livetally.plans import accounts, boards, chat, gifts, rooms, stations, warehouse
 from livetally.plans.records import merge_records, read_records
 from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
 from livetally.session import new_scratch_dir, use_rocksdb_state
@@ -166,6 +166,10 @@ def gift_totals(spark: SparkSession, folder: str) -> DataFrame:
     return gifts.gift_totals(_log(spark, folder), _dictionary(spark, folder))
 
 
+def gift_chat_response(spark: SparkSession, folder: str) -> DataFrame:
+    return rooms.gift_chat_response(_log(spark, folder), _dictionary(spark, folder))
+
+
 # --- boards ---------------------------------------------------------------------------
 
 def board_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +200,20 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, out)
 
 
+def room_daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every day of the log into a new table of daily room totals; read it back."""
+    table = new_scratch_dir(spark, "room-days")
+    rooms.load_room_days(_log(spark, folder), table)
+    return rooms.read_room_days(spark, table)
+
+
+def account_name_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the log into a new table of the accounts' nicknames over time; read it back."""
+    table = new_scratch_dir(spark, "account-names")
+    accounts.load_name_history(_log(spark, folder), table)
+    return accounts.read_name_history(spark, table)
+
+
 # --- vehicle readings -------------------------------------------------------------------
 
 def _readings(spark: SparkSession, folder: str):
@@ -249,6 +267,15 @@ def user_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.parse_user_lines(lines)[1]
 
 
+def user_export_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the user export into a users table that holds ``site_users``; bad lines go to table ``rejected_lines``."""
+    db = run_database(spark, "users")
+    warehouse.overwrite_table(read_table(spark, folder, "site_users").select("id", "name"), f"{db}.users")
+    names, rejected = warehouse.exported_names(read_table(spark, folder, "user_lines"))
+    warehouse.overwrite_table(rejected, f"{db}.rejected_lines")
+    return warehouse.merge_users(names, f"{db}.users", new_scratch_dir(spark, "users-merged"))
+
+
 def school_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _schools(spark, folder)
 

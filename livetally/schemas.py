@@ -134,3 +134,33 @@ GIFT_DICTIONARY = T.StructType([
 SEGMENT_WORDS = T.StructType([T.StructField("word", T.StringType())])
 
 USER_LINES = T.StructType([T.StructField("line", T.StringType())])
+
+# Daily totals of a room. Partitioned by day.
+ROOM_DAY = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("rid", T.IntegerType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("chatters", T.LongType()),
+    T.StructField("gifts", T.LongType()),
+    T.StructField("givers", T.LongType()),
+])
+
+# Records that show an account's nickname. Partitioned by bucket.
+NAME_SEEN = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("uid", T.IntegerType()),
+    T.StructField("nickname", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+NAME_HISTORY = T.StructType([
+    T.StructField("uid", T.IntegerType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("nickname", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    T.StructField("records", T.LongType()),
+])
