@@ -58,32 +58,48 @@ def ranked_board(ranked: DataFrame, board: str, key_col: str) -> DataFrame:
     return _board_row(ranked, board, pairs_value(ranked, key_col, F.col("rank")))
 
 
-def newest_window_counts(items: DataFrame, key: str, cutoff: DataFrame,
+def time_range(rows: DataFrame) -> tuple[int, int] | None:
+    """The oldest and newest ``timestamp`` in microseconds, or None without rows."""
+    us = F.unix_micros("timestamp")
+    oldest, newest = rows.agg(F.min(us), F.max(us)).first()
+    return None if newest is None else (oldest, newest)
+
+
+def _between(rows: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows from ``start`` to before ``end``; as literals, the bounds reach the scan."""
+    return rows.where((F.col("timestamp") >= F.timestamp_micros(F.lit(start))) & (F.col("timestamp") < F.timestamp_micros(F.lit(end))))
+
+
+def newest_window_counts(items: DataFrame, key: str, times: tuple[int, int] | None,
                          window_seconds: int = chat.WINDOW_SECONDS,
                          slide_seconds: int = chat.SLIDE_SECONDS) -> DataFrame:
-    """Counts of the newest window with items that ends at or before ``cutoff.max_ts``.
+    """Counts of the newest window with items that ends at or before the newest of ``times``.
 
-    The window end follows from two aggregates instead of computing every window: with
-    e_max the last slide boundary at or before the cutoff and t the newest item before
-    e_max, the end is min(e_max, the last slide boundary at or before t + window).
-    Only the items of that one window are then counted. ``items`` has timestamp and key.
+    ``times`` is the time range of the records that ``items`` (timestamp, key) come from. With
+    e_max the last slide boundary in it and t the newest item before e_max, the window ends at
+    the last slide boundary at or before t + window, but no later than e_max. The newest item is
+    looked for in the last window before e_max, then in ever longer spans up to the oldest
+    record, so usually one window of records is read and split into items, not all of them.
     Columns: window_end, key, n.
     """
     slide, width = slide_seconds * 1_000_000, window_seconds * 1_000_000
-    us = F.unix_micros("timestamp")
-    bound = cutoff.select((F.floor(F.unix_micros("max_ts") / slide) * slide).cast("long").alias("e_max"))
-    last = (items.join(F.broadcast(bound), us < F.col("e_max"))
-            .agg(F.max(us).alias("t"), F.max("e_max").alias("e_max")))
-    end = last.where(F.col("t").isNotNull()).select(
-        F.least("e_max", (F.floor((F.col("t") + width) / slide) * slide).cast("long")).alias("end_us"))
-    inside = items.join(F.broadcast(end), (us >= F.col("end_us") - width) & (us < F.col("end_us")))
-    return (inside.groupBy("end_us", key).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.timestamp_micros("end_us").alias("window_end"), key, "n"))
-
-
-def newest_window_board(items: DataFrame, board: str, key: str, cutoff: DataFrame, k: int) -> DataFrame:
-    """The board of the newest window ending at or before ``cutoff.max_ts``."""
-    counts = newest_window_counts(items, key, cutoff)
+    oldest, newest = times or (0, 0)
+    e_max = end = newest // slide * slide
+    start, span = end, width
+    while start > oldest:
+        start, before = start - span, start
+        found = time_range(_between(items, start, before))
+        if found:
+            end = min(e_max, (found[1] + width) // slide * slide)
+            break
+        span *= 16
+    return (_between(items, end - width, end).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.timestamp_micros(F.lit(end)).alias("window_end"), key, "n"))
+
+
+def newest_window_board(items: DataFrame, board: str, key: str, times: tuple[int, int] | None, k: int) -> DataFrame:
+    """The board of the newest window that ends within ``times`` (see ``newest_window_counts``)."""
+    counts = newest_window_counts(items, key, times)
     ranked = top_n_per_group(counts, "window_end", key, "n", k)
     return _board_row(ranked, board, pairs_value(ranked, key, F.col("rank")), F.max("window_end"))
 
@@ -149,15 +165,15 @@ def boards_from_records(chat_rows: DataFrame, gift_rows: DataFrame, dictionary:
     words = msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
     rooms = chat_rows.select("timestamp", F.col("room_key").alias("room"))
     users = msgs.select("timestamp", F.col("snick").alias("nickname"))
-    cutoff = chat_rows.agg(F.max("timestamp").alias("max_ts"))
+    times = time_range(chat_rows)
     named = gifts.name_gifts(gift_rows.where("decoded"), dictionary)
     senders_n = count_by(named.withColumnRenamed("nickName", "sender"), ["gift_name", "sender"])
     parts = [
-        newest_window_board(words, WORDS_WINDOW, "word", cutoff, k),
+        newest_window_board(words, WORDS_WINDOW, "word", times, k),
         ranked_board(top_k(count_by(words, ["word"]), "word", "n", k), WORDS, "word"),
-        newest_window_board(rooms, ROOMS_WINDOW, "room", cutoff, k),
+        newest_window_board(rooms, ROOMS_WINDOW, "room", times, k),
         ranked_board(top_k(count_by(rooms, ["room"]), "room", "n", k), ROOMS, "room"),
-        newest_window_board(users, USERS_WINDOW, "nickname", cutoff, k),
+        newest_window_board(users, USERS_WINDOW, "nickname", times, k),
         ranked_board(top_k(count_by(users, ["nickname"]), "nickname", "n", k), USERS, "nickname"),
         gifts_by_room_board(gifts.nest_room_gifts(count_by(named, ["rid", "gift_name"]))),
         gifts_by_gift_board(top_n_per_group(senders_n, "gift_name", "sender", "n", senders)),
