@@ -31,27 +31,39 @@ REPLAY_TRIGGER = {"processingTime": "20 seconds"}
 
 # --- stream items -----------------------------------------------------------------------
 
-def chat_stream(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
-    """Decodable chat messages of the stream, each record once (see ``distinct_stream``)."""
-    recs = distinct_stream(on_topics(log, CHAT_TOPIC), delay=delay, horizon=horizon)
-    return chat.decode_chat(recs).where("decoded")
+RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp"]
+
+
+def chat_stream(log: DataFrame, column: str, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
+    """``timestamp`` and one decoded column of chat messages, each record once (see ``distinct_stream``).
+
+    Messages are decoded before copies are dropped, so that no payload is shuffled. With
+    ``delay`` copies go first, because the watermark follows all chat records, decodable or not.
+    """
+    recs = on_topics(log, CHAT_TOPIC)
+    if delay is not None:
+        msgs = chat.decode_chat(distinct_stream(recs, delay=delay)).where("decoded")
+    else:
+        decoded = chat.decode_chat(recs).where("decoded").withColumn("topic", F.lit(CHAT_TOPIC))
+        msgs = distinct_stream(decoded.select(*RECORD_COLUMNS, column), horizon=horizon)
+    return msgs.select("timestamp", column)
 
 
 def word_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
     """One row per kept word: timestamp, word."""
-    msgs = chat_stream(log, delay=delay, horizon=horizon)
+    msgs = chat_stream(log, "content", delay=delay, horizon=horizon)
     return msgs.select("timestamp", F.explode(word_array(F.col("content"))).alias("word"))
 
 
 def room_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
     """One row per chat record: timestamp, room (the record key)."""
-    recs = distinct_stream(on_topics(log, CHAT_TOPIC), delay=delay, horizon=horizon)
-    return recs.select("timestamp", key_text("key").alias("room"))
+    recs = on_topics(log, CHAT_TOPIC).select(*RECORD_COLUMNS, key_text("key").alias("room"))
+    return distinct_stream(recs, delay=delay, horizon=horizon).select("timestamp", "room")
 
 
 def sender_items(log: DataFrame, *, delay: str | None = None, horizon: str | None = None) -> DataFrame:
     """One row per decodable chat message: timestamp, nickname."""
-    return chat_stream(log, delay=delay, horizon=horizon).select("timestamp", F.col("snick").alias("nickname"))
+    return chat_stream(log, "snick", delay=delay, horizon=horizon).withColumnRenamed("snick", "nickname")
 
 
 def dictionary_snapshot(spark: SparkSession, stored_dictionary: DataFrame, path: str) -> DataFrame:
@@ -62,15 +74,12 @@ def dictionary_snapshot(spark: SparkSession, stored_dictionary: DataFrame, path:
 
 def gift_items(log: DataFrame, dictionary: DataFrame, *, delay: str | None = None,
                horizon: str | None = None) -> DataFrame:
-    """Decodable gift events of the stream, each record once, named from ``dictionary``.
+    """Room, sender and name of decodable gift events, each record once, named from ``dictionary``.
 
     With ``delay`` the watermark follows the gift events themselves.
     """
-    recs = on_topics(log, GIFT_TOPIC)
-    if delay is None:
-        events = gifts.decode_gifts(distinct_stream(recs, horizon=horizon)).where("decoded")
-    else:
-        events = distinct_stream(gifts.decode_gifts(recs).where("decoded").withColumn("topic", F.lit(GIFT_TOPIC)), delay=delay)
+    decoded = gifts.decode_gifts(on_topics(log, GIFT_TOPIC)).where("decoded").withColumn("topic", F.lit(GIFT_TOPIC))
+    events = distinct_stream(decoded.select(*RECORD_COLUMNS, "gid", "rid", "nickName"), delay=delay, horizon=horizon)
     return gifts.name_gifts(events, bounded_broadcast(dictionary))
 
 
