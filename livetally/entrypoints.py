@@ -397,7 +397,7 @@ def stream_gifts_by_room(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = sjobs.dictionary_snapshot(spark, _dictionary(spark, folder), f"{cp}/dictionary")
     _finish(sjobs.start_gifts_by_room(_log_stream(spark, folder), dictionary, out=out, checkpoint=cp,
                                       trigger=FINITE))
-    return read_current(spark, out).select("rid", "gifts")
+    return sjobs.read_gifts_by_room(spark, out)
 
 
 def stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:

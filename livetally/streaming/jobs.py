@@ -21,7 +21,7 @@ from livetally.sources.log import key_text, on_topics
 from livetally.streaming.boards import (distinct_stream, start_all_time_top, start_complete,
                                         start_window_counts, start_window_top)
 from livetally.session import ensure_folder, use_rocksdb_state
-from livetally.streaming.sinks import append_batch, write_current, write_partitions
+from livetally.streaming.sinks import append_batch, read_counts, write_changed_counts, write_current, write_partitions
 
 PREVIEW_ROWS = 10
 INSPECT_TRIGGER = {"processingTime": "2 seconds"}
@@ -240,10 +240,21 @@ def start_sliding_counts(items: DataFrame, key: str, *, out: str, checkpoint: st
 
 def start_gifts_by_room(log: DataFrame, dictionary: DataFrame, *, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Every room's nested gift counts, rewritten at ``out`` after each refresh."""
+    """Gift counts of all rooms kept current at ``out`` (read them with ``read_gifts_by_room``).
+
+    A refresh writes only the counts that rose, so its cost follows the traffic and not the
+    number of rooms.
+    """
     counts = gift_items(log, dictionary).groupBy("rid", "gift_name").agg(F.count(F.lit(1)).alias("n"))
-    return start_complete(counts, checkpoint=checkpoint, trigger=trigger,
-                          publish=lambda b, i: write_current(gifts.nest_room_gifts(b), out, i))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda b, i: write_changed_counts(b, out, i))
+              .option("checkpointLocation", f"{checkpoint}/query"))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def read_gifts_by_room(spark: SparkSession, out: str) -> DataFrame:
+    """Every room's nested gift counts: rid, gifts[giftName, number]."""
+    return gifts.nest_room_gifts(read_counts(spark, out))
 
 
 def start_gift_totals(log: DataFrame, dictionary: DataFrame, *, out: str, checkpoint: str,

@@ -8,6 +8,8 @@ what the first attempt wrote and nothing is counted twice.
 * Current-value outputs alternate between two slots, ``slot=0`` and ``slot=1``, each
   tagged with its batch id; readers take the newest. Writing batch b never touches the
   slot holding batch b-1, so a crash mid-write leaves the previous value readable.
+* Counts that only grow are stored as the changes of each micro-batch; the current count
+  is the largest one stored, so rows that didn't change are not written again.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Micro-batches of changed counts kept before they are merged into one table.
+MERGE_EVERY = 60
+
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
@@ -66,3 +71,27 @@ def read_current(spark: SparkSession, path: str, before: int | None = None) -> D
         return None
     newest = df.agg(F.max("batch_id").alias("newest"))
     return df.join(F.broadcast(newest), F.col("batch_id") == F.col("newest")).drop("newest", "slot")
+
+
+def write_changed_counts(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Store the counts that micro-batch ``batch_id`` raised: key columns and ``n``.
+
+    Each of the last ``MERGE_EVERY`` batches has its own folder. The last of them merges all
+    counts into one of two base folders in turn, before the next ones overwrite the changes.
+    """
+    changed.write.mode("overwrite").parquet(f"{path}/part=changes-{batch_id % MERGE_EVERY}")
+    merges, place = divmod(batch_id, MERGE_EVERY)
+    if place == MERGE_EVERY - 1:
+        base = f"base-{merges % 2}"
+        stored = changed.sparkSession.read.parquet(path).where(F.col("part") != base)
+        _largest_counts(stored).write.mode("overwrite").parquet(f"{path}/part={base}")
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The current counts of a table kept by ``write_changed_counts``."""
+    return _largest_counts(spark.read.parquet(path))
+
+
+def _largest_counts(stored: DataFrame) -> DataFrame:
+    keys = [c for c in stored.columns if c not in ("n", "part")]
+    return stored.groupBy(*keys).agg(F.max("n").alias("n"))

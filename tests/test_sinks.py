@@ -5,8 +5,10 @@ All rows here are made up for the tests.
 
 from pyspark.sql import types as T
 
+from livetally.streaming import sinks
 from livetally.streaming.jobs import read_boards, write_boards
-from livetally.streaming.sinks import append_batch, read_appended, read_current, write_current
+from livetally.streaming.sinks import (append_batch, read_appended, read_counts, read_current, write_changed_counts,
+                                       write_current)
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -34,6 +36,20 @@ def test_current_value_slots(spark, scratch):
     assert [r.n for r in read_current(spark, path, before=4).collect()] == [3]
 
 
+def test_changed_counts_survive_merges_and_replays(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 3)
+    out, want = f"{scratch}/counts", {}
+    for batch_id in range(11):
+        # each key changes once in a few batches; batch 4 brings nothing
+        changed = {} if batch_id == 4 else {k: batch_id + 1 for k in ("a", None, f"only {batch_id}") if k != "a" or batch_id < 2}
+        want |= changed
+        for _ in range(1 + (batch_id in (2, 3, 5))):  # some batches are replayed, merging ones too
+            write_changed_counts(spark.createDataFrame(list(changed.items()), SCHEMA), out, batch_id)
+        assert {r.k: r.n for r in read_counts(spark, out).collect()} == want
+        newest = spark.read.parquet(f"{out}/part=changes-{batch_id % 3}")
+        assert newest.count() == len(changed)  # counts that didn't change aren't written again
+
+
 def test_empty_board_keeps_previous_value(spark, scratch):
     out = f"{scratch}/boards"
     schema = "board string, value string, window_end timestamp"

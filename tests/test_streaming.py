@@ -96,7 +96,7 @@ def test_gift_streams_equal_batch(spark, log_parts, scratch):
                                 checkpoint=f"{scratch}/cp2", trigger=FINITE)])
     totals = read_current(spark, f"{scratch}/totals").select("gift_name", "n")
     assert _rows(totals) == _rows(gifts.gift_totals(log, stored))
-    by_room = read_current(spark, f"{scratch}/rooms").select("rid", F.to_json("gifts").alias("g"))
+    by_room = sjobs.read_gifts_by_room(spark, f"{scratch}/rooms").select("rid", F.to_json("gifts").alias("g"))
     want = gifts.gifts_by_room(log, stored).select("rid", F.to_json("gifts").alias("g"))
     assert _rows(by_room) == _rows(want)
 
