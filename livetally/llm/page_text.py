@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same few templates. Of every host a few pages are compared:
-their DOM trees are aligned by simple tree matching (Yang, 1991). Nodes whose text is the same
-in aligned pages belong to the template; where it varies there is a slot. The smallest
+Pages of one host come from the same few templates. A text that at least half of all different
+pages of a host have at the same place belongs to a template and is left out. Of every host a few pages are compared:
+their DOM trees are aligned by simple tree matching (Yang, 1991). Where their text varies there is a slot. The smallest
 element that holds nearly all varying text is where the host keeps its articles. Each page of
 the host, whatever its size, is then read there. What HTML itself names as navigation,
 form, script and the like is never text. A page that has no such element, or whose host has
@@ -29,6 +29,11 @@ from livetally.session import new_scratch_dir
 SAMPLES = 6
 # Share of the varying text that the article element has to hold.
 MAIN_SHARE = 0.7
+# A text belongs to a template if so many different pages of the host have it, and this share of all its different pages.
+TEMPLATE_PAGES = 4
+TEMPLATE_SHARE = 0.5
+# Pages that have all but this share of their text in common are copies of one page.
+OWN_SHARE = 0.2
 # Children compared per node when two trees are aligned; further ones are left unaligned.
 ALIGNED_CHILDREN = 64
 # Elements nested deeper than this count as empty ones beside their text, much as browsers treat them.
@@ -111,26 +116,26 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
-def blocks(node: Node) -> list[str]:
-    """The texts of all blocks below ``node`` in page order, white space normalised, none empty."""
-    out = [""]
+def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
+    """Path and text of all blocks below ``node`` in page order, white space normalised, none empty."""
+    out = [[path, ""]]
 
-    def walk(at: Node) -> None:
+    def walk(at: Node, path: str) -> None:
         for part in at.parts:
             if isinstance(part, str):
-                out[-1] += part
+                out[-1][1] += part
             elif part.tag == "br":
-                out[-1] += "\n"
+                out[-1][1] += "\n"
             elif not part.noise:
-                block = part.tag not in INLINE
+                block, below = part.tag not in INLINE, f"{path}/{part.name}"
                 if block:
-                    out.append("")
-                walk(part)
+                    out.append([below, ""])
+                walk(part, below)
                 if block:
-                    out.append("")
+                    out.append([path, ""])
 
-    walk(node)
-    return [t for b in out if (t := " ".join(b.split()))]
+    walk(node, path)
+    return [(p, t) for p, b in out if (t := " ".join(b.split()))]
 
 
 def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
@@ -158,51 +163,42 @@ def _paths(node: Node, path: str = "") -> Iterator[tuple[str, Node]]:
             yield from _paths(child, f"{path}/{child.name}")
 
 
-def induce_wrapper(pages: list[str]) -> tuple[str, list[int]]:
-    """Where same-host ``pages`` keep their article, and hashes of texts that stand in all of them there.
-
-    The place is a path of element names, "" if the pages show none. Fixed texts need at least
-    four pages that otherwise differ.
-    """
+def induce_place(pages: list[str]) -> str:
+    """Where same-host ``pages`` keep their article: a path of element names, "" if they show none."""
     trees = [parse(p) for p in sorted(set(pages))]
     varying: dict[str, int] = {}
     repeated = {p for t in trees for p, n in Counter(p for p, _ in _paths(t)).items() if n > 1}
-    fixed: set[int] | None = None
     for a, b in zip(trees, trees[1:]):
         place = {id(n): p for p, n in _paths(a)}
-        same = set()
         for x, y in align(a, b):
             if x.text() == y.text():
-                same.add(_digest(x.text()))
                 continue
             path = place[id(x)]
             while path:
                 varying[path] = varying.get(path, 0) + len(x.text())
                 path = path.rpartition("/")[0]
             varying[""] = varying.get("", 0) + len(x.text())
-        fixed = same if fixed is None else fixed & same
     held = [p for p, n in varying.items() if n >= MAIN_SHARE * varying[""] > 0 and p not in repeated]
     main = max(held, key=lambda p: p.count("/"), default="")
     steps = main.split("/")
     for i, step in enumerate(steps):
         if step.split(".")[0] in ARTICLE:
-            main = "/".join(steps[:i + 1])
-            break
-    return main, sorted(fixed) if fixed and len(trees) >= 4 else []
+            return "/".join(steps[:i + 1])
+    return main
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode()) >> 1
+def _digest(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode(errors="replace")) >> 1
 
 
 def main_text(html: str | None, main: str | None, fixed: list[int] | None) -> str:
     """The article of a page, read where ``main`` says; blocks are joined by line feeds."""
     page = parse(html)
-    found = [n for p, n in _paths(page) if p == main] if main else []
+    found = [(p, n) for p, n in _paths(page) if p == main] if main else []
     if not found:
-        found = [n for _, n in _paths(page) if n.tag in ARTICLE][:1] or [page]
+        found = [(p, n) for p, n in _paths(page) if n.tag in ARTICLE][:1] or [("", page)]
     drop = set() if fixed is None else set(fixed)
-    return "\n".join(b for n in found for b in blocks(n) if not drop or _digest(b) not in drop)
+    return "\n".join(t for p, n in found for at, t in blocks(n, p) if not drop or _digest(at, t) not in drop)
 
 
 def host(url: Column) -> Column:
@@ -210,8 +206,8 @@ def host(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``main`` and ``fixed`` for each host of ``pages`` (``url``, ``html``).
+def learn_places(pages: DataFrame) -> DataFrame:
+    """``host`` and ``main`` for each host of ``pages`` (``url``, ``html``).
 
     Of each host the pages with the smallest hash in each of ``SAMPLES`` remainders are compared.
     """
@@ -220,12 +216,42 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                                                     F.struct(h.alias("h"), "html").alias("page")).where("host is not null")
     samples = offers.groupBy("host", "slot").agg(F.min("page").alias("page")).groupBy("host").agg(F.collect_list("page.html").alias("pages"))
 
-    def induce(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def induce(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([induce_place(list(p)) for p in batch], dtype=object)
+
+    return samples.select("host", F.pandas_udf(induce, "string")("pages").alias("main"))
+
+
+def _page_texts(html: Column) -> Column:
+    """Hash and length of each different text of a page, with its path."""
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.DataFrame([induce_wrapper(list(p)) for p in batch], columns=["main", "fixed"])
+            yield pd.Series([[{"text": h, "chars": n} for h, n in {_digest(p, t): len(t) for p, t in blocks(parse(x))}.items()]
+                             for x in batch], dtype=object)
+
+    return F.pandas_udf(find, "array<struct<text long, chars long>>")(html)
+
 
-    wrapper = F.pandas_udf(induce, "main string, fixed array<long>")("pages")
-    return samples.select("host", wrapper.alias("wrapper")).select("host", "wrapper.*")
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``, the hashes of its template texts, for each host of ``pages`` (``url``, ``html``) that has any.
+
+    Every page counts. One with n copies, itself included, counts as 1/n: n is how many pages
+    have the rarer texts of the page, those that make up ``OWN_SHARE`` of it.
+    """
+    folder = new_scratch_dir(pages.sparkSession, "templates")
+    known = pages.select(host(F.col("url")).alias("host"), "html").where("host is not null and html is not null")
+    texts = written(known.select("host", F.xxhash64("html").alias("page"), F.inline(_page_texts(F.col("html")))), f"{folder}/texts").distinct()
+    recurring = written(texts.groupBy("host", "text").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/recurring")
+    counted = texts.join(small_enough(recurring), ["host", "text"], "left")
+    copies = F.percentile(F.coalesce("n", F.lit(1)), OWN_SHARE, F.col("chars"))
+    by_page = counted.groupBy("host", "page").agg((1 / copies).alias("share"), F.collect_list(F.when(F.col("n") > 1, F.col("text"))).alias("texts"))
+    # the null text stands for the page itself
+    each = by_page.select("host", "share", F.explode(F.concat(F.array(F.lit(None).cast("long")), "texts")).alias("text"))
+    sums = written(each.groupBy("host", "text").agg(F.round(F.sum("share"), 6).alias("pages")), f"{folder}/sums")
+    hosts = sums.where("text is null").select("host", F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("pages")).alias("least"))
+    fixed = sums.where("text is not null").join(small_enough(hosts), "host").where("pages >= least")
+    return fixed.groupBy("host").agg(F.collect_list("text").alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -233,7 +259,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page has an empty text. Each host's wrapper is learnt first.
     """
-    wrappers = written(learn_wrappers(pages), new_scratch_dir(pages.sparkSession, "wrappers"))
+    wrappers = written(learn_places(pages).join(learn_templates(pages), "host", "left"), new_scratch_dir(pages.sparkSession, "wrappers"))
 
     def read(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, main, fixed in batches:
