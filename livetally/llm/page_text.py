@@ -1,18 +1,15 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from the same few templates. A text that at least half of all different
-pages of a host have at the same place belongs to a template and is left out. Of every host a few pages are compared:
-their DOM trees are aligned by simple tree matching (Yang, 1991). Where their text varies there is a slot. The smallest
-element that holds nearly all varying text is where the host keeps its articles. Each page of
-the host, whatever its size, is then read there. What HTML itself names as navigation,
-form, script and the like is never text. A page that has no such element, or whose host has
-nothing to compare, is read as a whole.
+pages of a host have at the same place belongs to a template; what varies from page to page is
+the host's content. Each page is read without its template texts, and never at a single place
+of the page only, so a headline or lead beside the body stays. What HTML itself names as
+navigation, form, script and the like is never text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,17 +22,11 @@ from pyspark.sql import functions as F
 from livetally.llm.rows import small_enough, written
 from livetally.session import new_scratch_dir
 
-# Pages compared per host.
-SAMPLES = 6
-# Share of the varying text that the article element has to hold.
-MAIN_SHARE = 0.7
 # A text belongs to a template if so many different pages of the host have it, and this share of all its different pages.
 TEMPLATE_PAGES = 4
 TEMPLATE_SHARE = 0.5
 # Pages that have all but this share of their text in common are copies of one page.
 OWN_SHARE = 0.2
-# Children compared per node when two trees are aligned; further ones are left unaligned.
-ALIGNED_CHILDREN = 64
 # Elements nested deeper than this count as empty ones beside their text, much as browsers treat them.
 MAX_DEPTH = 250
 
@@ -60,13 +51,6 @@ class Node:
     noise: bool = False
     parts: list = field(default_factory=list)
 
-    @property
-    def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
-
-    def text(self) -> str:
-        return " ".join("".join(p for p in self.parts if isinstance(p, str)).split())
-
 
 class _Tree(HTMLParser):
     CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -116,89 +100,40 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
-def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
-    """Path and text of all blocks below ``node`` in page order, white space normalised, none empty."""
-    out = [[path, ""]]
+def blocks(page: Node) -> list[tuple[str, str, bool]]:
+    """Path and text of all blocks of a page in page order, and whether they stand in an article.
+
+    White space is normalised; no text is empty.
+    """
+    out = [["", "", False]]
 
-    def walk(at: Node, path: str) -> None:
+    def walk(at: Node, path: str, article: bool) -> None:
         for part in at.parts:
             if isinstance(part, str):
                 out[-1][1] += part
             elif part.tag == "br":
                 out[-1][1] += "\n"
             elif not part.noise:
-                block, below = part.tag not in INLINE, f"{path}/{part.name}"
+                block, below, inside = part.tag not in INLINE, f"{path}/{part.name}", article or part.tag in ARTICLE
                 if block:
-                    out.append([below, ""])
-                walk(part, below)
+                    out.append([below, "", inside])
+                walk(part, below, inside)
                 if block:
-                    out.append([path, ""])
+                    out.append([path, "", article])
 
-    walk(node, path)
-    return [(p, t) for p, b in out if (t := " ".join(b.split()))]
-
-
-def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """The largest set of matching nodes of two trees that keeps order and parents.
-
-    Nodes match if their names do and their parents match. Noise is left out.
-    """
-    if a.name != b.name:
-        return []
-    xs, ys = ([c for c in n.children if not c.noise][:ALIGNED_CHILDREN] for n in (a, b))
-    best: list[list[list]] = [[[] for _ in range(len(ys) + 1)] for _ in range(len(xs) + 1)]
-    for i, x in enumerate(xs):
-        for j, y in enumerate(ys):
-            options = [best[i][j + 1], best[i + 1][j]]
-            if x.name == y.name:
-                options.append(best[i][j] + align(x, y))
-            best[i + 1][j + 1] = max(options, key=len)
-    return [(a, b), *best[-1][-1]]
-
-
-def _paths(node: Node, path: str = "") -> Iterator[tuple[str, Node]]:
-    yield path, node
-    for child in node.children:
-        if not child.noise:
-            yield from _paths(child, f"{path}/{child.name}")
-
-
-def induce_place(pages: list[str]) -> str:
-    """Where same-host ``pages`` keep their article: a path of element names, "" if they show none."""
-    trees = [parse(p) for p in sorted(set(pages))]
-    varying: dict[str, int] = {}
-    repeated = {p for t in trees for p, n in Counter(p for p, _ in _paths(t)).items() if n > 1}
-    for a, b in zip(trees, trees[1:]):
-        place = {id(n): p for p, n in _paths(a)}
-        for x, y in align(a, b):
-            if x.text() == y.text():
-                continue
-            path = place[id(x)]
-            while path:
-                varying[path] = varying.get(path, 0) + len(x.text())
-                path = path.rpartition("/")[0]
-            varying[""] = varying.get("", 0) + len(x.text())
-    held = [p for p, n in varying.items() if n >= MAIN_SHARE * varying[""] > 0 and p not in repeated]
-    main = max(held, key=lambda p: p.count("/"), default="")
-    steps = main.split("/")
-    for i, step in enumerate(steps):
-        if step.split(".")[0] in ARTICLE:
-            return "/".join(steps[:i + 1])
-    return main
+    walk(page, "", False)
+    return [(p, t, a) for p, b, a in out if (t := " ".join(b.split()))]
 
 
 def _digest(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode(errors="replace")) >> 1
 
 
-def main_text(html: str | None, main: str | None, fixed: list[int] | None) -> str:
-    """The article of a page, read where ``main`` says; blocks are joined by line feeds."""
-    page = parse(html)
-    found = [(p, n) for p, n in _paths(page) if p == main] if main else []
-    if not found:
-        found = [(p, n) for p, n in _paths(page) if n.tag in ARTICLE][:1] or [("", page)]
+def main_text(html: str | None, fixed: list[int] | None) -> str:
+    """The text of a page without the template texts ``fixed``; blocks are joined by line feeds."""
     drop = set() if fixed is None else set(fixed)
-    return "\n".join(t for p, n in found for at, t in blocks(n, p) if not drop or _digest(at, t) not in drop)
+    kept = [(t, a) for p, t, a in blocks(parse(html)) if not drop or _digest(p, t) not in drop]
+    return "\n".join(t for t, _ in kept)
 
 
 def host(url: Column) -> Column:
@@ -206,28 +141,11 @@ def host(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def learn_places(pages: DataFrame) -> DataFrame:
-    """``host`` and ``main`` for each host of ``pages`` (``url``, ``html``).
-
-    Of each host the pages with the smallest hash in each of ``SAMPLES`` remainders are compared.
-    """
-    h = F.xxhash64("html")
-    offers = pages.where("html is not null").select(host(F.col("url")).alias("host"), F.pmod(h, F.lit(SAMPLES)).alias("slot"),
-                                                    F.struct(h.alias("h"), "html").alias("page")).where("host is not null")
-    samples = offers.groupBy("host", "slot").agg(F.min("page").alias("page")).groupBy("host").agg(F.collect_list("page.html").alias("pages"))
-
-    def induce(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([induce_place(list(p)) for p in batch], dtype=object)
-
-    return samples.select("host", F.pandas_udf(induce, "string")("pages").alias("main"))
-
-
 def _page_texts(html: Column) -> Column:
     """Hash and length of each different text of a page, with its path."""
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([[{"text": h, "chars": n} for h, n in {_digest(p, t): len(t) for p, t in blocks(parse(x))}.items()]
+            yield pd.Series([[{"text": h, "chars": n} for h, n in {_digest(p, t): len(t) for p, t, _ in blocks(parse(x))}.items()]
                              for x in batch], dtype=object)
 
     return F.pandas_udf(find, "array<struct<text long, chars long>>")(html)
@@ -257,13 +175,13 @@ def learn_templates(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    A null or empty page has an empty text. Each host's wrapper is learnt first.
+    A null or empty page has an empty text. Each host's template texts are learnt first.
     """
-    wrappers = written(learn_places(pages).join(learn_templates(pages), "host", "left"), new_scratch_dir(pages.sparkSession, "wrappers"))
+    templates = written(learn_templates(pages), new_scratch_dir(pages.sparkSession, "wrappers"))
 
-    def read(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, main, fixed in batches:
-            yield pd.Series([main_text(*x) for x in zip(html, main, fixed)], dtype=object)
+    def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for html, fixed in batches:
+            yield pd.Series([main_text(*x) for x in zip(html, fixed)], dtype=object)
 
-    rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(small_enough(wrappers, 20_000), "host", "left")
-    return rows.select("page_id", "url", F.pandas_udf(read, "string")("html", "main", "fixed").alias("text"))
+    rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(small_enough(templates, 20_000), "host", "left")
+    return rows.select("page_id", "url", F.pandas_udf(read, "string")("html", "fixed").alias("text"))
