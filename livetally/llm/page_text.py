@@ -4,7 +4,8 @@ Pages of one host come from the same few templates. A text that at least half of
 pages of a host have at the same place belongs to a template; what varies from page to page is
 the host's content. Each page is read without its template texts, and never at a single place
 of the page only, so a headline or lead beside the body stays. What HTML itself names as
-navigation, form, script and the like is never text.
+navigation, form, script and the like is never text. Where ``article`` or ``main`` elements hold
+most of what is left, they are the text.
 """
 
 from __future__ import annotations
@@ -133,7 +134,8 @@ def main_text(html: str | None, fixed: list[int] | None) -> str:
     """The text of a page without the template texts ``fixed``; blocks are joined by line feeds."""
     drop = set() if fixed is None else set(fixed)
     kept = [(t, a) for p, t, a in blocks(parse(html)) if not drop or _digest(p, t) not in drop]
-    return "\n".join(t for t, _ in kept)
+    texts, inside = [t for t, _ in kept], [t for t, a in kept if a]
+    return "\n".join(inside if 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts)
 
 
 def host(url: Column) -> Column:
