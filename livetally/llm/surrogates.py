@@ -1,7 +1,9 @@
 """Replacing personal data by surrogates that keep a text natural.
 
 Mail and IP addresses, phone and card numbers, access keys and names of people are found by
-patterns. Each is replaced by another one of its type, drawn with a secret key: digits stay
+patterns. A name is found after a title or by a common given name, and runs on over all
+capitalised words that follow; its parts are then found wherever else the text has them.
+Each is replaced by another one of its type, drawn with a secret key: digits stay
 digits, letters keep case and script, names keep gender. One entity has one surrogate in
 the whole corpus, so who is who stays clear. No two entities share a surrogate and no
 surrogate is itself an entity of the corpus: draws that fail this check are repeated.
@@ -35,30 +37,57 @@ FAMILY_END = {"latin": ("", ""), "cyrillic": ("ова", "ов")}
 TITLES = {"f": "Frau Mme Mrs Ms Miss Señora Sra Госпожа".split(), "m": "Herr Monsieur Mr Señor Sr Господин".split()}
 
 _GENDER = {name: kind[-1] for kind, names in GIVEN.items() for name in names}
+_CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+# A capitalised word with what hyphens or, as in O'Neil, an apostrophe join to it.
+_NAME = rf"[{_CAPITALS}][^\W\d_]*(?:['’][{_CAPITALS}][^\W\d_]*)*(?:-[^\W\d_]+)*"
+# What stands between two words of a name: a space, the full stop of an initial, particles.
+_GAP = rf"(?:(?<=[ ][{_CAPITALS}])\.)?[ ](?:(?:v[ao]n(?:[ ]de[nr])?|de(?:[ ]l[ao]s?)?|del|della|di|da|dos|du)[ ])?"
+_PART = re.compile(rf"[^\W\d_]+(?:['’][{_CAPITALS}][^\W\d_]*)*")
 _ENTITY = re.compile(rf"""
     (?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?<![0-9A-Za-z])(?P<secret>[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}})(?![0-9A-Za-z])
   | (?<![\d.])(?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?!\.?\d)
   | (?<![\w+])(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}|\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?!\d)
   | (?<![\d-])(?P<card>\d(?:[ -]?\d){{12,18}})(?![\d-])
-  | \b(?:(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\.?[ ])(?P<named>[^\W\d_]+(?:[ ][^\W\d_]+)?)
-  | \b(?P<given>{'|'.join(sorted(_GENDER))})[ ](?P<family>[^\W\d_]+)
+  | \b(?:(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\.?[ ])(?P<named>(?:[^\W\d_]+[ ]){{0,2}}?{_NAME}(?:{_GAP}{_NAME})*)
+  | \b(?P<given>{'|'.join(sorted(_GENDER))})(?:-[^\W\d_]+)*(?:{_GAP}{_NAME})+
 """, re.VERBOSE)
 
 
+def _name_parts(text: str, m: re.Match) -> Iterator[tuple[int, int, str, str]]:
+    """The parts of a matched name; those joined by a hyphen count one by one."""
+    gender = _GENDER[m["given"]] if m["given"] else "f" if m["title"] in TITLES["f"] else "m"
+    start = m.start("given") if m["given"] else m.start("named")
+    while m["given"] and (before := re.search(r"[^\W\d_]+-\Z", text[max(0, start - 40):start])):
+        start -= len(before[0])
+    parts = [p for p in _PART.finditer(text, start, m.end()) if p[0][0].isupper() or text[p.start() - 1] == "-"]
+    words = [text.count(" ", start, p.start()) for p in parts]
+    for p, word in zip(parts, words):
+        script = "cyrillic" if "Ѐ" <= p[0][0] <= "ӿ" else "latin"
+        first, last = word == words[0], word == words[-1]
+        role = "given" if first and not last or p[0] in _GENDER and (first or not last) else "family"
+        yield p.start(), p.end(), f"{role} {script} {gender}", p[0]
+
+
 def _spans(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of every entity, in order. Names come in parts."""
+    """Start, end, kind and value of every entity, in order. Names come in parts.
+
+    A part of a name that stands alone elsewhere is of the kind it had last, or has first.
+    """
+    found = []
     for m in _ENTITY.finditer(text):
-        if m["named"] or m["given"]:
-            gender = _GENDER[m["given"]] if m["given"] else "f" if m["title"] in TITLES["f"] else "m"
-            parts = [p for p in re.finditer(r"[^\W\d_]+", text[m.start():m.end()]) if not m["title"] or m.start() + p.start() >= m.start("named")]
-            parts = [p for p in parts if p[0][0].isupper()]
-            for i, p in enumerate(parts if len(parts) > 1 or m["title"] else []):
-                script = "cyrillic" if "Ѐ" <= p[0][0] <= "ӿ" else "latin"
-                role = "given" if i == 0 and (len(parts) > 1 or p[0] in _GENDER) else "family"
-                yield m.start() + p.start(), m.start() + p.end(), f"{role} {script} {gender}", p[0]
-        else:
-            yield m.start(), m.end(), m.lastgroup, m[m.lastgroup]
+        found += _name_parts(text, m) if m["named"] or m["given"] else [(m.start(), m.end(), m.lastgroup, m[m.lastgroup])]
+    names = {value: kind for *_, kind, value in reversed(found) if " " in kind and len(value) > 1}
+    at = 0
+    for start, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for p in _PART.finditer(text, at, start) if names else ():
+            if p[0] in names and p[0][0].isupper():
+                yield p.start(), p.end(), names[p[0]], p[0]
+        if kind:
+            yield start, end, kind, value
+        if value in names:
+            names[value] = kind
+        at = end
 
 
 def _draws(seed: str, key: bytes) -> Iterator[int]:
