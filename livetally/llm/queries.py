@@ -5,11 +5,13 @@ Each function takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.llm import (decontamination, language, language_model, line_dedup, mixing, near_duplicates, page_text,
-                           quality_rules, surrogates, weak_labels)
+from livetally.llm import (decontamination, filter_audit, language, language_model, line_dedup, mixing, near_duplicates,
+                           packing, page_text, quality_rules, surrogates, weak_labels)
 from livetally.llm.rows import packed, read, small_enough, written
 from livetally.session import new_scratch_dir
 
@@ -98,3 +100,15 @@ def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     secret = spark.conf.get("spark.livetally.surrogateKey", "livetally")
     replaced = surrogates.replace_entities(read(spark, folder, "documents"), secret.encode())
     return replaced.select("row.doc_id", "text", "n_replaced")
+
+
+def document_filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, for every order of applying them."""
+    return filter_audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences; ``TOKENIZER_DIR`` holds the vocabulary."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = packing.packed_pieces(read(spark, folder, "documents"), ranks)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
