@@ -29,6 +29,8 @@ from livetally.session import new_scratch_dir
 
 FREQUENT = 1 << 18
 CLASSES = 32
+# The fewest rows of feature weights. Their number grows with the square root of the training
+# tokens, as different contexts do.
 FEATURES = 1 << 14
 # Feature rows sent as one value when gradients are averaged.
 SLICE = 256
@@ -140,7 +142,7 @@ def _frequency_classes(n: np.ndarray) -> np.ndarray:
     return np.where(ranks < single, ranks, single + np.floor(spread * (CLASSES - 1 - single)).astype(np.int64))
 
 
-def _features(ids: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _features(ids: np.ndarray, classes: np.ndarray, starts: np.ndarray, n_features: int) -> np.ndarray:
     """Rows of the weight table for each token: the word before, the two classes before, and two skips."""
     first = np.zeros(len(ids), dtype=bool)
     first[starts] = True
@@ -155,15 +157,15 @@ def _features(ids: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.nd
     one, two, three = (before(classes, k) for k in (1, 2, 3))
     keys = (before(ids, 1), one * np.uint64(1009) + two, before(ids, 2), one * np.uint64(1009) + three)
     salted = np.stack([mix(k * np.uint64(8) + np.uint64(i)) for i, k in enumerate(keys)])
-    return (salted % np.uint64(FEATURES)).astype(np.int64)
+    return (salted & np.uint64(n_features - 1)).astype(np.int64)
 
 
 def _log_softmax(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = bias + weights[rows[0]]
+    scores = bias + weights.take(rows[0], axis=0)
     for r in rows[1:]:
-        scores += weights[r]
+        scores += weights.take(r, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores - np.log(np.einsum("tc->t", np.exp(scores)))[:, None]
 
 
 def _updates(texts: pd.Series, words: WordHasher, vocabulary: Vocabulary, model: tuple[np.ndarray, np.ndarray],
@@ -174,18 +176,18 @@ def _updates(texts: pd.Series, words: WordHasher, vocabulary: Vocabulary, model:
     for tokens, starts in _tokens(texts, words):
         ids = vocabulary.look_up(tokens)
         targets = classes[ids]
-        rows = _features(ids, targets, starts)
+        rows = _features(ids, targets, starts, len(weights))
         for at in range(0, len(ids), BATCH_TOKENS):
             part, target = rows[:, at:at + BATCH_TOKENS], targets[at:at + BATCH_TOKENS]
             error = -np.exp(_log_softmax(part, weights, bias))
             error[np.arange(len(target)), target] += 1
-            for row in part:
-                order = np.argsort(row, kind="stable")
-                feature, first, n = np.unique(row[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat(error[order], first)
-                slopes[feature] += (slope ** 2).sum(axis=1)
-                weights[feature] += STEP * slope / np.sqrt(slopes[feature] + 1)[:, None]
-                seen[feature] += n
+            # One sum for each class and feature, over all kinds of features.
+            cells = part.ravel()
+            slope = np.stack([np.bincount(cells, e, len(weights)) for e in np.tile(error.T.astype(float), len(part))])
+            slopes += np.einsum("cf,cf->f", slope, slope)
+            slope *= STEP / np.sqrt(slopes + 1)
+            weights += slope.T
+            seen += np.bincount(cells, minlength=len(weights))
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -197,16 +199,17 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarr
     """
     mass = vocabulary.class_tokens + 1
     bias = np.log(mass / mass.sum()).astype(np.float32)
-    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
+    n_features = max(FEATURES, 1 << int(np.sqrt(vocabulary.tokens)).bit_length())
+    weights = np.zeros((n_features, CLASSES), dtype=np.float32)
     (text,) = docs.columns
     for round_no in range(ROUNDS):
         def learn(batches: Iterator[pd.DataFrame], before=weights) -> Iterator[pd.DataFrame]:
             words, now = white_space_words(), before.copy()
-            slopes, seen = np.zeros(FEATURES, dtype=np.float32), np.zeros(FEATURES)
+            slopes, seen = np.zeros(n_features, dtype=np.float32), np.zeros(n_features)
             for batch in batches:
                 _updates(batch.iloc[:, 0], words, vocabulary, (now, bias), slopes, seen)
             if seen.any():
-                change = np.column_stack(((now - before) * seen[:, None], seen)).reshape(FEATURES // SLICE, -1)
+                change = np.column_stack(((now - before) * seen[:, None], seen)).reshape(n_features // SLICE, -1)
                 yield pd.DataFrame({"slice": np.arange(len(change)), "change": list(change)})
 
         part = docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == round_no)
@@ -232,7 +235,7 @@ def _score_parts(text: Column, vocabulary: Vocabulary, model: tuple[np.ndarray,
             for tokens, starts in _tokens(batch, words):
                 ids = vocabulary.look_up(tokens)
                 own = classes[ids]
-                rows, chosen = _features(ids, own, starts), np.empty(len(ids))
+                rows, chosen = _features(ids, own, starts, len(weights)), np.empty(len(ids))
                 for at in range(0, len(ids), BATCH_TOKENS):
                     logs = _log_softmax(rows[:, at:at + BATCH_TOKENS], weights, bias)
                     chosen[at:at + BATCH_TOKENS] = logs[np.arange(len(logs)), own[at:at + BATCH_TOKENS]]

@@ -110,5 +110,7 @@ def document_filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences; ``TOKENIZER_DIR`` holds the vocabulary."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = packing.packed_pieces(read(spark, folder, "documents"), ranks)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(read(spark, folder, "documents"), ranks)
+    # The digest is taken before the join, so that no token ids are shuffled.
+    digests = pieces.select("item", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return digests.join(packing.place_pieces(pieces), "item").drop("item")
