@@ -70,16 +70,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(scratch_root(spark) + "/rdd")
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create folder ``path`` (and parents) on its file system if it is missing.
-
-    A stream reading a folder that another query fills needs the folder at start; an
-    empty folder lets the reader wait for the writer's first committed files.
-    """
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
-
-
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from livetally.operators.ranking import top_k, top_n_per_group
 from livetally.sources.log import RECORD_KEY
+from livetally.streaming.offsets import distinct_offsets
 from livetally.streaming.sinks import append_batch, read_current, read_slot, write_current
 
 SLIDE = "5 seconds"
@@ -39,14 +40,14 @@ def distinct_stream(log: DataFrame, *, delay: str | None = None, horizon: str |
     * ``horizon``: for all-time consumers. Copies are matched while the watermark is
       within ``horizon`` of the first copy's timestamp, then the id leaves the state; late
       records still count. Exact as long as copies of a record arrive within the horizon.
-    * neither: every record id stays in the state (exact for any spacing of copies; the
-      state grows with the log, so use a RocksDB state store).
+    * neither: exact for any spacing of copies; the state is ranges of offsets (see
+      ``distinct_offsets``).
     """
     if delay is not None:
         return log.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
     if horizon is not None:
         return log.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return log.dropDuplicates(RECORD_KEY)
+    return distinct_offsets(log)
 
 
 def _trigger(writer, trigger: dict | None):

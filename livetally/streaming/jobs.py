@@ -8,20 +8,22 @@ is every 5 seconds, and ``{"availableNow": True}`` processes what is there and s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from livetally.functions.tokens import word_array
 from livetally.operators.joins import bounded_broadcast
+from livetally.operators.ranking import top_n_per_group
 from livetally.plans import boards, chat, gifts
 from livetally.plans.records import merge_records
-from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC, STAGED_CHAT, STAGED_GIFT
+from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC
 from livetally.sources.log import key_text, on_topics
 from livetally.streaming.boards import (distinct_stream, start_all_time_top, start_complete,
                                         start_window_counts, start_window_top)
-from livetally.session import ensure_folder, use_rocksdb_state
-from livetally.streaming.sinks import append_batch, read_counts, write_changed_counts, write_current, write_partitions
+from livetally.session import use_rocksdb_state
+from livetally.streaming.sinks import append_batch, read_counts, read_current, write_changed_counts, write_current, write_partitions
 
 PREVIEW_ROWS = 10
 INSPECT_TRIGGER = {"processingTime": "2 seconds"}
@@ -38,14 +40,13 @@ def chat_stream(log: DataFrame, column: str, *, delay: str | None = None, horizo
     """``timestamp`` and one decoded column of chat messages, each record once (see ``distinct_stream``).
 
     Messages are decoded before copies are dropped, so that no payload is shuffled. With
-    ``delay`` copies go first, because the watermark follows all chat records, decodable or not.
+    ``delay`` the watermark is set before, because it follows all chat records, decodable or not.
     """
     recs = on_topics(log, CHAT_TOPIC)
     if delay is not None:
-        msgs = chat.decode_chat(distinct_stream(recs, delay=delay)).where("decoded")
-    else:
-        decoded = chat.decode_chat(recs).where("decoded").withColumn("topic", F.lit(CHAT_TOPIC))
-        msgs = distinct_stream(decoded.select(*RECORD_COLUMNS, column), horizon=horizon)
+        recs = recs.withWatermark("timestamp", delay)
+    msgs = chat.decode_chat(recs).where("decoded").withColumn("topic", F.lit(CHAT_TOPIC)).select(*RECORD_COLUMNS, column)
+    msgs = msgs.dropDuplicates(RECORD_COLUMNS) if delay is not None else distinct_stream(msgs, horizon=horizon)
     return msgs.select("timestamp", column)
 
 
@@ -108,112 +109,101 @@ def pair_boards(ranked: DataFrame) -> DataFrame:
             .select("board", F.to_json("items", boards.JSON_NULLS).alias("value"), "window_end"))
 
 
-STAGED_CHAT_COLUMNS = ["partition", "offset", "timestamp", "room_key", "snick", "content", "decoded"]
-STAGED_GIFT_COLUMNS = ["partition", "offset", "timestamp", "gid", "nickName", "rid", "decoded"]
+RANKED = T.StructType([T.StructField("board", T.StringType()), T.StructField("part", T.StringType()), T.StructField("rank", T.IntegerType()),
+                       T.StructField("item", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def start_log_staging(log: DataFrame, *, chat_path: str, gift_path: str, checkpoint: str,
-                      horizon: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Deduplicate and decode each chat and gift record once, into two Parquet file sinks.
+def _item(board: str, item: Column, part: Column | None = None) -> Column:
+    return F.struct(F.lit(board).alias("board"), (F.lit(None) if part is None else part).cast("string").alias("part"),
+                    item.cast("string").alias("item"))
 
-    Chat rows keep undecodable records (flag ``decoded``) because rooms count them. File
-    sinks commit through their metadata log, so streams reading these folders see every
-    staged row exactly once, across restarts of either side.
-    """
-    chat_rows = chat.decode_chat(distinct_stream(on_topics(log, CHAT_TOPIC), horizon=horizon))
-    gift_rows = gifts.decode_gifts(distinct_stream(on_topics(log, GIFT_TOPIC), horizon=horizon))
-    trig = trigger or {"processingTime": "5 seconds"}
-    return [
-        (rows.select(*cols).writeStream.format("parquet").outputMode("append").option("path", path)
-         .option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trig).start())
-        for name, rows, cols, path in (("chat", chat_rows, STAGED_CHAT_COLUMNS, chat_path),
-                                       ("gift", gift_rows, STAGED_GIFT_COLUMNS, gift_path))]
+
+def _chat_items(words_board: str, rooms_board: str, users_board: str) -> Column:
+    """What a decoded chat record adds to the three chat boards; undecodable ones only have a room."""
+    words = F.transform(F.coalesce(word_array(F.col("content")), F.array().cast("array<string>")), lambda w: _item(words_board, w))
+    room = F.array(_item(rooms_board, F.col("room_key")))
+    return F.when(F.col("decoded"), F.concat(room, F.array(_item(users_board, F.col("snick"))), words)).otherwise(room)
 
 
-def staged_streams(spark: SparkSession, chat_path: str, gift_path: str) -> tuple[DataFrame, DataFrame]:
-    """Streams over the staged chat and gift tables written by ``start_log_staging``.
+def total_items(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """What the six all-time boards count, each record once: ``board``, ``part`` and ``item``.
 
-    They take every staged batch whole: the files of one batch cover the same time, so a batch
-    spread over several refreshes would move the watermark past records still to come.
+    ``part`` is a room or gift name on the boards that have one list for each, else null.
     """
-    return (spark.readStream.schema(STAGED_CHAT).parquet(chat_path), spark.readStream.schema(STAGED_GIFT).parquet(gift_path))
+    chats = chat.decode_chat(on_topics(log, CHAT_TOPIC)).select(
+        F.lit(CHAT_TOPIC).alias("topic"), "partition", "offset", "decoded", "room_key", "snick", "content")
+    events = gifts.decode_gifts(on_topics(log, GIFT_TOPIC)).where("decoded").select(
+        F.lit(GIFT_TOPIC).alias("topic"), "partition", "offset", "decoded", "gid", "rid", F.col("nickName").alias("snick"))
+    records = distinct_stream(chats.unionByName(events, allowMissingColumns=True))
+    named = gifts.name_gifts(records, dictionary)
+    of_gift = F.array(_item(boards.GIFTS_BY_ROOM, F.col("gift_name"), F.col("rid")), _item(boards.GIFTS_BY_GIFT, F.col("snick"), F.col("gift_name")))
+    of_chat = _chat_items(boards.WORDS, boards.ROOMS, boards.USERS)
+    return named.select(F.inline(F.when(F.col("topic") == CHAT_TOPIC, of_chat).otherwise(of_gift)))
 
 
-def board_items(staged_chat: DataFrame, names: tuple[str, str, str]) -> DataFrame:
-    """Words, rooms and nicknames of staged chat as one stream: timestamp, board, item."""
-    words_board, rooms_board, users_board = names
-    msgs = staged_chat.where("decoded")
-    return (msgs.select("timestamp", F.lit(words_board).alias("board"),
-                        F.explode(word_array(F.col("content"))).alias("item"))
-            .unionByName(staged_chat.select("timestamp", F.lit(rooms_board).alias("board"),
-                                            F.col("room_key").alias("item")))
-            .unionByName(msgs.select("timestamp", F.lit(users_board).alias("board"),
-                                     F.col("snick").alias("item"))))
+def window_items(log: DataFrame, delay: str) -> DataFrame:
+    """What the three windowed boards count, each chat record once: ``timestamp``, ``board`` and ``item``."""
+    recs = chat.decode_chat(on_topics(log, CHAT_TOPIC).withWatermark("timestamp", delay))
+    once = recs.select("partition", "offset", "timestamp", "decoded", "room_key", "snick", "content").dropDuplicates(["partition", "offset", "timestamp"])
+    return once.select("timestamp", F.inline(_chat_items(boards.WORDS_WINDOW, boards.ROOMS_WINDOW, boards.USERS_WINDOW))).drop("part")
 
 
-def start_boards(staged_chat: DataFrame, staged_gift: DataFrame, dictionary: DataFrame, *, out: str,
-                 checkpoint: str, k: int = chat.BOARD_SIZE, senders: int = gifts.SENDERS_PER_GIFT,
-                 delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
-    """Four queries keep the nine boards over staged (deduplicated, decoded) streams.
+def start_total_boards(items: DataFrame, *, out: str, checkpoint: str, k: int, senders: int, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the six all-time boards current at ``out`` from ``total_items``.
 
-    One counts (board, item) pairs of the three all-time chat boards, one the same pairs
-    per sliding window, one gift events per room and name (both gift-count boards), and
-    one senders per gift name. Each writes all its boards in one partition overwrite.
+    A refresh gets only the counts that rose. The best of a ranked list are among them and the
+    best so far; the gift counts of the rooms are kept as in ``write_changed_counts``.
     """
-    all_time = board_items(staged_chat, (boards.WORDS, boards.ROOMS, boards.USERS))
-    windowed = board_items(staged_chat, (boards.WORDS_WINDOW, boards.ROOMS_WINDOW, boards.USERS_WINDOW)) \
-        .withWatermark("timestamp", delay)
-    g_items = gifts.name_gifts(staged_gift.where("decoded"), bounded_broadcast(dictionary))
-    room_gifts = g_items.groupBy("rid", "gift_name").agg(F.count(F.lit(1)).alias("n"))
-
-    def gift_boards(counts: DataFrame, batch_id: int) -> None:
-        counts = counts.persist()
-        totals = counts.groupBy("gift_name").agg(F.sum("n").alias("n"))
-        rows = boards.gifts_by_room_board(gifts.nest_room_gifts(counts)).unionByName(boards.gift_totals_board(totals))
-        write_boards(rows, out, batch_id)
-        counts.unpersist()
-
-    cp = checkpoint
-    return [
-        start_all_time_top(all_time, "item", group="board", k=k, checkpoint=f"{cp}/chat", trigger=trigger,
-                           publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
-        start_window_top(windowed, "item", group="board", k=k, checkpoint=f"{cp}/chat_window", trigger=trigger,
-                         newest_only=True, publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
-        start_complete(room_gifts, checkpoint=f"{cp}/gifts", trigger=trigger, publish=gift_boards),
-        start_all_time_top(g_items.withColumnRenamed("nickName", "sender"), "sender", k=senders,
-                           group="gift_name", checkpoint=f"{cp}/gifts_by_gift", trigger=trigger,
-                           publish=lambda r, i: write_boards(boards.gifts_by_gift_board(r), out, i)),
-    ]
+    keys = ["board", "part", "item"]
+    counts = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ranking, room_gifts = f"{checkpoint}/ranking", f"{checkpoint}/room_gifts"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist()
+        of_room = F.col("board") == boards.GIFTS_BY_ROOM
+        write_changed_counts(changed.where(of_room).select(F.col("part").cast("int").alias("rid"), F.col("item").alias("gift_name"), "n"),
+                             room_gifts, batch_id)
+        listed = changed.where(~of_room)
+        before = read_current(spark, ranking, before=batch_id, schema=RANKED)
+        if before is not None:
+            listed = listed.unionByName(before.select(*keys, "n")).groupBy(*keys).agg(F.max("n").alias("n"))
+        length = F.when(F.col("board") == boards.GIFTS_BY_GIFT, senders).otherwise(k)
+        ranked = top_n_per_group(listed, ["board", "part"], "item", "n", max(k, senders)).where(F.col("rank") <= length).persist()
+        write_current(ranked, ranking, batch_id)
+        of_gift = ranked.where(F.col("part").isNotNull()).withColumnsRenamed({"part": "gift_name", "item": "sender"})
+        stored = read_counts(spark, room_gifts, "rid int, gift_name string, n long, part string").persist()
+        totals = stored.groupBy("gift_name").agg(F.sum("n").alias("n"))
+        write_boards(pair_boards(ranked.where(F.col("part").isNull())).unionByName(boards.gifts_by_gift_board(of_gift))
+                     .unionByName(boards.gifts_by_room_board(gifts.nest_room_gifts(stored))).unionByName(boards.gift_totals_board(totals)),
+                     out, batch_id)
+        for held in (changed, ranked, stored):
+            held.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/query")
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: DataFrame, *,
                       out: str, checkpoint: str, k: int = chat.BOARD_SIZE,
                       senders: int = gifts.SENDERS_PER_GIFT,
-                      delay: str = "0 seconds", dedupe_horizon: str | None = None,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
+                      delay: str = "0 seconds", trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the nine boards current in the snapshot table at ``out``.
 
-    Two staging queries read the log, drop copies and decode every record once; four board
-    queries (``start_boards``) read the staged tables, each with its own state under
-    ``checkpoint``. Every refresh overwrites the rows of the boards it has, and an empty
-    board keeps its previous value. To limit what a refresh takes, limit the log source.
-    Windows close ``delay`` behind the newest record; record ids leave the dedup state
-    ``dedupe_horizon`` after them if it is given (see ``distinct_stream``). With a finite
-    trigger (``availableNow``) staging completes before the boards start.
+    One query counts the six all-time boards, one the three windowed ones. Both read the log
+    themselves, so a refresh waits for no other job and nothing is kept beside their state: the
+    counts, the offset ranges read so far and the record ids of open windows. Every refresh
+    overwrites the rows of the boards it has, and an empty board keeps its previous value. To
+    limit what a refresh takes, limit the log source. Windows close ``delay`` behind the newest
+    chat record.
     """
     use_rocksdb_state(spark)
     dictionary = dictionary_snapshot(spark, stored_dictionary, f"{checkpoint}/dictionary")
-    chat_path, gift_path = f"{checkpoint}/staged_chat", f"{checkpoint}/staged_gift"
-    for path in (chat_path, gift_path):
-        ensure_folder(spark, path)
-    staging = start_log_staging(log, chat_path=chat_path, gift_path=gift_path, checkpoint=f"{checkpoint}/staging",
-                                horizon=dedupe_horizon, trigger=trigger)
-    if trigger and trigger.get("availableNow"):
-        for q in staging:
-            q.awaitTermination()
-    staged_chat, staged_gift = staged_streams(spark, chat_path, gift_path)
-    return staging + start_boards(staged_chat, staged_gift, dictionary, out=out, checkpoint=checkpoint, k=k,
-                                  senders=senders, delay=delay, trigger=trigger)
+    return [
+        start_total_boards(total_items(log, dictionary), out=out, checkpoint=f"{checkpoint}/totals", k=k, senders=senders, trigger=trigger),
+        start_window_top(window_items(log, delay), "item", group="board", k=k, checkpoint=f"{checkpoint}/windows", trigger=trigger,
+                         newest_only=True, publish=lambda ranked, b: write_boards(pair_boards(ranked), out, b)),
+    ]
 
 
 # --- single-board streams -----------------------------------------------------------------
@@ -319,7 +309,7 @@ def offset_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
 
 def start_offset_audit(log: DataFrame, *, out: str, checkpoint: str, preview: int = PREVIEW_ROWS,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Per micro-batch: print up to ``preview`` records, then append its offset ranges to ``out``.
+    """Per micro-batch: append its offset ranges to ``out``, then print up to ``preview`` records.
 
     The source offsets are committed in the checkpoint after the batch's outputs.
     """
@@ -327,8 +317,8 @@ def start_offset_audit(log: DataFrame, *, out: str, checkpoint: str, preview: in
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.select(key_text("key").alias("key"), key_text("value").alias("value")).show(preview, truncate=False)
         append_batch(offset_ranges(batch, batch_id), out, batch_id)
+        batch.select(key_text("key").alias("key"), key_text("value").alias("value")).show(preview, truncate=False)
         batch.unpersist()
 
     writer = (recs.writeStream.outputMode("append").foreachBatch(audit)
@@ -359,10 +349,10 @@ def start_offset_replay(log: DataFrame, start_offsets: DataFrame, *, out: str, r
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.where(F.col("topic") == CHAT_TOPIC)
-         .select(key_text("key").alias("key"), key_text("value").alias("value")).show(preview, truncate=False))
         append_batch(batch, out, batch_id)
         append_batch(offset_ranges(batch, batch_id), ranges, batch_id)
+        (batch.where(F.col("topic") == CHAT_TOPIC)
+         .select(key_text("key").alias("key"), key_text("value").alias("value")).show(preview, truncate=False))
         batch.unpersist()
 
     writer = (recs.writeStream.outputMode("append").foreachBatch(replay)
@@ -387,8 +377,8 @@ def start_topic_inspect(spark: SparkSession, log: DataFrame, *, out: str, checkp
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.show(print_rows, truncate=False)
         append_batch(batch, out, batch_id)
+        batch.show(print_rows, truncate=False)
         batch.unpersist()
 
     writer = (texts.writeStream.outputMode("append").foreachBatch(show)

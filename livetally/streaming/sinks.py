@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Micro-batches of changed counts kept before they are merged into one table.
 MERGE_EVERY = 60
@@ -56,17 +57,19 @@ def write_partitions(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
-def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, before: int | None = None, schema: StructType | None = None) -> DataFrame | None:
     """The newest stored value, with its batch_id; None if there is none.
 
     With ``before`` (a batch about to write), only the other slot is read, so the value
     of batch ``before - 1`` is returned and the slot being rewritten is never scanned.
+    ``schema`` includes the batch_id.
     """
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
         if before is not None:
-            df = spark.read.parquet(f"{path}/slot={(before - 1) % 2}")
+            df = reader.parquet(f"{path}/slot={(before - 1) % 2}")
             return df.where(F.col("batch_id") < before)
-        df = spark.read.parquet(path)
+        df = reader.parquet(path)
     except AnalysisException:
         return None
     newest = df.agg(F.max("batch_id").alias("newest"))
@@ -87,9 +90,13 @@ def write_changed_counts(changed: DataFrame, path: str, batch_id: int) -> None:
         _largest_counts(stored).write.mode("overwrite").parquet(f"{path}/part={base}")
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The current counts of a table kept by ``write_changed_counts``."""
-    return _largest_counts(spark.read.parquet(path))
+def read_counts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The current counts of a table kept by ``write_changed_counts``.
+
+    With its ``schema`` (keys, ``n`` and ``part``) no file is opened just to find that out.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return _largest_counts(reader.parquet(path))
 
 
 def _largest_counts(stored: DataFrame) -> DataFrame:
