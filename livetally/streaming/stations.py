@@ -1,108 +1,104 @@
 """Live vehicle speeds: pair each reading with the vehicle's previous accepted reading.
 
-State per vehicle (Spark's streaming state, checkpointed with the source offsets):
-the period of the latest accepted reading, its time and position, and the positions
-already accepted at that time. Readings are taken in arrival order within a
-micro-batch. A reading is ignored if it repeats an accepted one or is older than the
-vehicle's latest accepted reading; a reading in a later period (periods start at a
-daily clock time) clears the state, so the first reading of each period gives no row.
-Unparseable readings go to a quarantine table by a second query on the same source.
+Readings count in arrival order. One is ignored if it repeats an accepted reading or is older
+than the newest reading before it, so acceptance is a running maximum of reading times. That
+maximum has two levels: inside an hour of arrivals of one vehicle, and over the hours before
+it, of which only one row each is looked at. A vehicle that sends a third of all readings is
+dealt to as many tasks as its backlog has hours.
+
+Between micro-batches a small table keeps each vehicle's newest accepted readings. They take
+part in the next micro-batch as readings that came first. Pairs never cross the daily reset.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.window import WindowSpec
 
-from livetally.plans.stations import DAILY_RESET, clock_seconds, parse_readings
-from livetally.streaming.sinks import append_batch
+from livetally.plans.stations import DAILY_RESET, clock_seconds, parse_readings, speed_rows
+from livetally.streaming.sinks import append_batch, read_current, write_current
 
-DAY_MICROS = 86_400_000_000
-STATE = T.StructType([
-    T.StructField("period", T.LongType()),
-    T.StructField("last_us", T.LongType()),
-    T.StructField("last_pos", T.DoubleType()),
-    T.StructField("positions", T.StringType()),
-])
-PAIRED = T.StructType([
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
+
+# ``turn`` is the micro-batch that brought a reading.
+ARRIVED = ["vehicle", "read_us", "position_m", "turn", "arrived_us"]
+LATEST = T.StructType([
     T.StructField("vehicle", T.StringType()),
     T.StructField("read_us", T.LongType()),
     T.StructField("position_m", T.DoubleType()),
-    T.StructField("distance_km", T.DoubleType()),
-    T.StructField("hours", T.DoubleType()),
-    T.StructField("speed_kmh", T.DoubleType()),
+    T.StructField("turn", T.LongType()),
+    T.StructField("arrived_us", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
+_HOUR = ["vehicle", "turn", "hour"]
+
+
+def _in_hour() -> WindowSpec:
+    return Window.partitionBy(*_HOUR).orderBy("arrived_us", "read_us", "position_m")
+
+
+def _hours_before() -> WindowSpec:
+    return Window.partitionBy("vehicle").orderBy("turn", "hour").rowsBetween(Window.unboundedPreceding, -1)
 
-def pair_readings(readings: pd.DataFrame, state: tuple | None, offset_us: int):
-    """Pair one vehicle's readings (arrival order) against its state.
 
-    Returns (rows, new_state); rows are (read_us, position_m, distance_km, hours, speed_kmh).
+def accepted_readings(readings: DataFrame) -> DataFrame:
+    """The rows of ``readings`` (columns ``ARRIVED``) that count, each once, and their arrival ``hour``."""
+    once = (readings.groupBy("vehicle", "read_us", "position_m").agg(F.min(F.struct("turn", "arrived_us")).alias("first"))
+            .select("vehicle", "read_us", "position_m", "first.*", F.floor(F.col("first.arrived_us") / HOUR_MICROS).alias("hour")))
+    newest = once.groupBy(*_HOUR).agg(F.max("read_us").alias("newest"))
+    carried = newest.select(*_HOUR, F.max("newest").over(_hours_before()).alias("carried"))
+    inside = F.max("read_us").over(_in_hour().rowsBetween(Window.unboundedPreceding, -1))
+    running = once.withColumn("inside", inside).join(carried, _HOUR)
+    return running.where("read_us >= coalesce(greatest(inside, carried), read_us)").select(*ARRIVED, "hour")
+
+
+def paired_readings(accepted: DataFrame, reset_us: int) -> DataFrame:
+    """Speeds between successive ``accepted`` readings of a period, with the ``turn`` of the later one.
+
+    Periods start ``reset_us`` after midnight.
     """
-    rows = []
-    if state is not None:
-        period, last_us, last_pos, positions = state
-        positions = list(positions)
-    else:
-        period = last_us = last_pos = None
-        positions = []
-    for read_us, pos in zip(readings["read_us"].tolist(), readings["position_m"].tolist()):
-        p = (read_us - offset_us) // DAY_MICROS
-        if period is not None and p > period:
-            period = last_us = last_pos = None
-            positions = []
-        if period is not None:
-            if p < period or read_us < last_us or (read_us == last_us and pos in positions):
-                continue
-            hours = (read_us - last_us) / 3_600_000_000
-            distance = (pos - last_pos) / 1000
-            rows.append((read_us, pos, distance, hours, distance / hours if hours else None))
-            positions = positions + [pos] if read_us == last_us else [pos]
-        else:
-            period, positions = p, [pos]
-        last_us, last_pos = read_us, pos
-    new_state = None if period is None else (period, last_us, last_pos, positions)
-    return rows, new_state
-
-
-def _stateful(offset_us: int):
-    def advance(key, batches, state):
-        readings = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["arrived_us", "read_us", "position_m"], kind="stable")
-        prior = None
-        if state.exists:
-            period, last_us, last_pos, positions = state.get
-            prior = (period, last_us, last_pos, json.loads(positions))
-        rows, new_state = pair_readings(readings, prior, offset_us)
-        if new_state is not None:
-            period, last_us, last_pos, positions = new_state
-            state.update((period, last_us, last_pos, json.dumps(positions)))
-        if rows:
-            out = pd.DataFrame(rows, columns=["read_us", "position_m", "distance_km", "hours", "speed_kmh"])
-            out.insert(0, "vehicle", key[0])
-            yield out
-    return advance
+    reading = F.struct("read_us", "position_m")
+    last = accepted.groupBy(*_HOUR).agg(F.max_by(reading, F.struct("arrived_us", "read_us", "position_m")).alias("last"))
+    carried = last.select(*_HOUR, F.last("last", ignorenulls=True).over(_hours_before()).alias("carried"))
+    pairs = accepted.withColumn("inside", F.lag(reading).over(_in_hour())).join(carried, _HOUR).withColumn("before", F.coalesce("inside", "carried"))
+    same = F.floor((F.col("read_us") - reset_us) / DAY_MICROS) == F.floor((F.col("before.read_us") - reset_us) / DAY_MICROS)
+    return pairs.where(same).select("vehicle", F.timestamp_micros("read_us").alias("read_at"), "position_m", "turn",
+                                    F.timestamp_micros("before.read_us").alias("prev_at"), F.col("before.position_m").alias("prev_pos"))
+
+
+def latest_readings(accepted: DataFrame) -> DataFrame:
+    """The accepted readings with each vehicle's newest time: what later arrivals are compared with."""
+    times = accepted.groupBy("vehicle", "read_us").agg(F.collect_list(F.struct("position_m", "turn", "arrived_us")).alias("readings"))
+    newest = times.groupBy("vehicle").agg(F.max(F.struct("read_us", "readings")).alias("newest"))
+    return newest.select("vehicle", "newest.read_us", F.inline("newest.readings"))
 
 
 def start_station_speed(raw: DataFrame, *, out: str, quarantine: str, checkpoint: str,
                         reset_clock: str = DAILY_RESET, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the speed query (rows appended to ``out``) and the rejects query (``quarantine``)."""
     accepted, rejected = parse_readings(raw)
-    offset_us = clock_seconds(reset_clock) * 1_000_000
-    keyed = accepted.select("vehicle", F.unix_micros("read_at").alias("read_us"), "position_m",
-                            F.unix_micros("arrived").alias("arrived_us"))
-    paired = keyed.groupBy("vehicle").applyInPandasWithState(
-        _stateful(offset_us), PAIRED, STATE, "append", GroupStateTimeout.NoTimeout)
-    speeds = paired.select("vehicle", F.timestamp_micros("read_us").alias("read_at"), "position_m",
-                           "distance_km", "hours", "speed_kmh")
+    reset_us = clock_seconds(reset_clock) * 1_000_000
+    latest = f"{checkpoint}/latest"
+    arrivals = accepted.select("vehicle", F.unix_micros("read_at").alias("read_us"), "position_m",
+                               F.unix_micros("arrived").alias("arrived_us"))
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.withColumn("turn", F.lit(batch_id).cast("long")).select(*ARRIVED)
+        before = read_current(batch.sparkSession, latest, before=batch_id, schema=LATEST)
+        if before is not None:
+            readings = readings.unionByName(before.select(*ARRIVED))
+        counted = accepted_readings(readings).persist()
+        append_batch(speed_rows(paired_readings(counted, reset_us).where(F.col("turn") == batch_id)), out, batch_id)
+        write_current(latest_readings(counted), latest, batch_id)
+        counted.unpersist()
+
     trig = trigger or {"processingTime": "20 seconds"}
-    q1 = (speeds.writeStream.outputMode("append").foreachBatch(lambda b, i: append_batch(b, out, i))
+    q1 = (arrivals.writeStream.outputMode("append").foreachBatch(advance)
           .option("checkpointLocation", f"{checkpoint}/speeds").trigger(**trig).start())
     q2 = (rejected.writeStream.outputMode("append").foreachBatch(lambda b, i: append_batch(b, quarantine, i))
           .option("checkpointLocation", f"{checkpoint}/rejects").trigger(**trig).start())

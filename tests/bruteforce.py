@@ -179,3 +179,37 @@ def dictionary_words(content: str | None, vocab: set, longest: int) -> list[str]
             if pending is not None:
                 out.append(part[pending:])
     return [w for w in out if len(w) > 2]
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def pair_readings(readings, state, offset_us):
+    """Pair one vehicle's readings, (read_us, position) in arrival order, against its state.
+
+    Returns (rows, new_state); rows are (read_us, position_m, distance_km, hours, speed_kmh).
+    """
+    rows = []
+    if state is not None:
+        period, last_us, last_pos, positions = state
+        positions = list(positions)
+    else:
+        period = last_us = last_pos = None
+        positions = []
+    for read_us, pos in readings:
+        p = (read_us - offset_us) // DAY_MICROS
+        if period is not None and p > period:
+            period = last_us = last_pos = None
+            positions = []
+        if period is not None:
+            if p < period or read_us < last_us or (read_us == last_us and pos in positions):
+                continue
+            hours = (read_us - last_us) / 3_600_000_000
+            distance = (pos - last_pos) / 1000
+            rows.append((read_us, pos, distance, hours, distance / hours if hours else None))
+            positions = positions + [pos] if read_us == last_us else [pos]
+        else:
+            period, positions = p, [pos]
+        last_us, last_pos = read_us, pos
+    new_state = None if period is None else (period, last_us, last_pos, positions)
+    return rows, new_state
