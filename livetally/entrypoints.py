@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from livetally.plans import accounts, boards, chat, gifts, rooms, stations, warehouse
+from livetally.plans import accounts, boards, chat, gifts, periods, rooms, stations, warehouse
 from livetally.plans.records import merge_records, read_records
 from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
 from livetally.session import new_scratch_dir, use_rocksdb_state
@@ -27,6 +27,10 @@ from livetally.streaming.sinks import read_appended, read_current
 from livetally.streaming.stations import start_station_speed
 
 
+# Buckets of the tables that the school report joins; raise it with their size.
+REPORT_BUCKETS = 16
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_log")
 
@@ -60,6 +64,10 @@ def chat_tokens_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return chat.chat_tokens_dictionary(_log(spark, folder), read_table(spark, folder, "segment_words"))
 
 
+def chat_tokens_best_path(spark: SparkSession, folder: str) -> DataFrame:
+    return chat.chat_tokens_best_path(_log(spark, folder), read_table(spark, folder, "segment_words"))
+
+
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.word_counts(_log(spark, folder))
 
@@ -207,6 +215,13 @@ def room_daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return rooms.read_room_days(spark, table)
 
 
+def word_period_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the words of every day of the log, then answer the week before each day from the summaries."""
+    table = new_scratch_dir(spark, "word-days")
+    periods.load_word_days(_log(spark, folder), table)
+    return periods.period_boards(periods.read_word_days(spark, table))
+
+
 def account_name_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the log into a new table of the accounts' nicknames over time; read it back."""
     table = new_scratch_dir(spark, "account-names")
@@ -302,6 +317,14 @@ def school_bucketed_write(spark: SparkSession, folder: str) -> DataFrame:
                                    ["province", "schoolName"], ["number"])
 
 
+def school_province_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Save schools and users so that they join without a shuffle, then report on them."""
+    db = run_database(spark, "report")
+    schools = warehouse.save_joinable(_schools(spark, folder), f"{db}.schools", "id", REPORT_BUCKETS)
+    users = warehouse.save_joinable(read_table(spark, folder, "site_users"), f"{db}.users", "id", REPORT_BUCKETS)
+    return warehouse.school_province_report(schools, users)
+
+
 # --- streaming jobs, run over the stored log until it is consumed -----------------------
 
 FINITE = {"availableNow": True}

@@ -15,6 +15,8 @@ left-to-right scan runs as an ``aggregate`` higher-order function in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,16 +98,44 @@ def longest_match(stretch: str, words: frozenset, max_len: int) -> list[str]:
     return out
 
 
+def best_path(stretch: str, words: frozenset, max_len: int) -> list[str]:
+    """The best choice of dictionary words that don't overlap in one Han stretch.
+
+    It covers the most characters; if equal, has the fewest words; if equal, the greatest
+    product of word lengths (so the most even ones); if still equal, the last word that differs
+    ends later, then is longer. Characters between chosen words form one token together.
+    """
+    # For each prefix: characters covered, words (negative), product, then end and length of the last word.
+    best = [(0, 0, 1, 0, 0)]
+    for end in range(1, len(stretch) + 1):
+        found = best[-1]
+        for length in range(1, min(max_len, end) + 1):
+            if stretch[end - length:end] in words:
+                covered, fewer, product, _, _ = best[end - length]
+                found = max(found, (covered + length, fewer - 1, product * length, end, length))
+        best.append(found)
+    out: list[str] = []
+    at = len(stretch)
+    while at:
+        _, _, _, end, length = best[at]
+        if end < at:
+            out.append(stretch[end:at])
+        if length:
+            out.append(stretch[end - length:end])
+        at = end - length
+    return out[::-1]
+
+
 def _word_list_stats(words: DataFrame):
     return words.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("word")).alias("bytes"),
                      F.max(F.char_length("word")).alias("longest")).first()
 
 
 def segment_column(spark: SparkSession, dictionary: DataFrame, col: str = "word",
-                   max_bytes: int = MAX_DICTIONARY_BYTES):
+                   max_bytes: int = MAX_DICTIONARY_BYTES, split: Callable = longest_match):
     """A Column function ``f(text) -> kept tokens`` bound to a broadcast word list.
 
-    The word list is shipped only after its total size is checked against ``max_bytes``.
+    ``split`` cuts a Han stretch: ``longest_match`` or ``best_path``. The word list is shipped only after its total size is checked against ``max_bytes``.
     """
     words = dictionary_words(dictionary, col)
     stats = _word_list_stats(words)
@@ -125,7 +155,7 @@ def segment_column(spark: SparkSession, dictionary: DataFrame, col: str = "word"
             tokens: list[str] = []
             for part, is_han in zip(parts, flags):
                 if is_han and max_len:
-                    tokens.extend(longest_match(part, vocab, max_len))
+                    tokens.extend(split(part, vocab, max_len))
                 else:
                     tokens.append(part)
             out.append(tokens)

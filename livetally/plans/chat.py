@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from livetally.functions.decode import CHAT_SPEC, decode_json
-from livetally.functions.tokens import MAX_DICTIONARY_BYTES, explode_words, segmented_tokens, word_array
+from livetally.functions.tokens import (MAX_DICTIONARY_BYTES, best_path, explode_words, segment_column, segmented_tokens,
+                                        word_array)
 from livetally.operators.counts import count_by, sliding_counts
 from livetally.operators.ranking import approx_top_k, top_k, top_n_per_group
 from livetally.schemas import CHAT_TOPIC, GIFT_TOPIC
@@ -73,6 +74,17 @@ def chat_tokens_dictionary(log: DataFrame, words: DataFrame, word_col: str = "wo
     return tokens.select("partition", "offset", F.posexplode("tokens").alias("position", "word"))
 
 
+def chat_tokens_best_path(log: DataFrame, words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Words with Chinese stretches cut into the best dictionary words: partition, offset, position, word.
+
+    Longest match takes the first long word and may tear the next ones apart; here all
+    choices of overlapping words are weighed (see ``functions.tokens.best_path``).
+    """
+    split = segment_column(log.sparkSession, words, word_col, split=best_path)
+    msgs = chat_messages(log, "partition", "offset", "content")
+    return msgs.select("partition", "offset", F.posexplode(split(F.col("content"))).alias("position", "word"))
+
+
 def _words(log: DataFrame, with_time: bool = False) -> DataFrame:
     cols = ["partition", "offset", "timestamp", "content"] if with_time else ["partition", "offset", "content"]
     msgs = chat_messages(log, *cols)
