@@ -4,8 +4,9 @@ Pages of one host come from the same few templates. A text that at least half of
 pages of a host have at the same place belongs to a template; what varies from page to page is
 the host's content. Each page is read without its template texts, and never at a single place
 of the page only, so a headline or lead beside the body stays. What HTML itself names as
-navigation, form, script and the like is never text. Where ``article`` or ``main`` elements hold
-most of what is left, they are the text.
+navigation, form, script and the like is no text, unless it wraps the article itself. Where
+``article`` or ``main`` elements hold the page's first heading or most of what is left, they are
+the text.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ OWN_SHARE = 0.2
 MAX_DEPTH = 250
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-NO_TEXT = frozenset("applet aside audio button canvas datalist dialog footer form head header iframe map menu nav noscript object script select style svg template textarea title video".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+NO_TEXT = frozenset("applet aside audio button canvas datalist dialog footer form head header iframe label legend map menu nav noscript object script select style svg template textarea title video".split())
 # Words in class, id or role that mark an element as no part of the article.
 NOISE = frozenset("""
     ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
@@ -41,6 +42,10 @@ NOISE = frozenset("""
     social sponsor sponsored subscribe toolbar widget
 """.split())
 ARTICLE = ("article", "main")
+# In an article these mark its headline, not the head of the page.
+HEADLINE = frozenset("banner header masthead".split())
+# What a class says about the element beside or below, such as has-sidebar.
+ABOUT_OTHERS = ("has-", "no-", "with-", "without-")
 
 
 @dataclass
@@ -62,11 +67,17 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        # Elements that may hold the page's text, each with the elements around it.
+        self.candidates: list[tuple[Node, list[Node]]] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             self.open = [self.root] if tag == "body" else self.open
             return
+        if tag in ARTICLE:
+            # no menu holds an article, so one that is still open was never closed
+            menu = next((i for i, n in enumerate(self.open) if n.tag in ("nav", "menu")), len(self.open))
+            del self.open[menu:]
         # an open paragraph, item or cell ends where the next one starts, and with it what it holds
         for i in range(len(self.open) - 1, 0, -1):
             if tag in self.CLOSED_BY.get(self.open[i].tag, ()):
@@ -74,12 +85,23 @@ class _Tree(HTMLParser):
             elif self.open[i].tag not in INLINE:
                 break
         marks = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        words = {w for m in marks for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", m).lower())}
-        node = Node(tag, f"{tag}.{marks[0]}" if marks else tag, tag in NO_TEXT or not words.isdisjoint(NOISE))
+        node = Node(tag, f"{tag}.{marks[0]}" if marks else tag, self._is_noise(tag, marks))
+        if tag in ARTICLE:
+            self.candidates.append((node, self.open[1:]))
+        elif tag == "h1":
+            self.candidates += [(n, self.open[1:i + 1]) for i, n in enumerate(self.open) if n.tag == "form"]
         self.open[-1].parts.append(node)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
 
+    def _is_noise(self, tag: str, marks: list[str]) -> bool:
+        names = [n for m in marks for n in m.split() if not n.startswith(ABOUT_OTHERS)]
+        if tag in ARTICLE:  # classes of an article also name its topics, so only whole ones count
+            return not NOISE.isdisjoint(names)
+        words = {w for n in names for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", n).lower())}
+        found = words & NOISE | {tag} & NO_TEXT
+        return bool(found - HEADLINE if found and any(n.tag in ARTICLE for n in self.open) else found)
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -98,9 +120,19 @@ def parse(html: str | None) -> Node:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    hidden = [(_text_length(node), around) for node, around in tree.candidates if any(n.noise for n in around)]
+    if hidden:
+        length, around = max(hidden, key=lambda x: x[0])
+        if length > _text_length(tree.root):  # then what seemed a form or sidebar is the page
+            for node in around:
+                node.noise = False
     return tree.root
 
 
+def _text_length(page: Node) -> int:
+    return sum(len(text) for _, text, _ in blocks(page))
+
+
 def blocks(page: Node) -> list[tuple[str, str, bool]]:
     """Path and text of all blocks of a page in page order, and whether they stand in an article.
 
@@ -130,12 +162,16 @@ def _digest(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode(errors="replace")) >> 1
 
 
+_HEADED = re.compile(r"/(?:h1|main)(?![^./])")
+
+
 def main_text(html: str | None, fixed: list[int] | None) -> str:
     """The text of a page without the template texts ``fixed``; blocks are joined by line feeds."""
     drop = set() if fixed is None else set(fixed)
-    kept = [(t, a) for p, t, a in blocks(parse(html)) if not drop or _digest(p, t) not in drop]
-    texts, inside = [t for t, _ in kept], [t for t, a in kept if a]
-    return "\n".join(inside if 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts)
+    kept = [(p, t, a) for p, t, a in blocks(parse(html)) if not drop or _digest(p, t) not in drop]
+    texts, inside = [t for _, t, _ in kept], [t for _, t, a in kept if a]
+    headed = any(a and _HEADED.search(p) for p, _, a in kept)
+    return "\n".join(inside if headed or 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts)
 
 
 def host(url: Column) -> Column:
