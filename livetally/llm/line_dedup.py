@@ -2,10 +2,10 @@
 
 A line is compared by its key: white space stripped at both ends, A-Z in small letters. The
 keys' hashes are range-partitioned and sorted by hash, document and position. Each task
-reduces its runs of equal hashes to one row, so a line that stands in a third of all
-documents spans several tasks and none has to hold it. What comes back for a document is a
-bitmap of the lines to drop, in words of 64 lines; the text itself is only read again when
-the bitmaps are applied.
+reduces a run of equal hashes to one row with its documents and first occurrence, so a line
+that stands in a third of all documents spans several tasks and none has to hold it. What
+comes back for a document is a bitmap of the lines to drop, in words of 64 lines; the text
+itself is only read again when the bitmaps are applied.
 """
 
 from __future__ import annotations
@@ -33,6 +33,13 @@ def line_hashes(text: Column) -> Column:
     return F.transform(stripped, lambda x: F.when(x != "", F.xxhash64(x)))
 
 
+def _marked_lines(lines: Column) -> Column:
+    """The line hashes with their places, sorted, and whether each is the document's first such line."""
+    placed = F.sort_array(F.filter(F.transform(lines, lambda x, at: F.struct(x.alias("line"), at.alias("at"))), lambda x: x["line"].isNotNull()))
+    return F.transform(placed, lambda x, i: F.struct(
+        x["line"].alias("line"), x["at"].alias("at"), ((i == 0) | (F.get(placed, i - 1)["line"] != x["line"])).alias("first")))
+
+
 def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
     """``key`` (see ``rows.row_key``) and ``drops`` for each document that loses lines.
 
@@ -42,16 +49,15 @@ def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool =
     goes. Empty lines never go. Repeated rows count one by one and share their bitmap.
     """
     folder = new_scratch_dir(docs.sparkSession, "lines")
-    hashed = written(docs.select(row_key().alias("key"), line_hashes(F.col("text")).alias("lines")), f"{folder}/hashes")
-    runs = written(hashed.select("key", F.posexplode("lines").alias("at", "line")).where("line is not null")
-                   .repartitionByRange("line", "key", "at").sortWithinPartitions("line", "key", "at"), f"{folder}/sorted")
-    found = hashed.select("key", F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
-    common = written(found.groupBy("line").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("line"),
-                     f"{folder}/common")
+    hashed = written(docs.select(row_key().alias("key"), _marked_lines(line_hashes(F.col("text"))).alias("lines")), f"{folder}/hashes")
+    runs = written(hashed.select("key", F.inline("lines")).repartitionByRange("line", "key", "at").sortWithinPartitions("line", "key", "at"),
+                   f"{folder}/sorted")
+    # Equal lines lie side by side, so a task passes on one row for each; parts of a run from several tasks are merged.
+    found = runs.groupBy("line").agg(F.count_if("first").alias("docs"), F.min(F.struct("key", "at")).alias("kept"))
+    common = written(found.where(F.col("docs") >= min_docs).select("line", "kept"), f"{folder}/common")
     drops = runs.join(small_enough(common), "line")
     if keep_first:
-        first = drops.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"))
-        drops = drops.join(first, "line").where(F.struct("key", "at") != F.col("first"))
+        drops = drops.where(F.struct("key", "at") != F.col("kept"))
     bit = F.expr("shiftleft(1L, at % 64)")
     words = drops.groupBy("key", F.floor(F.col("at") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
     return words.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("drops"))

@@ -64,7 +64,9 @@ def block_plan(blocks: DataFrame, budget_tokens: int | None = None, max_repeats:
                min_entropy: float | None = None, seed: int = 0) -> DataFrame:
     """How often each block is read: ``blocks`` (``source``, ``block``, ``tokens``) plus ``passes`` and ``weight``.
 
-    ``weight`` is the source's share of the budget, which defaults to all tokens. A source's
+    ``weight`` is the source's share of what is drawn. The budget defaults to all tokens. What a
+    source can't give within ``max_repeats`` passes is shared out among the others by their
+    weights; the budget is missed only if no source can give more. A source's
     last pass takes the blocks that come first in that pass's order, as long as more than half
     of the next one fits the quota.
     """
@@ -74,8 +76,11 @@ def block_plan(blocks: DataFrame, budget_tokens: int | None = None, max_repeats:
     exponent = find_exponent(totals, budget / total if total else 0.0, max_repeats, min_entropy)
     raised = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(max(total, 1)), F.lit(exponent))).otherwise(0.0)
     norm = totals.agg(F.sum(raised)).first()[0] or 1.0
-    quotas = totals.select(F.col("source").alias("of"), F.col("tokens").alias("size"), (raised / norm).alias("weight"))
-    quota = F.least(F.col("weight") * budget, F.col("size") * F.lit(float(max_repeats)))
+    asked = totals.select("source", F.col("tokens").alias("size"), (raised / norm).alias("asked"), (F.col("tokens") * F.lit(float(max_repeats))).alias("most"))
+    drawn = F.least(F.col("asked") * F.lit(_scale(asked, budget)), F.col("most"))
+    reached = asked.agg(F.sum(drawn)).first()[0] or 1.0
+    quotas = asked.select(F.col("source").alias("of"), "size", drawn.alias("quota"), (drawn / reached).alias("weight"))
+    quota = F.col("quota")
     full = F.when(F.col("size") > 0, F.floor(quota / F.col("size"))).otherwise(0)
     joined = blocks.join(small_enough(quotas), F.col("source").eqNullSafe(F.col("of"))).withColumn("full", full).withColumn(
         "rest", quota - F.col("full") * F.col("size"))
@@ -85,6 +90,18 @@ def block_plan(blocks: DataFrame, budget_tokens: int | None = None, max_repeats:
     return joined.select("source", "block", "tokens", (F.col("full") + last.cast("int")).cast("int").alias("passes"), "weight")
 
 
+def _scale(asked: DataFrame, budget: float) -> float:
+    """The number of tokens by which to multiply the weights ``asked`` so that the budget is met, though no source gives more than ``most``."""
+    scale = float(budget)
+    while True:
+        full = F.col("asked") * F.lit(scale) >= F.col("most")
+        given, free = asked.agg(F.sum(F.when(full, F.col("most")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("asked")))).first()
+        wanted = (budget - given) / free if free else scale
+        if wanted <= scale * (1 + 1e-9):
+            return scale
+        scale = wanted
+
+
 def pass_order(source: str, block: str, number: Column, seed: int) -> Column:
     """A block's place in a pass: each pass has an order of its own."""
     return F.xxhash64(F.lit(seed), F.col(source), F.col(block), number.cast("int"))

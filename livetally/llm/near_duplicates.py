@@ -4,18 +4,18 @@ A fingerprint has 64 bits. Bit i is set if it is set in over half of the hashes
 document's shingles. Documents whose fingerprints differ in at most ``max_bits`` bits are
 linked, and linked documents form groups.
 
-Candidates come from an index instead of comparisons of all pairs. Within each segment of a
-fingerprint the small Hamming ball (no bit or one bit flipped) is enumerated, and the
-fingerprint is filed under each value so made. Two fingerprints at most two bits apart share
-at least one value. An entry keeps the other segments too, so it holds no more than 65
-different fingerprints, however many variants of a text exist. The members of an entry are
-linked to one of them after their complete distance has been verified.
+Candidates come from an index instead of comparisons of all pairs. The small Hamming ball of
+each fingerprint (no bit or one bit flipped) is enumerated, and the fingerprint is filed under
+each of its 65 values. Two fingerprints at most two bits apart share at least one value. The
+segment that is enumerated is the whole fingerprint: an index by shorter segments would file
+all variants of a much-copied text under one value, while here an entry holds 65 different
+fingerprints at most. The members of an entry are linked to one of them after their complete
+distance has been verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,6 @@ from livetally.session import new_scratch_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-SEGMENT_BITS = 16
 PIECE_BYTES = 1 << 20
 
 # Bit j of every byte value, to count bits through a histogram of bytes.
@@ -92,8 +91,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         raise ValueError("max_bits must be 0, 1 or 2")
     if max_bits == 0:
         return fingerprints.select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).limit(0)
-    segments = [range(i, i + SEGMENT_BITS) for i in range(0, 64, SEGMENT_BITS)]
-    flips = [0, *((1 << bit) - (1 << 64) * (bit == 63) for bit in chain(*segments))]
+    flips = [0, *((1 << bit) - (1 << 64) * (bit == 63) for bit in range(64))]
     (name,) = fingerprints.columns
     filed = fingerprints.select(F.col(name).alias("a"), F.explode(F.lit(flips).cast("array<long>")).alias("flip")).select(
         "a", F.col("a").bitwiseXOR(F.col("flip")).alias("value"))

@@ -144,6 +144,16 @@ def test_mix_meets_a_target_entropy(spark):
     assert -sum(r.weight * math.log2(r.weight) for r in mix) == pytest.approx(1.5, abs=1e-4)
 
 
+def test_what_one_source_cannot_give_is_shared_out(spark):
+    mix = mixing.mixed(sources(spark), max_repeats=4.0, min_entropy=1.5)
+    drawn = {r.source: (r.n, r.weight) for r in mix.groupBy("row.source").agg(F.sum("n_tokens").alias("n"), F.first("weight").alias("weight")).collect()}
+    total = sum(n for n, _ in drawn.values())
+    assert drawn["small"][0] == pytest.approx(1200, abs=20) and total == pytest.approx(33600, abs=60)
+    assert all(n == pytest.approx(weight * total, abs=30) for n, weight in drawn.values())
+    # no source may be read again, and twice the tokens are asked for
+    assert mixing.mixed(sources(spark), budget_tokens=67200, max_repeats=1.0).agg(F.sum("n_tokens")).first()[0] == pytest.approx(33600, abs=20)
+
+
 def test_mix_of_a_small_budget_and_of_nothing(spark):
     docs = sources(spark)
     mix = mixing.mixed(docs, budget_tokens=1000)
