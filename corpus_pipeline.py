@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 the stored tables. ``run`` writes what each stage returns to the shared scratch folder and
 reads it back, so a lost executor costs one stage at most.
+
+Documents whose text is null, empty or without letters have no language and go in the first
+stage. Repeated rows are near duplicates, so one of them stays. No documents give an empty mix.
 """
 
 from __future__ import annotations
@@ -38,9 +41,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as training reads them: one row per reading, with its pass and place."""
-    mix = mixing.mixed(docs)
-    return mix.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("pass", "place")], "pass", "place")
+    """The documents as training reads them: one row per reading, with its ``pass`` and ``place``.
+
+    If documents have columns of these names, the new ones get an underscore at the end.
+    """
+    added = {name: name + "_" * (name in docs.columns) for name in ("pass", "place")}
+    return mixing.mixed(docs).select("row.*", *[F.col(name).alias(new) for name, new in added.items()])
 
 
 STAGES = [
