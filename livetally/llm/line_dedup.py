@@ -36,8 +36,13 @@ def line_hashes(text: Column) -> Column:
 def _marked_lines(lines: Column) -> Column:
     """The line hashes with their places, sorted, and whether each is the document's first such line."""
     placed = F.sort_array(F.filter(F.transform(lines, lambda x, at: F.struct(x.alias("line"), at.alias("at"))), lambda x: x["line"].isNotNull()))
-    return F.transform(placed, lambda x, i: F.struct(
-        x["line"].alias("line"), x["at"].alias("at"), ((i == 0) | (F.get(placed, i - 1)["line"] != x["line"])).alias("first")))
+
+    def mark(sorted_lines: Column) -> Column:
+        return F.transform(sorted_lines, lambda x, i: F.struct(
+            x["line"].alias("line"), x["at"].alias("at"), ((i == 0) | (F.get(sorted_lines, i - 1)["line"] != x["line"])).alias("first")))
+
+    # Handed over as an element, the sorted array is computed once and not for each of its lines.
+    return F.transform(F.array(placed), mark)[0]
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = False) -> DataFrame:
