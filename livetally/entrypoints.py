@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from livetally.plans import accounts, boards, chat, gifts, periods, rooms, stations, warehouse
+from livetally.plans import accounts, audience, boards, chat, gifts, periods, rooms, stations, warehouse
 from livetally.plans.records import merge_records, read_records
 from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
 from livetally.session import new_scratch_dir, use_rocksdb_state
@@ -208,6 +208,14 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, out)
 
 
+def giver_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.giver_conversion(_log(spark, folder))
+
+
+def room_audience_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.room_audience_flow(_log(spark, folder))
+
+
 def room_daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the log into a new table of daily room totals; read it back."""
     table = new_scratch_dir(spark, "room-days")
