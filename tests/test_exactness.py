@@ -107,6 +107,4 @@ def test_every_closed_window_of_a_log_in_order_is_exact(spark, ordered_log, monk
     last = newest.agg(F.max("timestamp")).first()[0]
     closed = want.where(F.col("window_end") <= F.lit(last)).select(*got.columns)
     assert closed.count() > 0
-    if name in ("words", "users"):  # their watermark may stop at the newest decodable message
-        closed = closed.where(F.col("window_end") <= got.agg(F.max("window_end")).first()[0])
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, closed.collect()))
