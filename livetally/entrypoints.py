@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from livetally.plans import accounts, audience, boards, chat, gifts, periods, rooms, stations, warehouse
+from livetally.plans import (accounts, audience, boards, chat, floods, gifts, new_words, periods, retention, rooms, stations,
+                             warehouse)
 from livetally.plans.records import merge_records, read_records
 from livetally.schemas import BOARD_TOPIC, CHAT_DECODED, ENVELOPE, OFFSET_RANGE, SPEED, STATION_RAW, USER
 from livetally.session import new_scratch_dir, use_rocksdb_state
@@ -68,6 +69,10 @@ def chat_tokens_best_path(spark: SparkSession, folder: str) -> DataFrame:
     return chat.chat_tokens_best_path(_log(spark, folder), read_table(spark, folder, "segment_words"))
 
 
+def new_word_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return new_words.new_word_candidates(_log(spark, folder), read_table(spark, folder, "segment_words"))
+
+
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.word_counts(_log(spark, folder))
 
@@ -216,6 +221,20 @@ def room_audience_flow(spark: SparkSession, folder: str) -> DataFrame:
     return audience.room_audience_flow(_log(spark, folder))
 
 
+def audience_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the log into a new table of how many accounts come back to a room; read it back."""
+    table = new_scratch_dir(spark, "retention")
+    retention.load_retention(_log(spark, folder), table)
+    return retention.read_retention(spark, table)
+
+
+def chat_flood_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write flooding and clean messages to tables of their own; read both back."""
+    path = new_scratch_dir(spark, "floods")
+    floods.separate_floods(_log(spark, folder), path)
+    return floods.read_messages(spark, path, True, False)
+
+
 def room_daily_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the log into a new table of daily room totals; read it back."""
     table = new_scratch_dir(spark, "room-days")
@@ -243,6 +262,10 @@ def _readings(spark: SparkSession, folder: str):
     return stations.parse_readings(read_table(spark, folder, "station_log"))
 
 
+def fleet_minute_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.minute_positions(_readings(spark, folder)[0])
+
+
 def station_readings_parse(spark: SparkSession, folder: str) -> DataFrame:
     return _readings(spark, folder)[0]
 

@@ -21,6 +21,7 @@ RAW_COLUMNS = ["vehicle", "position", "read_at", "arrived"]
 DAILY_RESET = "11:32"
 BUCKET_SECONDS = 3600
 DAY_SECONDS = 86400
+MAX_GAP_MINUTES = 10
 
 
 def _parsed_time(text: Column) -> Column:
@@ -75,6 +76,12 @@ def station_speed(readings: DataFrame, *, reset_clock: str | None = None,
     first reading of each period gives no row. Columns: vehicle, read_at, position_m,
     distance_km, hours, speed_kmh.
     """
+    return speed_rows(successive_readings(readings, reset_clock=reset_clock, bucket_seconds=bucket_seconds))
+
+
+def successive_readings(readings: DataFrame, *, reset_clock: str | None = None,
+                        bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Distinct readings with the one before each: vehicle, read_at, position_m, prev_at, prev_pos."""
     if reset_clock is not None and DAY_SECONDS % bucket_seconds:
         raise ValueError("bucket length must divide a day")
     offset = clock_seconds(reset_clock) if reset_clock is not None else 0
@@ -94,11 +101,32 @@ def station_speed(readings: DataFrame, *, reset_clock: str | None = None,
     shift = Window.partitionBy("vehicle", "period").orderBy("bucket")
     carried = last.select("vehicle", "bucket", F.lag("last").over(shift).alias("carry"))
     joined = inner.join(carried, ["vehicle", "bucket"], "left")
-    pairs = joined.select(
+    return joined.select(
         "vehicle", "read_at", "position_m",
         F.coalesce("in_at", F.col("carry.read_at")).alias("prev_at"),
         F.when(F.col("in_at").isNotNull(), F.col("in_pos")).otherwise(F.col("carry.position_m")).alias("prev_pos"))
-    return speed_rows(pairs)
+
+
+def minute_positions(readings: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Where each vehicle was at every full UTC minute: vehicle, minute, position_m.
+
+    Between two readings at most ``max_gap_minutes`` apart it moves evenly. Across longer gaps,
+    and after the last reading, only minutes with a reading of their own have a position.
+    """
+    at, before = F.unix_seconds("read_at"), F.unix_seconds("prev_at")
+    near = at - before <= max_gap_minutes * 60
+    pairs = successive_readings(readings).where("prev_at is not null").select(
+        "vehicle", "position_m", "prev_pos", at.alias("at"), before.alias("before"), F.ceil(before / 60).alias("first"),
+        F.floor(F.when(near, at - 1).otherwise(before) / 60).alias("last"))
+    minutes = pairs.where("first <= last").withColumn("minute", F.explode(F.sequence(F.col("first") * 60, F.col("last") * 60, F.lit(60).cast("long"))))
+    way = (F.col("minute") - F.col("before")) / (F.col("at") - F.col("before"))
+    moved = F.col("prev_pos") + (F.col("position_m") - F.col("prev_pos")) * way
+    # rounding must not carry a vehicle past either reading
+    between = F.greatest(F.least("prev_pos", "position_m"), F.least(F.greatest("prev_pos", "position_m"), moved))
+    last = readings.groupBy("vehicle").agg(F.max(F.struct("read_at", "position_m")).alias("last")).select(
+        "vehicle", F.unix_seconds("last.read_at").alias("minute"), "last.position_m").where("minute % 60 = 0")
+    return minutes.select("vehicle", "minute", between.alias("position_m")).unionByName(last).select(
+        "vehicle", F.timestamp_seconds("minute").alias("minute"), "position_m")
 
 
 STATION_SPEED_SQL = """WITH parsed AS (
@@ -144,3 +172,12 @@ FROM station_log WHERE {_READING_OK}"""
 
 STATION_REJECTS_SQL = f"""SELECT vehicle, position, read_at, arrived FROM station_log
 WHERE NOT COALESCE({_READING_OK}, false)"""
+
+MINUTE_POSITIONS_SQL = f"""WITH parsed AS ({STATION_READINGS_SQL}),
+readings AS (SELECT DISTINCT vehicle, epoch_us(read_at) // 1000000 AS sec, position_m FROM parsed),
+paired AS (SELECT *, lead(sec) OVER w AS next_at, lead(position_m) OVER w AS next_pos
+           FROM readings WINDOW w AS (PARTITION BY vehicle ORDER BY sec, position_m)),
+minutes AS (SELECT *, unnest(range((sec + 59) // 60 * 60, CASE WHEN next_at - sec <= {MAX_GAP_MINUTES * 60} THEN next_at ELSE sec + 1 END, 60)) AS minute FROM paired)
+SELECT vehicle, to_timestamp(minute) AS minute,
+       CASE WHEN minute = sec THEN position_m ELSE position_m + (next_pos - position_m) * ((minute - sec) / (next_at - sec)) END AS position_m
+FROM minutes"""

@@ -164,3 +164,28 @@ NAME_HISTORY = T.StructType([
     T.StructField("valid_to", T.TimestampType()),
     T.StructField("records", T.LongType()),
 ])
+
+# Chat messages with a mark on those that flood a room. Partitioned by flood.
+FLOOD_MARKED = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("rid", T.IntegerType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("repeats", T.LongType()),
+    T.StructField("flood", T.BooleanType()),
+])
+
+# A day on which an account was active in a room. Partitioned by day.
+ACTIVE_DAY = T.StructType([
+    T.StructField("rid", T.IntegerType()),
+    T.StructField("uid", T.IntegerType()),
+    T.StructField("day", T.DateType()),
+])
+
+RETENTION = T.StructType([
+    T.StructField("rid", T.IntegerType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("days_later", T.IntegerType()),
+    T.StructField("accounts", T.LongType()),
+])
