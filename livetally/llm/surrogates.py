@@ -229,11 +229,16 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     return new
 
 
+def _possible(text: str) -> str:
+    # the space stands for the one that an initial has before it
+    return "".join(f" {x}\n" for x in dict.fromkeys(text[_start(text, m):m.end()] for m in _matches(text)))
+
+
 def possible_entities(text: Column) -> Column:
     """Each text cut down to what the patterns match, one match a line; it holds the same entities."""
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(["\n".join(dict.fromkeys(t[_start(t, m):m.end()] for m in _matches(t))) if t else "" for t in batch], dtype=object)
+            yield pd.Series([_possible(t) if t else "" for t in batch], dtype=object)
 
     return F.pandas_udf(find, "string")(text)
 
