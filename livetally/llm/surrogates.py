@@ -328,5 +328,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
                                columns=["text", "n"])
 
     both = packed(docs).join(small_enough(new), "key", "left")
-    return both.select("row", F.pandas_udf(replace, "text string, n long")("row.text", "new", "common").alias("out")).select(
-        "row", "out.text", F.col("out.n").alias("n_replaced"))
+    # texts without entities stay out of Python
+    out = F.pandas_udf(replace, "text string, n long")(F.when(F.col("new").isNotNull(), F.col("row.text")), "new", "common")
+    return both.select("row", "new", out.alias("out")).select(
+        "row", F.when(F.col("new").isNull(), F.col("row.text")).otherwise(F.col("out.text")).alias("text"), F.col("out.n").alias("n_replaced"))
