@@ -73,3 +73,19 @@ def test_streaming_jobs_keep_a_chosen_state_store(spark):
         assert spark.conf.get(key) == "example.CustomStateStoreProvider"
     finally:
         spark.conf.set(key, before or session.DEFAULT_STATE_STORE)
+
+
+def test_state_stores_reserve_no_disk_unless_the_session_asks(spark):
+    from livetally import session
+    key = session.RESERVE_DISK_CONF
+    state_store, before = spark.conf.get(session.STATE_STORE_CONF, session.DEFAULT_STATE_STORE), spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        session.use_rocksdb_state(spark)
+        assert spark.conf.get(key) == "false"
+        spark.conf.set(key, "true")
+        session.use_rocksdb_state(spark)
+        assert spark.conf.get(key) == "true"
+    finally:
+        spark.conf.set(session.STATE_STORE_CONF, state_store)
+        spark.conf.set(key, before or "false")
