@@ -5,8 +5,9 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from conftest import data_dir
 from livetally import entrypoints as jobs
-from livetally.schemas import ENVELOPE, GIFT_DICTIONARY
+from livetally.schemas import ENVELOPE, GIFT_DICTIONARY, STATION_RAW
 
 START = datetime(2026, 11, 6, tzinfo=timezone.utc)
 
@@ -41,3 +42,23 @@ def test_live_boards_read_every_file_of_the_log(spark, folder):
     all_time = [board for board in want if "Window" not in board]
     assert len(all_time) >= 6
     assert {board: got[board] for board in all_time} == {board: want[board] for board in all_time}
+
+
+# Each stream with the batch job that must give the same rows.
+STREAMS = {
+    "stream_gift_totals": "gift_totals",
+}
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_streams_read_every_file_of_the_log(spark, folder, stream):
+    got = getattr(jobs, stream)(spark, folder)
+    want = getattr(jobs, STREAMS[stream])(spark, folder).select(*got.columns)
+    assert want.count() > 0
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_vehicle_speeds_read_every_file_of_the_readings(spark, tmp_path):
+    lines = spark.read.schema(STATION_RAW).parquet(f"{data_dir('odd')}/station_log.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/station_log.parquet")
+    assert jobs.station_speed_job(spark, str(tmp_path)).count() > 0
