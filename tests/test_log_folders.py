@@ -47,6 +47,7 @@ def test_live_boards_read_every_file_of_the_log(spark, folder):
 # Each stream with the batch job that must give the same rows.
 STREAMS = {
     "stream_gift_totals": "gift_totals",
+    "stream_gifts_by_room": "gifts_by_room",
 }
 
 
