@@ -48,6 +48,7 @@ def test_live_boards_read_every_file_of_the_log(spark, folder):
 STREAMS = {
     "stream_gift_totals": "gift_totals",
     "stream_gifts_by_room": "gifts_by_room",
+    "stream_log_record_merge": "log_record_merge",
 }
 
 
