@@ -49,6 +49,7 @@ STREAMS = {
     "stream_gift_totals": "gift_totals",
     "stream_gifts_by_room": "gifts_by_room",
     "stream_log_record_merge": "log_record_merge",
+    "stream_top_rooms": "top_rooms",
 }
 
 
