@@ -50,6 +50,7 @@ STREAMS = {
     "stream_gifts_by_room": "gifts_by_room",
     "stream_log_record_merge": "log_record_merge",
     "stream_top_rooms": "top_rooms",
+    "stream_top_senders_by_gift": "top_senders_by_gift",
 }
 
 
