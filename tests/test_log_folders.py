@@ -51,6 +51,7 @@ STREAMS = {
     "stream_log_record_merge": "log_record_merge",
     "stream_top_rooms": "top_rooms",
     "stream_top_senders_by_gift": "top_senders_by_gift",
+    "stream_top_users": "top_users",
 }
 
 
