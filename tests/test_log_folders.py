@@ -52,6 +52,7 @@ STREAMS = {
     "stream_top_rooms": "top_rooms",
     "stream_top_senders_by_gift": "top_senders_by_gift",
     "stream_top_users": "top_users",
+    "stream_top_words": "top_words",
 }
 
 
