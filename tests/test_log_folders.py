@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from conftest import data_dir
 from livetally import entrypoints as jobs
 from livetally.schemas import ENVELOPE, GIFT_DICTIONARY, STATION_RAW
 
@@ -65,6 +64,9 @@ def test_streams_read_every_file_of_the_log(spark, folder, stream):
 
 
 def test_vehicle_speeds_read_every_file_of_the_readings(spark, tmp_path):
-    lines = spark.read.schema(STATION_RAW).parquet(f"{data_dir('odd')}/station_log.parquet")
-    lines.repartition(3).write.parquet(f"{tmp_path}/station_log.parquet")
-    assert jobs.station_speed_job(spark, str(tmp_path)).count() > 0
+    times = [START + timedelta(minutes=i) for i in range(12)]
+    readings = [(f"bus-{i % 3}", str(100.0 * i), f"{at:%Y-%m-%d %H:%M:%S}", at) for i, at in enumerate(times)]
+    spark.createDataFrame(readings, STATION_RAW).repartition(3).write.parquet(f"{tmp_path}/station_log.parquet")
+    got = jobs.station_speed_job(spark, str(tmp_path)).select("vehicle", "position_m").collect()
+    # the first reading of each of the three vehicles has no speed yet
+    assert sorted(map(tuple, got)) == sorted((vehicle, float(position)) for vehicle, position, _, _ in readings[3:])
