@@ -9,7 +9,8 @@ micro-batch in ``foreachBatch``, because sorting a stream is limited to complete
   changed keys; merging by the larger count also makes a replayed batch harmless. State
   output per trigger is proportional to the changed keys, not to all keys ever seen.
 * Windowed top k uses event-time windows with a watermark in append mode: each window is
-  emitted once, after the watermark passes its end, and ranked then.
+  emitted once, after the watermark passes its end, and ranked then. Where only the newest
+  window matters, items are counted per slide and added up for that window alone.
 """
 
 from __future__ import annotations
@@ -84,6 +85,41 @@ def start_all_time_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def slide_counts(items: DataFrame, key: str, groups: list[str], ts_col: str) -> DataFrame:
+    """Counts of ``key`` per closed slide, and which windows have items at all: ``counted``, ``end``, groups, key, n.
+
+    An item is counted in the one slide it falls in, not in each of the windows around it, so the
+    state grows with the items. Rows that aren't ``counted`` only tell that a window has items.
+    An item must be newer than the watermark when it comes, as ``distinct_stream`` sees to.
+    """
+    own = F.col("w.end") <= F.col(ts_col) + F.expr(f"interval {SLIDE}")
+    return (items.select(F.window(ts_col, WINDOW, SLIDE).alias("w"), ts_col, *groups, key)
+            .select("w", own.alias("counted"), *groups, F.when(own, F.col(key)).alias(key))
+            .groupBy("w", "counted", *groups, key).agg(F.count(F.lit(1)).alias("n"))
+            .select("counted", F.col("w.end").alias("end"), *groups, key, "n"))
+
+
+def newest_window_top(closed: DataFrame, batch_id: int, key: str, groups: list[str], k: int, path: str) -> DataFrame:
+    """The top ``k`` of the newest window that a micro-batch of ``slide_counts`` closes, per group.
+
+    The slides are stored at ``path``, where the next micro-batch finds those its windows reach back to.
+    """
+    spark = closed.sparkSession
+    in_window = F.col("end") > F.col("window_end") - F.expr(f"interval {WINDOW}")
+    slides = closed.withColumn("new", F.lit(True))
+    before = read_current(spark, path, before=batch_id)
+    if before is not None:
+        last = before.agg(F.max("end").alias("window_end"))
+        recent = before.where("counted").crossJoin(F.broadcast(last)).where(in_window)
+        slides = slides.unionByName(recent.select(*closed.columns, F.lit(False).alias("new")))
+    write_current(slides, path, batch_id)
+    stored = read_slot(spark, path, batch_id)
+    newest = F.broadcast(stored.where("new").groupBy(*groups).agg(F.max("end").alias("window_end")))
+    of_window = (stored.join(newest, groups) if groups else stored.crossJoin(newest)).where(F.col("counted") & in_window)
+    counts = of_window.groupBy("window_end", *groups, key).agg(F.sum("n").alias("n"))
+    return top_n_per_group(counts, ["window_end", *groups], key, "n", k)
+
+
 def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
                      publish: Callable[[DataFrame, int], None], ts_col: str = "timestamp",
                      group: str | None = None, newest_only: bool = False, trigger: dict | None = None,
@@ -96,17 +132,18 @@ def start_window_top(items: DataFrame, key: str, *, k: int, checkpoint: str,
     watermark on ``ts_col`` (see ``distinct_stream``).
     """
     groups = [group] if group else []
+    if newest_only:
+        counts = slide_counts(items, key, groups, ts_col)
+        writer = (counts.writeStream.outputMode("append")
+                  .foreachBatch(lambda b, i: publish(newest_window_top(b, i, key, groups, k, f"{checkpoint}/slides"), i))
+                  .option("checkpointLocation", f"{checkpoint}/query"))
+        return _trigger(writer.queryName(name) if name else writer, trigger).start()
     counts = (items
               .groupBy(F.window(ts_col, WINDOW, SLIDE).alias("w"), *groups, key)
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.end").alias("window_end"), *groups, key, "n"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        if newest_only:
-            newest = batch.groupBy(*groups).agg(F.max("window_end").alias("newest"))
-            cond = F.col("window_end") == F.col("newest")
-            batch = (batch.join(F.broadcast(newest), groups).where(cond) if groups
-                     else batch.join(F.broadcast(newest), cond)).drop("newest")
         publish(top_n_per_group(batch, ["window_end", *groups], key, "n", k), batch_id)
 
     writer = (counts.writeStream.outputMode("append").foreachBatch(rank)

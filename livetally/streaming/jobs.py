@@ -192,7 +192,7 @@ def start_live_boards(spark: SparkSession, log: DataFrame, stored_dictionary: Da
 
     One query counts the six all-time boards, one the three windowed ones. Both read the log
     themselves, so a refresh waits for no other job and nothing is kept beside their state: the
-    counts, the offset ranges read so far and the record ids of open windows. Every refresh
+    counts, the offset ranges read so far, the record ids of open windows and the last minute's counts. Every refresh
     overwrites the rows of the boards it has, and an empty board keeps its previous value. To
     limit what a refresh takes, limit the log source. Windows close ``delay`` behind the newest
     chat record.
